@@ -69,27 +69,28 @@ def _in_year(year: int):
     return F.col("year") == year
 
 
-TOTAL = F.sum("fatality_count").cast("bigint").alias("total_fatalities")
+def _total():
+    return F.sum("fatality_count").cast("bigint").alias("total_fatalities")
 
 
 def report_time_road(t: Tables, year: int = REPORT_YEAR) -> DataFrame:
     rows = person_rows(t, ["dim_time", "dim_road", "dim_date"], {"dim_date": _in_year(year)})
     keys = ["time_of_day", "road_type"]
-    return grouping_sets_report(rows, keys, [keys, ["time_of_day"], ["road_type"]], [TOTAL],
+    return grouping_sets_report(rows, keys, [keys, ["time_of_day"], ["road_type"]], [_total()],
                                 {"time_of_day": "All Times", "road_type": "All Road Types"})
 
 
 def report_age_user(t: Tables, year: int = REPORT_YEAR) -> DataFrame:
     rows = person_rows(t, ["dim_person", "dim_date"], {"dim_date": _in_year(year)})
     keys = ["age_group", "road_user"]
-    return grouping_sets_report(rows, keys, [keys, ["age_group"], ["road_user"]], [TOTAL],
+    return grouping_sets_report(rows, keys, [keys, ["age_group"], ["road_user"]], [_total()],
                                 {"age_group": "All Age Groups", "road_user": "All Road Users"})
 
 
 def report_month_time(t: Tables, year: int = REPORT_YEAR) -> DataFrame:
     rows = person_rows(t, ["dim_date", "dim_time"], {"dim_date": _in_year(year)})
     keys = ["month", "time_of_day"]
-    return grouping_sets_report(rows, keys, [keys, ["month"]], [TOTAL], {"time_of_day": "All Times"})
+    return grouping_sets_report(rows, keys, [keys, ["month"]], [_total()], {"time_of_day": "All Times"})
 
 
 def report_holiday(t: Tables, year: int = REPORT_YEAR) -> DataFrame:
@@ -97,7 +98,7 @@ def report_holiday(t: Tables, year: int = REPORT_YEAR) -> DataFrame:
     rows = person_rows(t, ["dim_holiday", "dim_road", "dim_time", "dim_date"],
                        {"dim_date": _in_year(year), "dim_holiday": holiday})
     keys = ["holiday_id", "road_type", "time_of_day"]
-    return grouping_sets_report(rows, keys, nonempty_subsets(keys), [TOTAL],
+    return grouping_sets_report(rows, keys, nonempty_subsets(keys), [_total()],
                                 {"road_type": "All Road Types", "time_of_day": "All Times"})
 
 
@@ -106,7 +107,7 @@ def report_yearly_speed(t: Tables) -> DataFrame:
     keys = ["year", "crash_type", "speed_category"]
     sets = [keys, ["year", "crash_type"], ["year", "speed_category"], ["crash_type", "speed_category"],
             ["crash_type"], ["speed_category"]]
-    return grouping_sets_report(rows, keys, sets, [TOTAL],
+    return grouping_sets_report(rows, keys, sets, [_total()],
                                 {"crash_type": "All Crash Types", "speed_category": "All Speed Zones"})
 
 
