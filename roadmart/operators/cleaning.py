@@ -12,6 +12,7 @@ single narrow projection and filter; only rule 1 needs one aggregate pass.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -78,7 +79,12 @@ def empty_columns_frame(df: DataFrame, source: str) -> DataFrame:
 
 
 class _Stages:
-    """Column expressions for each rule, as functions of the raw cells."""
+    """The rules as stacked projections.
+
+    Each layer reads the previous layer's columns, so no rule repeats the
+    expression of an earlier one; the optimizer keeps layers apart wherever
+    merging them would duplicate work.
+    """
 
     def __init__(self, columns: Sequence[str], rules: CleaningRules):
         self.rules = rules
@@ -86,9 +92,6 @@ class _Stages:
         self.present = set(columns)
         self.text = [c for c in columns if c not in rules.untouched]
 
-    def raw(self, c: str) -> Column:
-        return F.col(c)
-
     def after_column_sentinel(self, c: str) -> Column:
         col = F.col(c)
         for name, token in self.rules.column_sentinels:
@@ -96,29 +99,42 @@ class _Stages:
                 col = F.when(col != token, col)
         return col
 
-    def after_sentinels(self, c: str) -> Column:
-        col = self.after_column_sentinel(c)
-        if c in self.text:
-            return F.when(~col.isin(*self.rules.sentinels), col)
-        return col
-
-    def typed(self, c: str) -> Column:
-        """Value after rules 2-4 and the integer casts."""
-        col = self.after_sentinels(c)
+    def nulled(self, df: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+        """Rule 2 (after the column-specific sentinels): exact sentinel cells become NULL.
+
+        `carry` columns pass through unchanged.
+        """
+        out = []
+        for c in self.columns:
+            col = self.after_column_sentinel(c)
+            if c in self.text:
+                col = F.when(~col.isin(*self.rules.sentinels), col)
+            out.append(col.alias(c))
+        return df.select(*out, *carry)
+
+    def typed(self, nulled: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+        """Rules 3-4 and the integer casts, over rule-2 values; `carry` columns pass through."""
         r = self.rules
-        if c in r.vehicle_flags:
-            return F.when(col == "Yes", "True").when(col == "No", "False").when(col.isNull(), "Unknown")
-        if c in r.holiday_flags:
-            return F.when(col == "Yes", F.lit(True)).when(col == "No", F.lit(False))
-        if c == r.speed_column:
-            for old, new in r.speed_rewrites:
-                col = F.when(col == old, new).otherwise(col)
-            num = col.try_cast("double")
-            ok = num.isNotNull() & ~F.isnan(num) & (F.abs(num) < F.lit(2.0**31))
-            return F.when(ok, num).try_cast("int")
-        if c in r.integer_columns:
-            return col.try_cast("int")
-        return col
+        out = []
+        for c in self.columns:
+            col = F.col(c)
+            if c in r.vehicle_flags:
+                col = F.when(col == "Yes", "True").when(col == "No", "False").when(col.isNull(), "Unknown")
+            elif c in r.holiday_flags:
+                col = F.when(col == "Yes", F.lit(True)).when(col == "No", F.lit(False))
+            elif c == r.speed_column:
+                for old, new in r.speed_rewrites:
+                    col = F.when(col == old, new).otherwise(col)
+                col = col.try_cast("double")
+            elif c in r.integer_columns:
+                col = col.try_cast("int")
+            out.append(col.alias(c))
+        staged = nulled.select(*out, *carry)
+        if r.speed_column in self.present:
+            num = F.col(r.speed_column)
+            ok = ~F.isnan(num) & (F.abs(num) < F.lit(2.0**31))
+            staged = staged.withColumn(r.speed_column, F.when(ok, num).try_cast("int"))
+        return staged
 
     def required_present(self) -> list[str]:
         return [c for c in self.rules.required if c in self.present]
@@ -127,20 +143,19 @@ class _Stages:
         """The first required column that is NULL after rules 2-4, else NULL."""
         expr = None
         for c in self.required_present():
-            cond = self.typed(c).isNull()
+            cond = F.col(c).isNull()
             expr = F.when(cond, c) if expr is None else expr.when(cond, c)
         return expr if expr is not None else F.lit(None).cast("string")
 
     def day_type(self) -> Column:
-        r = self.rules
-        name = self.typed(r.day_name_column)
+        name = F.col(self.rules.day_name_column)
         return F.when(name.isin(*WEEKDAY_NAMES), "Weekday").when(name.isin(*WEEKEND_NAMES), "Weekend")
 
 
 def _staged(df: DataFrame, rules: CleaningRules, drop: Sequence[str]) -> tuple[DataFrame, _Stages]:
     kept = df.drop(*drop)
     st = _Stages(kept.columns, rules)
-    staged = kept.select(*[st.typed(c).alias(c) for c in kept.columns], st.reason().alias("_reason"))
+    staged = st.typed(st.nulled(kept)).withColumn("_reason", st.reason())
     return staged, st
 
 
@@ -152,16 +167,18 @@ def clean_records(df: DataFrame, rules: CleaningRules, drop: Sequence[str] | Non
     """
     if drop is None:
         drop = empty_columns(df)
-    staged, st = _staged(df, rules, drop)
-    kept = staged.where(F.col("_reason").isNull()).drop("_reason")
+    kept_cols = df.drop(*drop)
+    st = _Stages(kept_cols.columns, rules)
+    typed = st.typed(st.nulled(kept_cols))
+    required = [F.col(c).isNotNull() for c in st.required_present()]
+    kept = typed.where(reduce(lambda a, b: a & b, required)) if required else typed
     out = []
     for c in kept.columns:
         col = F.col(c)
         if c in rules.fill_unknown:
             col = F.coalesce(col, F.lit("Unknown"))
         if c == rules.day_type_column and rules.day_name_column in st.present:
-            name = F.col(rules.day_name_column)
-            col = F.when(name.isin(*WEEKDAY_NAMES), "Weekday").when(name.isin(*WEEKEND_NAMES), "Weekend")
+            col = st.day_type()
         out.append(col.alias(c))
     return kept.select(*out)
 
@@ -186,29 +203,37 @@ def cleaning_audit(df: DataFrame, rules: CleaningRules, source: str, drop: Seque
         drop = empty_columns(df)
     kept = df.drop(*drop)
     st = _Stages(kept.columns, rules)
-    entries: list[tuple[str, str, Column]] = []
+    # Indicators of the early rules, taken from the raw cells.
+    early: list[tuple[str, str, Column]] = []
     for name, token in rules.column_sentinels:
         if name in st.present:
-            entries.append(("road_user_other" if name == "road_user" else "column_sentinel", name,
-                            F.col(name) == token))
+            early.append(("road_user_other" if name == "road_user" else "column_sentinel", name, F.col(name) == token))
     for c in st.text:
-        entries.append(("sentinel_null", c, st.after_column_sentinel(c).isin(*rules.sentinels)))
+        early.append(("sentinel_null", c, st.after_column_sentinel(c).isin(*rules.sentinels)))
     if rules.speed_column in st.present:
-        raw_speed = st.after_sentinels(rules.speed_column)
         for old, _ in rules.speed_rewrites:
-            entries.append(("speed_corrected", rules.speed_column, raw_speed == old))
+            early.append(("speed_corrected", rules.speed_column, F.col(rules.speed_column) == old))
+    carried = [f"_e{i}" for i in range(len(early))]
+    flags = kept.select(
+        *kept.columns, *[F.coalesce(cond, F.lit(False)).alias(n) for n, (_, _, cond) in zip(carried, early)])
+    typed = st.typed(st.nulled(flags, carried), carried)
+    # Indicators of the later rules, over typed values of rows that reach each rule.
+    late: list[tuple[str, str, Column]] = []
     survived = F.lit(True)
     for c in st.required_present():
-        missing = st.typed(c).isNull()
-        entries.append(("rows_removed", c, survived & missing))
+        missing = F.col(c).isNull()
+        late.append(("rows_removed", c, survived & missing))
         survived = survived & ~missing
     for c in rules.fill_unknown:
         if c in st.present:
-            entries.append(("filled_unknown", c, survived & st.typed(c).isNull()))
+            late.append(("filled_unknown", c, survived & F.col(c).isNull()))
     if rules.day_type_column in st.present and rules.day_name_column in st.present:
-        before = st.typed(rules.day_type_column)
-        entries.append(("day_type_changed", rules.day_type_column, survived & ~before.eqNullSafe(st.day_type())))
-    counts = kept.agg(*[F.count_if(F.coalesce(cond, F.lit(False))).alias(f"_n{i}") for i, (_, _, cond) in enumerate(entries)])
+        late.append(("day_type_changed", rules.day_type_column,
+                     survived & ~F.col(rules.day_type_column).eqNullSafe(st.day_type())))
+    entries = early + late
+    aggs = [F.count_if(F.col(f"_e{i}")).alias(f"_n{i}") for i in range(len(early))]
+    aggs += [F.count_if(F.coalesce(cond, F.lit(False))).alias(f"_n{len(early) + j}") for j, (_, _, cond) in enumerate(late)]
+    counts = typed.agg(*aggs)
     rows = F.array(*[
         F.struct(F.lit(step).alias("step"), F.lit(col).alias("column_name"), F.col(f"_n{i}").alias("n"))
         for i, (step, col, _) in enumerate(entries)
@@ -218,3 +243,4 @@ def cleaning_audit(df: DataFrame, rules: CleaningRules, source: str, drop: Seque
         .where(F.col("n") > 0)
         .select(F.lit(source).alias("source"), "step", "column_name", F.col("n").cast("bigint").alias("n"))
     )
+

@@ -39,9 +39,16 @@ def latest_row_per_key(
 
 
 def latest_release_rows(df: DataFrame, key: str = "crash_id", ts_col: str = "release_ts") -> DataFrame:
-    """Every row of each key's newest release; identical rows stay separate."""
-    newest = F.max(ts_col).over(Window.partitionBy(key))
-    return df.withColumn("_newest", newest).where(F.col(ts_col) == F.col("_newest")).drop("_newest")
+    """Every row of each key's newest release; identical rows stay separate.
+
+    The newest release per key is a hash aggregate (combined map-side), and
+    the rows are kept by an equi-join on (key, release). A key with a very
+    large number of rows is then a skewed join partition, which adaptive
+    execution splits, instead of one window partition that a single task sorts.
+    """
+    newest = df.groupBy(key).agg(F.max(ts_col).alias("_newest_ts")).withColumnRenamed(key, "_newest_key")
+    cond = (df[key] == newest["_newest_key"]) & (df[ts_col] == newest["_newest_ts"])
+    return df.join(newest, cond, "left_semi")
 
 
 def snapshot_as_of(df: DataFrame, as_of: Column, key: str = "crash_id", ts_col: str = "release_ts") -> DataFrame:

@@ -11,6 +11,7 @@ except the one that numbers person rows in source order.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -198,6 +199,13 @@ def _write(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def _write_all(plans: Mapping[str, tuple[DataFrame, str]], parallel: int = 8) -> dict[str, DataFrame]:
+    """Write independent tables as concurrent Spark jobs; small jobs then share the cluster."""
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(plans)))) as pool:
+        futures = {name: pool.submit(_write, df, path) for name, (df, path) in plans.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 @dataclass
 class Warehouse:
     """Handles on a built warehouse: the ten tables plus the stages they came from."""
@@ -237,25 +245,31 @@ def build_warehouse(
         raise DuplicateLookupNames(f"lookup names occur more than once: {listed}")
 
     stage = f"{folder}/_stages"
-    crash_current = _write(latest_row_per_key(raw.crash_sheet()), f"{stage}/crash_current")
-    fatality_current = _write(latest_release_rows(raw.fatality_sheet()), f"{stage}/fatality_current")
-    dropped = {"crash": empty_columns(crash_current), "fatality": empty_columns(fatality_current)}
-    clean_c = _write(clean_records(crash_current, CRASH_RULES, dropped["crash"]), f"{stage}/clean_crashes")
-    clean_f = _write(clean_records(fatality_current, FATALITY_RULES, dropped["fatality"]), f"{stage}/clean_fatalities")
-    pop = _write(populations, f"{stage}/population_lookup")
-    dwell = _write(dwellings, f"{stage}/dwelling_lookup")
+    current = _write_all({
+        "crash_current": (latest_row_per_key(raw.crash_sheet()), f"{stage}/crash_current"),
+        "fatality_current": (latest_release_rows(raw.fatality_sheet()), f"{stage}/fatality_current"),
+        "population_lookup": (populations, f"{stage}/population_lookup"),
+        "dwelling_lookup": (dwellings, f"{stage}/dwelling_lookup"),
+    })
+    crash_current, fatality_current = current["crash_current"], current["fatality_current"]
+    pop, dwell = current["population_lookup"], current["dwelling_lookup"]
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        empty_c, empty_f = pool.submit(empty_columns, crash_current), pool.submit(empty_columns, fatality_current)
+        dropped = {"crash": empty_c.result(), "fatality": empty_f.result()}
 
     audit = cleaning_audit(crash_current, CRASH_RULES, "crash", dropped["crash"]).unionByName(
         cleaning_audit(fatality_current, FATALITY_RULES, "fatality", dropped["fatality"]))
     rejects = cleaning_rejects(crash_current, CRASH_RULES, "crash", dropped["crash"]).unionByName(
         cleaning_rejects(fatality_current, FATALITY_RULES, "fatality", dropped["fatality"]))
-    stages = {
-        "crash_current": crash_current, "fatality_current": fatality_current,
-        "clean_crashes": clean_c, "clean_fatalities": clean_f,
-        "population_lookup": pop, "dwelling_lookup": dwell,
-        "cleaning_audit": _write(audit, f"{folder}/cleaning_audit"),
-        "cleaning_rejects": _write(rejects, f"{folder}/cleaning_rejects"),
-    }
+    cleaned = _write_all({
+        "clean_crashes": (clean_records(crash_current, CRASH_RULES, dropped["crash"]), f"{stage}/clean_crashes"),
+        "clean_fatalities": (
+            clean_records(fatality_current, FATALITY_RULES, dropped["fatality"]), f"{stage}/clean_fatalities"),
+        "cleaning_audit": (audit, f"{folder}/cleaning_audit"),
+        "cleaning_rejects": (rejects, f"{folder}/cleaning_rejects"),
+    })
+    clean_c, clean_f = cleaned["clean_crashes"], cleaned["clean_fatalities"]
+    stages = {**current, **cleaned}
 
     builders = {
         "dim_location": lambda: dim_location(clean_c, pop, dwell),
@@ -267,11 +281,13 @@ def build_warehouse(
         "dim_time": lambda: dim_time(clean_c),
         "dim_road": lambda: dim_road(clean_c),
     }
-    tables = {name: _write(build(), f"{folder}/{name}") for name, build in builders.items()}
+    tables = _write_all({name: (build(), f"{folder}/{name}") for name, build in builders.items()})
     small = {n: broadcast_if_small(df, broadcast_rows) for n, df in tables.items()}
-    tables["fact_fatal_crash"] = _write(fact_fatal_crash(clean_c, small, checked=True), f"{folder}/fact_fatal_crash")
-    tables["fact_person_fatality"] = _write(
-        fact_person_fatality(clean_f, small, checked=True), f"{folder}/fact_person_fatality")
+    tables.update(_write_all({
+        "fact_fatal_crash": (fact_fatal_crash(clean_c, small, checked=True), f"{folder}/fact_fatal_crash"),
+        "fact_person_fatality": (fact_person_fatality(clean_f, small, checked=True), f"{folder}/fact_person_fatality"),
+    }))
+    tables = {n: tables[n] for n in TABLES}
     return Warehouse(folder, tables, stages, dropped)
 
 
