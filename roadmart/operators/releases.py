@@ -94,3 +94,25 @@ def release_changes(sheet: DataFrame, data_columns: Sequence[str], key: str = "c
         with_prev.select(key, "release_ts", F.inline(changes))
         .where(~F.col("old_value").eqNullSafe(F.col("new_value")))
     )
+
+
+def monthly_deaths_on_time(sheet: DataFrame, max_lateness: int = 3) -> DataFrame:
+    """Deaths per crash month from rows that arrived within `max_lateness` months.
+
+    Among on-time rows each crash keeps its newest version; late rows are only
+    counted, as a streaming watermark of that delay would drop them.
+    """
+    year = F.col("year").try_cast("int")
+    month = F.col("month").try_cast("int")
+    rows = sheet.withColumn("_y", year).withColumn("_m", month).where(F.col("_y").isNotNull() & F.col("_m").isNotNull())
+    rows = rows.withColumn("_late", months_since_crash(F.col("release_ts"), F.col("_y"), F.col("_m")) > max_lateness)
+    on_time = latest_row_per_key(rows.where(~F.col("_late")).select("crash_id", "_y", "_m", "number_fatalities",
+                                                                      "release_ts", *SOURCE_ORDER))
+    kept = on_time.groupBy(F.col("_y").alias("year"), F.col("_m").alias("month")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("crashes"),
+        F.sum(F.col("number_fatalities").try_cast("int")).cast("bigint").alias("deaths"))
+    late = rows.where(F.col("_late")).groupBy(F.col("_y").alias("year"), F.col("_m").alias("month")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("late_rows"))
+    joined = kept.join(late, ["year", "month"], "full_outer")
+    return joined.select("year", "month", F.coalesce("crashes", F.lit(0)).cast("bigint").alias("crashes"), "deaths",
+                         F.coalesce("late_rows", F.lit(0)).cast("bigint").alias("late_rows"))

@@ -337,3 +337,17 @@ def sampled_targeted_rules(spark: SparkSession, folder: str) -> DataFrame:
         "antecedent", "consequent", "support", "confidence", "lift")
 
 
+
+
+# Releases applied incrementally ---------------------------------------------------------------
+
+
+def release_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Upsert every release of the crash sheet into a current table kept under the work folder."""
+    from roadmart.streaming.merge import merge_releases
+    return merge_releases(spark, RawTables(spark, folder).crash_sheet(), scratch_path(spark, "crash-merge"))
+
+
+def monthly_deaths_on_time(spark: SparkSession, folder: str) -> DataFrame:
+    from roadmart.operators.releases import monthly_deaths_on_time as on_time
+    return on_time(RawTables(spark, folder).crash_sheet())
