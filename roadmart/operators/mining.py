@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from fractions import Fraction
 from itertools import product
 
@@ -22,6 +23,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadmart.session import work_dir
+
 # Columns that every selection keeps.
 BASE_FEATURES = ("gender", "age_group", "road_type", "time_of_day", "crash_type", "day_type", "road_user", "state")
 # Option groups of a selection: one speed, one holiday and one vehicle column.
@@ -93,9 +96,14 @@ def min_count(n: int, support: Fraction | float) -> int:
 
 def _fit(baskets: DataFrame, n: int, support: Fraction | float):
     k = min_count(n, support)
+    # Spread the tree growth over every core of the cluster, however few files the baskets came from.
+    parallelism = baskets.sparkSession.sparkContext.defaultParallelism
+    items = baskets.select("items")
+    if items.rdd.getNumPartitions() < parallelism:
+        items = items.repartition(parallelism)
     # FP-growth keeps itemsets with count >= ceil(minSupport * n); (k - 0.5) / n makes that exactly k.
-    fp = FPGrowth(itemsCol="items", minSupport=(k - 0.5) / n, minConfidence=0.0)
-    return fp.fit(baskets.select("items"))
+    fp = FPGrowth(itemsCol="items", minSupport=(k - 0.5) / n, minConfidence=0.0, numPartitions=parallelism)
+    return fp.fit(items)
 
 
 def frequent_itemsets(baskets: DataFrame, support: Fraction | float = MIN_SUPPORT, n: int | None = None) -> DataFrame:
@@ -166,11 +174,23 @@ def rule_sweep(all_baskets: DataFrame, selections: Sequence[tuple[str, Sequence[
     """
     selections = selections or all_selections()
     n = all_baskets.count()
-    parts = []
-    for combo, cols in selections:
+
+    def mine(combo: str, cols: Sequence[str]) -> DataFrame:
         b = all_baskets.select(keep_columns(F.col("items"), cols).alias("items"))
-        top = targeted_rules(b, k, n=n).select(F.lit(combo).alias("combo"), "*")
-        parts.append(top)
+        return targeted_rules(b, k, n=n).select(F.lit(combo).alias("combo"), "*")
+
+    return _union(_concurrently(all_baskets.sparkSession, [(mine, (c, cols)) for c, cols in selections]))
+
+
+def _concurrently(spark, tasks, workers: int = 4) -> list[DataFrame]:
+    """Run independent fits as concurrent Spark jobs; each result is checkpointed (k rows)."""
+    work_dir(spark)
+    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(tasks)))) as pool:
+        futures = [pool.submit(lambda f=f, a=a: f(*a).checkpoint()) for f, a in tasks]
+        return [fut.result() for fut in futures]
+
+
+def _union(parts: list[DataFrame]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -226,20 +246,16 @@ def rules_by_group(baskets: DataFrame, group_prefix: str, k: int = 10,
     if groups is None:
         groups = [r["group"] for r in tagged.select("group").distinct().collect()]
     counts = {r["group"]: r["n"] for r in tagged.groupBy("group").agg(F.count(F.lit(1)).alias("n")).collect()}
-    parts = []
-    for g in sorted(groups):
-        if not counts.get(g):
-            continue
+    def mine(g: str) -> DataFrame:
         part = targeted_rules(tagged.where(F.col("group") == g).select("items"), k, n=counts[g])
-        parts.append(part.select(F.lit(g).alias("group"), "*"))
-    if not parts:
+        return part.select(F.lit(g).alias("group"), "*")
+
+    tasks = [(mine, (g,)) for g in sorted(groups) if counts.get(g)]
+    if not tasks:
         return baskets.sparkSession.createDataFrame(
             [], "group string, rank int, antecedent array<string>, consequent string, "
                 "support double, confidence double, lift double")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return _union(_concurrently(baskets.sparkSession, tasks))
 
 
 def sampled_rules(baskets: DataFrame, fraction: float = 0.1, seed: int = 20240601) -> DataFrame:
