@@ -240,7 +240,7 @@ def rules_by_group(baskets: DataFrame, group_prefix: str, k: int = 10,
     out. Each group is one distributed FP-growth fit over that group's rows.
     """
     tagged = baskets.select(
-        F.element_at(F.filter("items", lambda x: x.startswith(group_prefix)), 1).alias("_g"),
+        F.try_element_at(F.filter("items", lambda x: x.startswith(group_prefix)), F.lit(1)).alias("_g"),
         F.filter("items", lambda x: ~x.startswith(group_prefix)).alias("items"),
     ).where(F.col("_g").isNotNull()).select(F.substring(F.col("_g"), len(group_prefix) + 1, 1 << 20).alias("group"), "items")
     if groups is None:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadmart.operators.checks import row_violations
+from roadmart.session import scratch_path
 from roadmart.plans.warehouse import DIMENSIONS, FACTS
 
 BIGINT_COLUMNS = ("number_fatalities", "crash_count", "fatality_count", "population_2023_lga", "population_2023_remoteness")
@@ -40,6 +41,18 @@ def _qualified(database: str | None, name: str) -> str:
     return f"`{database}`.`{name}`" if database else f"`{name}`"
 
 
+def save_table(df: DataFrame, database: str | None, name: str) -> None:
+    """Replace the catalog table `name` by `df`, stored in a new folder under the work folder.
+
+    Each load gets its own location, so a table left by an earlier session is
+    replaced in the catalog without writing into, or deleting, its old files.
+    """
+    spark = df.sparkSession
+    spark.sql(f"DROP TABLE IF EXISTS {_qualified(database, name)}")
+    location = scratch_path(spark, f"catalog-{name}")
+    df.write.mode("overwrite").option("path", location).saveAsTable(_qualified(database, name).replace("`", ""))
+
+
 def publish_warehouse(spark: SparkSession, tables: Mapping[str, DataFrame], database: str | None = None) -> DataFrame:
     """Drop earlier tables (facts first), validate, then load dimensions before facts.
 
@@ -56,7 +69,7 @@ def publish_warehouse(spark: SparkSession, tables: Mapping[str, DataFrame], data
         flagged = row_violations(tables, name)
         violations = flagged.agg(F.count_if(F.col("_bad")).alias("n")).first()["n"]
         if violations == 0:
-            typed.write.mode("overwrite").saveAsTable(_qualified(database, name).replace("`", ""))
+            save_table(typed, database, name)
             n = spark.table(_qualified(database, name)).count()
             results.append((name, "loaded", 0, n))
         else:
@@ -75,6 +88,6 @@ def run_report_suite(
     results = []
     for i, (report, build) in enumerate(reports, start=1):
         name = f"query_{i}"
-        build().write.mode("overwrite").saveAsTable(_qualified(database, name).replace("`", ""))
+        save_table(build(), database, name)
         results.append((name, report, spark.table(_qualified(database, name)).count()))
     return spark.createDataFrame(results, "query_name string, report string, row_count bigint")
