@@ -351,3 +351,12 @@ def release_merge(spark: SparkSession, folder: str) -> DataFrame:
 def monthly_deaths_on_time(spark: SparkSession, folder: str) -> DataFrame:
     from roadmart.operators.releases import monthly_deaths_on_time as on_time
     return on_time(RawTables(spark, folder).crash_sheet())
+
+
+# Road-user model ---------------------------------------------------------------------------------
+
+
+def road_user_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out deaths scored by a road-user model trained on the other deaths."""
+    from roadmart.operators.classify import train_and_score
+    return train_and_score(_star_rows(spark, folder))
