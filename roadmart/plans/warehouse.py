@@ -128,6 +128,11 @@ def dim_location(clean_crashes: DataFrame, populations: DataFrame, dwellings: Da
     """
     src = _renamed(with_columns(clean_crashes, [f for f, _ in LOCATION_KEY]), LOCATION_KEY)
     keyed = number_by_first_seen(src, ["state", "lga_name", "sa4_name", "remoteness_area"], "location_id")
+    return enrich_location(keyed, populations, dwellings)
+
+
+def enrich_location(keyed: DataFrame, populations: DataFrame, dwellings: DataFrame) -> DataFrame:
+    """Add LGA and remoteness populations and dwelling counts to keyed location tuples."""
     lga = populations.where(F.col("level") == "lga").select(
         F.col("area_name").alias("_lga"), F.col("population_2023").alias("population_2023_lga"))
     remote = populations.where(F.col("level") == "remoteness").select(
