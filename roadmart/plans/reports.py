@@ -44,6 +44,10 @@ DIM_KEYS = {
 }
 
 
+# Largest number of surviving dimension keys that is pushed into a fact scan as an IN list.
+PUSHED_KEYS = 2_000
+
+
 def _dims(t: Tables, names, filters: Mapping[str, object] | None = None) -> list[tuple[DataFrame, str]]:
     filters = filters or {}
     out = []
@@ -55,14 +59,30 @@ def _dims(t: Tables, names, filters: Mapping[str, object] | None = None) -> list
     return out
 
 
+def _pushed(fact: DataFrame, t: Tables, filters: Mapping[str, object] | None) -> DataFrame:
+    """The fact with each filtered dimension's surviving keys as an IN filter on its scan.
+
+    The keys come from a small, already filtered dimension (at most PUSHED_KEYS
+    are taken), so Parquet can skip row groups whose key range holds none of
+    them, as partition pruning would for a partitioned fact. Larger key sets
+    are left to the join.
+    """
+    for name, cond in (filters or {}).items():
+        key = DIM_KEYS[name]
+        keys = [r[0] for r in t[name].where(cond).select(key).limit(PUSHED_KEYS + 1).collect()]
+        if len(keys) <= PUSHED_KEYS:
+            fact = fact.where(F.col(key).isin(keys)) if keys else fact.where(F.lit(False))
+    return fact
+
+
 def person_rows(t: Tables, names, filters: Mapping[str, object] | None = None) -> DataFrame:
     """fact_person_fatality inner-joined to the named dimensions."""
-    return star_join(t["fact_person_fatality"], _dims(t, names, filters), checked=True)
+    return star_join(_pushed(t["fact_person_fatality"], t, filters), _dims(t, names, filters), checked=True)
 
 
 def crash_rows(t: Tables, names, filters: Mapping[str, object] | None = None) -> DataFrame:
     """fact_fatal_crash inner-joined to the named dimensions."""
-    return star_join(t["fact_fatal_crash"], _dims(t, names, filters), checked=True)
+    return star_join(_pushed(t["fact_fatal_crash"], t, filters), _dims(t, names, filters), checked=True)
 
 
 def _in_year(year: int):

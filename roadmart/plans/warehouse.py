@@ -288,9 +288,14 @@ def build_warehouse(
     }
     tables = _write_all({name: (build(), f"{folder}/{name}") for name, build in builders.items()})
     small = {n: broadcast_if_small(df, broadcast_rows) for n, df in tables.items()}
+    # Facts are sorted by date key inside each file, so Parquet statistics let a
+    # year filter skip row groups (date keys follow the calendar).
     tables.update(_write_all({
-        "fact_fatal_crash": (fact_fatal_crash(clean_c, small, checked=True), f"{folder}/fact_fatal_crash"),
-        "fact_person_fatality": (fact_person_fatality(clean_f, small, checked=True), f"{folder}/fact_person_fatality"),
+        "fact_fatal_crash": (
+            fact_fatal_crash(clean_c, small, checked=True).sortWithinPartitions("date_id"), f"{folder}/fact_fatal_crash"),
+        "fact_person_fatality": (
+            fact_person_fatality(clean_f, small, checked=True).sortWithinPartitions("date_id"),
+            f"{folder}/fact_person_fatality"),
     }))
     tables = {n: tables[n] for n in TABLES}
     return Warehouse(folder, tables, stages, dropped)
