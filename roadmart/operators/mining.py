@@ -23,6 +23,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadmart.operators.joins import broadcast_if_small
 from roadmart.session import work_dir
 
 # Columns that every selection keeps.
@@ -107,19 +108,52 @@ def _fit(baskets: DataFrame, n: int, support: Fraction | float):
 
 
 def frequent_itemsets(baskets: DataFrame, support: Fraction | float = MIN_SUPPORT, n: int | None = None) -> DataFrame:
-    """Itemsets contained in at least support * n baskets, any length; items sorted."""
+    """Itemsets contained in at least support * n baskets, any length; items sorted.
+
+    The itemsets are mined once and checkpointed, so every rule query over
+    them reuses the result instead of growing the trees again.
+    """
     n = baskets.count() if n is None else n
     if n == 0:
         return baskets.sparkSession.createDataFrame([], "items array<string>, freq bigint, support double")
+    work_dir(baskets.sparkSession)
     model = _fit(baskets, n, support)
     return model.freqItemsets.select(
         F.array_sort("items").alias("items"), F.col("freq").cast("bigint"),
         (F.col("freq").cast("double") / F.lit(float(n))).alias("support"),
+    ).checkpoint()
+
+
+def rules_from_itemsets(itemsets: DataFrame, n: int, consequent_prefix: str | None = None,
+                        min_lift: float = MIN_LIFT) -> DataFrame:
+    """Single-consequent rules A -> c from frequent itemsets (items sorted), with lift >= min_lift.
+
+    Every frequent X with two or more items gives one candidate per item c
+    (only items starting with `consequent_prefix` when given); f(A) and f(c)
+    come from the itemsets themselves, since subsets of frequent sets are
+    frequent. support = f(X) / n, confidence = f(X) / f(A), lift = confidence / (f(c) / n).
+    """
+    multi = itemsets.where(F.size("items") >= 2).select("items", F.col("freq").alias("_fx"))
+    cand = multi.select("_fx", "items", F.explode("items").alias("consequent"))
+    if consequent_prefix:
+        cand = cand.where(F.col("consequent").startswith(consequent_prefix))
+    cand = cand.select(F.array_remove("items", F.col("consequent")).alias("antecedent"), "consequent", "_fx")
+    ante = itemsets.select(F.col("items").alias("antecedent"), F.col("freq").alias("_fa"))
+    single = itemsets.where(F.size("items") == 1).select(F.col("items")[0].alias("consequent"), F.col("freq").alias("_fc"))
+    joined = cand.join(broadcast_if_small(ante), "antecedent").join(broadcast_if_small(single), "consequent")
+    nf = F.lit(float(n))
+    confidence = F.col("_fx").cast("double") / F.col("_fa").cast("double")
+    lift = confidence / (F.col("_fc").cast("double") / nf)
+    rules = joined.select(
+        "antecedent", "consequent", (F.col("_fx").cast("double") / nf).alias("support"),
+        confidence.alias("confidence"), lift.alias("lift"),
     )
+    return rules.where(F.col("lift") >= min_lift)
 
 
 def association_rules(
-    baskets: DataFrame, support: Fraction | float = MIN_SUPPORT, min_lift: float = MIN_LIFT, n: int | None = None
+    baskets: DataFrame, support: Fraction | float = MIN_SUPPORT, min_lift: float = MIN_LIFT, n: int | None = None,
+    consequent_prefix: str | None = None,
 ) -> DataFrame:
     """Single-consequent rules A -> c among the frequent itemsets, with lift >= min_lift.
 
@@ -129,12 +163,7 @@ def association_rules(
     if n == 0:
         return baskets.sparkSession.createDataFrame(
             [], "antecedent array<string>, consequent string, support double, confidence double, lift double")
-    model = _fit(baskets, n, support)
-    rules = model.associationRules
-    return rules.where(F.col("lift") >= min_lift).select(
-        F.array_sort("antecedent").alias("antecedent"), F.col("consequent")[0].alias("consequent"),
-        "support", "confidence", "lift",
-    )
+    return rules_from_itemsets(frequent_itemsets(baskets, support, n), n, consequent_prefix, min_lift)
 
 
 def rule_order() -> list[Column]:
@@ -161,7 +190,7 @@ def top_rules(rules: DataFrame, k: int, partition: Sequence[str] = ()) -> DataFr
 
 def targeted_rules(baskets: DataFrame, k: int = 10, n: int | None = None) -> DataFrame:
     """The k strongest road-user rules of a basket table."""
-    return top_rules(targeted(association_rules(baskets, n=n)), k)
+    return top_rules(targeted(association_rules(baskets, n=n, consequent_prefix=TARGET_PREFIX)), k)
 
 
 def rule_sweep(all_baskets: DataFrame, selections: Sequence[tuple[str, Sequence[str]]] | None = None,
@@ -261,7 +290,7 @@ def rules_by_group(baskets: DataFrame, group_prefix: str, k: int = 10,
 def sampled_rules(baskets: DataFrame, fraction: float = 0.1, seed: int = 20240601) -> DataFrame:
     """Road-user rules estimated on a uniform Bernoulli sample of the baskets (no top-k)."""
     sample = baskets.sample(withReplacement=False, fraction=fraction, seed=seed)
-    return targeted(association_rules(sample))
+    return targeted(association_rules(sample, consequent_prefix=TARGET_PREFIX))
 
 
 def selection_columns(selections: Mapping[str, Sequence[str]] | None = None) -> list[str]:

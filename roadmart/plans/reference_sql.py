@@ -291,3 +291,61 @@ FROM f_person f JOIN d_crash_type c ON f.crash_type_id = c.crash_type_id JOIN d_
   JOIN d_date d ON f.date_id = d.date_id
 GROUP BY GROUPING SETS ((d.year, c.crash_type, r.speed_category), (d.year, c.crash_type), (d.year, r.speed_category),
   (c.crash_type, r.speed_category), (c.crash_type), (r.speed_category))""")
+
+# Mining: one basket per death of the eight-way star join, default selection.
+MINING_COLUMNS = ("gender", "age_group", "road_type", "time_of_day", "crash_type", "day_type", "road_user", "state",
+                  "speed_limit", "easter_period", "bus_involvement")
+_ANTECEDENT_COLUMNS = tuple(c for c in MINING_COLUMNS if c != "road_user")
+
+_BASKET_ROWS = """
+b AS (
+  SELECT f.fact_person_fatality_id, p.gender, p.age_group, r.road_type, t.time_of_day, ct.crash_type, d.day_type,
+    p.road_user, l.state, CAST(r.speed_limit AS VARCHAR) AS speed_limit,
+    CASE WHEN h.easter_period THEN 'True' WHEN NOT h.easter_period THEN 'False' END AS easter_period,
+    v.bus_involvement
+  FROM f_person f JOIN d_person p ON f.person_id = p.person_id JOIN d_road r ON f.road_id = r.road_id
+    JOIN d_time t ON f.time_of_day_id = t.time_of_day_id JOIN d_crash_type ct ON f.crash_type_id = ct.crash_type_id
+    JOIN d_date d ON f.date_id = d.date_id JOIN d_location l ON f.location_id = l.location_id
+    JOIN d_holiday h ON f.holiday_id = h.holiday_id JOIN d_vehicle v ON f.vehicle_id = v.vehicle_id
+),
+nb AS (SELECT count(*) AS n FROM b)"""
+
+
+def _items(cols, grouped: bool) -> str:
+    parts = []
+    for c in cols:
+        cond = f"_g_{c} = 0 AND {c} IS NOT NULL" if grouped else f"{c} IS NOT NULL"
+        parts.append(f"CASE WHEN {cond} THEN '{c}=' || {c} END")
+    return f"list_sort(list_filter([{', '.join(parts)}], lambda x: x IS NOT NULL))"
+
+
+def _grouped_counts(cols, extra: str = "", where: str = "") -> str:
+    """Counts of every column subset (frequent ones only), with a flag per rolled-up column."""
+    flags = ", ".join(f"GROUPING({c}) AS _g_{c}" for c in cols)
+    real = " AND ".join(f"(GROUPING({c}) = 1 OR {c} IS NOT NULL)" for c in cols)
+    lead = f"{extra}, " if extra else ""
+    return f"""SELECT {lead}{', '.join(cols)}, {flags}, count(*) AS f FROM b {where}
+  GROUP BY {lead}CUBE({', '.join(cols)})
+  HAVING {real} AND count(*) * 50 >= (SELECT n FROM nb)"""
+
+
+MINING_BASKETS_SQL = _with(f""", {_BASKET_ROWS.strip()}
+SELECT fact_person_fatality_id, {_items(MINING_COLUMNS, False)} AS items FROM b""")
+
+TARGETED_RULES_SQL = _with(f""", {_BASKET_ROWS.strip()},
+ac AS (
+  SELECT {_items(_ANTECEDENT_COLUMNS, True)} AS antecedent, 'road_user=' || road_user AS consequent, f AS f_ac
+  FROM ({_grouped_counts(_ANTECEDENT_COLUMNS, "road_user", "WHERE road_user IS NOT NULL")})
+),
+a AS (SELECT {_items(_ANTECEDENT_COLUMNS, True)} AS antecedent, f AS f_a FROM ({_grouped_counts(_ANTECEDENT_COLUMNS)})),
+c AS (SELECT 'road_user=' || road_user AS consequent, count(*) AS f_c FROM b WHERE road_user IS NOT NULL GROUP BY 1),
+rules AS (
+  SELECT ac.antecedent, ac.consequent, f_ac / (SELECT n FROM nb)::DOUBLE AS support,
+    f_ac::DOUBLE / f_a AS confidence, (f_ac::DOUBLE / f_a) / (f_c::DOUBLE / (SELECT n FROM nb)) AS lift
+  FROM ac JOIN a ON ac.antecedent = a.antecedent JOIN c ON ac.consequent = c.consequent
+  WHERE len(ac.antecedent) > 0
+)
+SELECT CAST(row_number() OVER (ORDER BY lift DESC, confidence DESC, array_to_string(antecedent, ', '), consequent)
+    AS INTEGER) AS rank, antecedent, consequent, support, confidence, lift
+FROM rules WHERE lift >= 1.0 AND confidence >= 0.6
+ORDER BY rank LIMIT 10""")

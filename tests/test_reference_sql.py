@@ -29,6 +29,8 @@ CASES = {
     "report_holiday": (jobs.report_holiday, sql.HOLIDAY_DEATHS_SQL),
     "report_state_rate": (jobs.report_state_rate, sql.STATE_DEATH_RATE_SQL),
     "report_yearly_speed": (jobs.report_yearly_speed, sql.YEARLY_SPEED_DEATHS_SQL),
+    "mining_baskets": (jobs.mining_baskets, sql.MINING_BASKETS_SQL),
+    "targeted_rules": (jobs.targeted_rules, sql.TARGETED_RULES_SQL),
 }
 
 
