@@ -50,7 +50,7 @@ def save_table(df: DataFrame, database: str | None, name: str) -> None:
     spark = df.sparkSession
     spark.sql(f"DROP TABLE IF EXISTS {_qualified(database, name)}")
     location = scratch_path(spark, f"catalog-{name}")
-    df.write.mode("overwrite").option("path", location).saveAsTable(_qualified(database, name).replace("`", ""))
+    df.write.mode("errorifexists").option("path", location).saveAsTable(_qualified(database, name).replace("`", ""))
 
 
 def publish_warehouse(spark: SparkSession, tables: Mapping[str, DataFrame], database: str | None = None) -> DataFrame:

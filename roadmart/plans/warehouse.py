@@ -200,7 +200,8 @@ def duplicate_lookup_names(populations: DataFrame, dwellings: DataFrame) -> Data
 
 
 def _write(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
+    """Write a stage into a folder that must not exist yet, and read it back."""
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -238,6 +239,9 @@ def build_warehouse(
 ) -> Warehouse:
     """Read, clean and model the raw inputs, and write the ten tables under `folder`.
 
+    `folder` must be new: a build never overwrites earlier output, and
+    rebuilding the same inputs into a new folder writes identical tables.
+
     The build fails before writing any table when a lookup holds a name twice.
     Besides the ten tables it writes the cleaning audit and the quarantined
     rows; the current and clean sheets are written under `folder/_stages`.

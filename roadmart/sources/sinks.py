@@ -27,11 +27,11 @@ def csv_ready(df: DataFrame) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Write `df` as headered CSV files into the folder `path` (replacing it)."""
+    """Write `df` as headered CSV files into the new folder `path`."""
     out = csv_ready(df)
     if single_file:
         out = out.coalesce(1)
-    out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    out.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
 
 
 def read_csv_table(spark: SparkSession, path: str, schema=None) -> DataFrame:

@@ -41,19 +41,19 @@ def merge_releases(
     applied = {r["release_ts"] for r in versions.read_snapshot(spark, log_root, step, APPLIED_SCHEMA).collect()}
     offered = releases if releases is not None else [r[0] for r in sheet.select("release_ts").distinct().collect()]
     pending = sorted(set(offered) - applied)
-    made: list[int] = []
+    made: list[str] = []
     for i in range(0, len(pending), releases_per_step):
         chunk = pending[i:i + releases_per_step]
         current = versions.read_snapshot(spark, data_root, step, sheet.schema)
         incoming = sheet.where(F.col("release_ts").isin(chunk))
         merged = latest_row_per_key(current.unionByName(incoming), key)
         nxt = (step or 0) + 1
-        versions.write_snapshot(merged, data_root, nxt)
+        data_path = versions.write_snapshot(merged, data_root, nxt)
         log = spark.createDataFrame([(t,) for t in sorted(applied | set(chunk))], APPLIED_SCHEMA)
         versions.write_snapshot(log.coalesce(1), log_root, nxt)
         applied |= set(chunk)
         if made:
-            versions.remove_snapshot(spark, data_root, made[-1])
-        made.append(nxt)
+            versions.remove_folder(spark, made[-1])
+        made.append(data_path)
         step = nxt
     return versions.read_snapshot(spark, data_root, step, sheet.schema)
