@@ -14,7 +14,7 @@ from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from roadmart.functions.columns import age_group, quarter_of_month, speed_category
@@ -24,7 +24,6 @@ from roadmart.operators.cleaning import (
     cleaning_audit,
     cleaning_rejects,
     clean_records,
-    empty_columns,
 )
 from roadmart.operators.joins import BROADCAST_ROWS, broadcast_if_small, lookup_key
 from roadmart.operators.keys import number_by_first_seen, number_in_sort_order, number_rows_in_order
@@ -199,6 +198,16 @@ def duplicate_lookup_names(populations: DataFrame, dwellings: DataFrame) -> Data
     )
 
 
+def _observe_counts(df: DataFrame, observation: Observation) -> DataFrame:
+    """`df` with its non-NULL count per column recorded by the next action."""
+    return df.observe(observation, F.count(F.lit(1)).alias("_rows"), *[F.count(F.col(c)).alias(c) for c in df.columns])
+
+
+def _empty_from(observation: Observation, columns) -> list[str]:
+    counts = observation.get
+    return [c for c in columns if not counts.get(c)]
+
+
 def _write(df: DataFrame, path: str) -> DataFrame:
     """Write a stage into a folder that must not exist yet, and read it back."""
     df.write.mode("errorifexists").parquet(path)
@@ -254,17 +263,20 @@ def build_warehouse(
         raise DuplicateLookupNames(f"lookup names occur more than once: {listed}")
 
     stage = f"{folder}/_stages"
+    # Non-NULL counts per column are observed while the current sheets are
+    # written, so finding the empty columns costs no extra pass.
+    observed_c, observed_f = Observation("crash_current"), Observation("fatality_current")
     current = _write_all({
-        "crash_current": (latest_row_per_key(raw.crash_sheet()), f"{stage}/crash_current"),
-        "fatality_current": (latest_release_rows(raw.fatality_sheet()), f"{stage}/fatality_current"),
+        "crash_current": (_observe_counts(latest_row_per_key(raw.crash_sheet()), observed_c), f"{stage}/crash_current"),
+        "fatality_current": (
+            _observe_counts(latest_release_rows(raw.fatality_sheet()), observed_f), f"{stage}/fatality_current"),
         "population_lookup": (populations, f"{stage}/population_lookup"),
         "dwelling_lookup": (dwellings, f"{stage}/dwelling_lookup"),
     })
     crash_current, fatality_current = current["crash_current"], current["fatality_current"]
     pop, dwell = current["population_lookup"], current["dwelling_lookup"]
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        empty_c, empty_f = pool.submit(empty_columns, crash_current), pool.submit(empty_columns, fatality_current)
-        dropped = {"crash": empty_c.result(), "fatality": empty_f.result()}
+    dropped = {"crash": _empty_from(observed_c, crash_current.columns),
+               "fatality": _empty_from(observed_f, fatality_current.columns)}
 
     audit = cleaning_audit(crash_current, CRASH_RULES, "crash", dropped["crash"]).unionByName(
         cleaning_audit(fatality_current, FATALITY_RULES, "fatality", dropped["fatality"]))
