@@ -147,3 +147,14 @@ def boundary_lookup(features: DataFrame) -> DataFrame:
         props[6],
         F.when(geometry.isNull() | (geometry == "null"), None).otherwise(geometry).alias("geometry"),
     )
+
+
+def read_report_lines(spark, path: str) -> DataFrame:
+    """A small text report as (line_no, line) rows, 1-based, one file read whole per task.
+
+    Only suited to reports of bounded size (such as the dwelling report); large
+    plain files belong in a CSV or Parquet reader.
+    """
+    whole = spark.read.text(path, wholetext=True)
+    return whole.select(F.posexplode(F.split(F.col("value"), r"\r?\n")).alias("_i", "line")).select(
+        (F.col("_i") + 1).cast("bigint").alias("line_no"), "line")

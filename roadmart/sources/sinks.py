@@ -58,3 +58,35 @@ def export_tables(tables: Mapping[str, DataFrame], folder: str, limit: int | Non
             write_csv(out, f"{folder.rstrip('/')}/{name}")
         results.append((name, n))
     return spark.createDataFrame(results, "table_name string, rows_written bigint")
+
+
+def read_csv_tables(spark: SparkSession, folder: str, names: list[str], schemas: Mapping | None = None) -> dict[str, DataFrame]:
+    """Each headered CSV table `folder/<name>` as a DataFrame named after it (text unless a schema is given).
+
+    A byte-order mark at the start of a file is dropped from the first header name.
+    """
+    out = {}
+    for name in names:
+        df = read_csv_table(spark, f"{folder.rstrip('/')}/{name}", (schemas or {}).get(name))
+        first = df.columns[0] if df.columns else None
+        if first is not None and first.startswith("\ufeff"):
+            df = df.withColumnRenamed(first, first[1:])
+        out[name] = df
+    return out
+
+
+def nan_to_null(df: DataFrame) -> DataFrame:
+    """Floating-point NaN becomes NULL in every float or double column."""
+    out = []
+    for name, dtype in df.dtypes:
+        c = F.col(name)
+        if dtype in ("double", "float"):
+            c = F.when(~F.isnan(c), c)
+        out.append(c.alias(name))
+    return df.select(*out)
+
+
+def append_table(df: DataFrame, table: str) -> None:
+    """Append rows to a catalog table by column name, NaN stored as NULL."""
+    target = df.sparkSession.table(table)
+    nan_to_null(df).select(*target.columns).write.mode("append").insertInto(table)
