@@ -349,3 +349,193 @@ SELECT CAST(row_number() OVER (ORDER BY lift DESC, confidence DESC, array_to_str
     AS INTEGER) AS rank, antecedent, consequent, support, confidence, lift
 FROM rules WHERE lift >= 1.0 AND confidence >= 0.6
 ORDER BY rank LIMIT 10""")
+
+# Release audits over the raw sheets.
+LATE_ROWS_SQL = """
+SELECT source_file, row_num, crash_id, TRY_CAST(year AS INTEGER) AS year, TRY_CAST(month AS INTEGER) AS month,
+  release_ts,
+  CAST((year(release_ts AT TIME ZONE 'UTC') * 12 + month(release_ts AT TIME ZONE 'UTC'))
+    - (TRY_CAST(year AS INTEGER) * 12 + TRY_CAST(month AS INTEGER)) AS INTEGER) AS months_late
+FROM crash_sheet
+WHERE TRY_CAST(year AS INTEGER) IS NOT NULL AND TRY_CAST(month AS INTEGER) IS NOT NULL
+  AND (year(release_ts AT TIME ZONE 'UTC') * 12 + month(release_ts AT TIME ZONE 'UTC'))
+    - (TRY_CAST(year AS INTEGER) * 12 + TRY_CAST(month AS INTEGER)) > 12"""
+
+_CHANGE_COLUMNS = ("state", "month", "year", "dayweek", "time", "crash_type", "bus_involvement",
+                   "heavy_rigid_truck_involvement", "articulated_truck_involvement", "speed_limit",
+                   "national_remoteness_areas", "sa4_name_2021", "national_lga_name_2021", "national_road_type",
+                   "christmas_period", "easter_period", "day_of_week", "time_of_day", "number_fatalities")
+
+RELEASE_CHANGES_SQL = f"""
+WITH v AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY crash_id, release_ts ORDER BY source_file, row_num) AS _rk FROM crash_sheet)
+  WHERE _rk = 1
+), p AS (
+  SELECT v.*, {', '.join(f'lag({c}) OVER w AS _old_{c}' for c in _CHANGE_COLUMNS)},
+    row_number() OVER w AS _pos
+  FROM v WINDOW w AS (PARTITION BY crash_id ORDER BY release_ts)
+)
+{' UNION ALL '.join(f"SELECT crash_id, release_ts, '{c}' AS column_name, _old_{c} AS old_value, {c} AS new_value FROM p WHERE _pos > 1 AND _old_{c} IS DISTINCT FROM {c}" for c in _CHANGE_COLUMNS)}"""
+
+ORPHAN_FATALITIES_SQL = f"""WITH {CLEAN_FATALITY_CTES}
+SELECT crash_id, count(*) AS fatality_rows FROM fat_cur
+WHERE crash_id NOT IN (SELECT crash_id FROM crash_sheet) GROUP BY crash_id"""
+
+FATALITY_COUNT_MISMATCH_SQL = f"""WITH {CLEAN_CRASH_CTES}, {CLEAN_FATALITY_CTES.strip()}
+SELECT c.crash_id, c.number_fatalities, coalesce(f.n, 0) AS fatality_rows
+FROM clean_c c LEFT JOIN (SELECT crash_id, count(*) AS n FROM clean_f GROUP BY crash_id) f ON c.crash_id = f.crash_id
+WHERE c.number_fatalities IS NULL OR c.number_fatalities <> coalesce(f.n, 0)"""
+
+SNAPSHOT_2020_SQL = """
+SELECT crash_id, state, year, month, number_fatalities, release_ts, source_file, row_num FROM (
+  SELECT *, row_number() OVER (PARTITION BY crash_id ORDER BY release_ts DESC, source_file, row_num) AS _rk
+  FROM crash_sheet WHERE release_ts <= TIMESTAMPTZ '2020-01-01 00:00:00+00') WHERE _rk = 1"""
+
+POPULATION_HEADERS_SQL = r"""
+WITH h AS (
+  SELECT sheet, cells FROM (
+    SELECT *, row_number() OVER (PARTITION BY sheet ORDER BY row_num) AS pos FROM population_cells) WHERE pos = 7
+)
+SELECT sheet, CAST(i AS INTEGER) AS position, cells[i] AS raw,
+  lower(regexp_replace(regexp_replace(cells[i], '[^\p{L}\p{N}_]+', '_', 'g'), '^_+|_+$', '', 'g')) AS name
+FROM h, range(1, len(cells) + 1) AS r(i)"""
+
+# Views over the warehouse.
+VIEW_AGE_USER_SQL = _with("""
+SELECT p.age_group, p.road_user, count(*) AS fatalities
+FROM f_person f JOIN d_person p ON f.person_id = p.person_id JOIN d_date d ON f.date_id = d.date_id
+WHERE d.year BETWEEN 2024 AND 2024 GROUP BY ALL""")
+
+VIEW_MONTH_TIME_SQL = _with("""
+SELECT CASE WHEN d.month BETWEEN 1 AND 12 THEN
+    ['Jan','Feb','Mar','Apr','May','Jun','Jul','Aug','Sep','Oct','Nov','Dec'][d.month] END AS month_name,
+  t.time_of_day, sum(f.fatality_count) AS fatalities
+FROM f_person f JOIN d_date d ON f.date_id = d.date_id JOIN d_time t ON f.time_of_day_id = t.time_of_day_id
+WHERE d.year = 2024 GROUP BY ALL""")
+
+VIEW_YEARLY_SPEED_SQL = _with("""
+SELECT d.year, c.crash_type, r.speed_category, sum(f.fatality_count) AS fatalities
+FROM f_person f JOIN d_crash_type c ON f.crash_type_id = c.crash_type_id JOIN d_road r ON f.road_id = r.road_id
+  JOIN d_date d ON f.date_id = d.date_id GROUP BY ALL""")
+
+VIEW_TIME_ROAD_SQL = _with("""
+, cnt AS (
+  SELECT t.time_of_day, r.road_type, count(*) AS fatalities
+  FROM f_person f JOIN d_time t ON f.time_of_day_id = t.time_of_day_id JOIN d_road r ON f.road_id = r.road_id
+    JOIN d_date d ON f.date_id = d.date_id
+  WHERE d.year = 2024 AND r.road_type IN ('Access road', 'Arterial Road', 'Busway', 'Collector Road', 'Local Road',
+    'National or State Highway', 'Pedestrian Thoroughfare', 'Sub-arterial Road')
+  GROUP BY ALL
+), rr AS (
+  SELECT road_type, CAST(row_number() OVER (ORDER BY sum(fatalities) DESC, road_type) AS INTEGER) AS road_rank
+  FROM cnt GROUP BY road_type
+), tr AS (
+  SELECT time_of_day, CAST(row_number() OVER (ORDER BY sum(fatalities) DESC, time_of_day) AS INTEGER) AS time_rank
+  FROM cnt GROUP BY time_of_day
+)
+SELECT cnt.time_of_day, cnt.road_type, fatalities, road_rank, time_rank
+FROM cnt JOIN rr ON cnt.road_type = rr.road_type JOIN tr ON cnt.time_of_day = tr.time_of_day""").replace("\n, cnt AS", ", cnt AS")
+
+DRILL_ACROSS_SQL = _with("""
+, c AS (
+  SELECT l.state, d.year, sum(f.number_fatalities) AS crash_deaths
+  FROM f_crash f JOIN d_location l ON f.location_id = l.location_id JOIN d_date d ON f.date_id = d.date_id GROUP BY ALL
+), p AS (
+  SELECT l.state, d.year, count(*) AS person_deaths
+  FROM f_person f JOIN d_location l ON f.location_id = l.location_id JOIN d_date d ON f.date_id = d.date_id GROUP BY ALL
+)
+SELECT coalesce(c.state, p.state) AS state, coalesce(c.year, p.year) AS year, CAST(crash_deaths AS BIGINT) AS crash_deaths,
+  person_deaths, CAST(person_deaths - crash_deaths AS BIGINT) AS difference
+FROM c FULL OUTER JOIN p ON c.state IS NOT DISTINCT FROM p.state AND c.year IS NOT DISTINCT FROM p.year""").replace(
+    "\n, c AS", ", c AS")
+
+RECENT_YEARS_SQL = _with("""
+SELECT l.state, CAST(sum(CASE WHEN d.year BETWEEN 2019 AND 2023 THEN 1 END) AS BIGINT) AS recent_5y_fatalities,
+  count(*) AS all_fatalities
+FROM f_person f JOIN d_date d ON f.date_id = d.date_id JOIN d_location l ON f.location_id = l.location_id GROUP BY ALL""")
+
+HOLIDAY_FLAG_SQL = _with("""
+SELECT d.year, CASE WHEN coalesce(h.christmas_period, false) OR coalesce(h.easter_period, false)
+    THEN 'Holiday' ELSE 'Non-Holiday' END AS holiday_flag, count(*) AS fatalities
+FROM f_person f JOIN d_holiday h ON f.holiday_id = h.holiday_id JOIN d_date d ON f.date_id = d.date_id GROUP BY ALL""")
+
+TIME_LABEL_SQL = f"""WITH {CLEAN_CRASH_CTES}
+SELECT time_of_day, CAST(sum(number_fatalities) AS BIGINT) AS total_fatalities,
+  time_of_day || ': ' || CAST(CAST(sum(number_fatalities) AS BIGINT) AS VARCHAR) AS time_label
+FROM clean_c GROUP BY time_of_day"""
+
+LGA_YEAR_DEATHS_SQL = _with("""
+, a AS (
+  SELECT l.state, l.lga_name, d.year, count(*) AS deaths, count(DISTINCT f.crash_id) AS crashes
+  FROM f_person f JOIN d_location l ON f.location_id = l.location_id JOIN d_date d ON f.date_id = d.date_id GROUP BY ALL
+)
+SELECT state, lga_name, year, deaths, crashes,
+  deaths::DOUBLE / sum(deaths) OVER (PARTITION BY state, year) AS share_of_state_year FROM a""").replace("\n, a AS", ", a AS")
+
+
+def _rate(n: str, d: str, per: int, places: int) -> str:
+    return (f"CASE WHEN {d} > 0 THEN CAST(round(CAST({n} AS DECIMAL(38, 12)) * {per} / {d}, {places}) "
+            f"AS DECIMAL(20, {places})) END")
+
+
+STATE_RATE_BY_YEAR_SQL = _with(f"""
+, sp AS (
+  SELECT state, sum(population_2023_lga) AS total_population
+  FROM (SELECT DISTINCT state, lga_name, population_2023_lga FROM d_location) GROUP BY state
+), dd AS (
+  SELECT l.state, d.year, sum(f.number_fatalities) AS deaths
+  FROM f_crash f JOIN d_location l ON f.location_id = l.location_id JOIN d_date d ON f.date_id = d.date_id
+  WHERE l.state IS NOT NULL GROUP BY ALL
+)
+SELECT dd.state, dd.year, CAST(deaths AS BIGINT) AS deaths, CAST(total_population AS BIGINT) AS total_population,
+  {_rate('deaths', 'total_population', 100000, 2)} AS death_rate_per_100k
+FROM dd LEFT JOIN sp ON dd.state = sp.state""").replace("\n, sp AS", ", sp AS")
+
+LGA_DEATH_RATE_SQL = _with(f"""
+, dd AS (
+  SELECT l.state, l.lga_name, sum(f.number_fatalities) AS deaths
+  FROM f_crash f JOIN d_location l ON f.location_id = l.location_id JOIN d_date d ON f.date_id = d.date_id
+  WHERE d.year = 2023 GROUP BY ALL
+), pp AS (SELECT state, lga_name, max(population_2023_lga) AS population FROM d_location GROUP BY ALL)
+SELECT dd.state, dd.lga_name, CAST(deaths AS BIGINT) AS deaths, CAST(population AS BIGINT) AS population,
+  {_rate('deaths', 'population', 100000, 2)} AS death_rate_per_100k
+FROM dd LEFT JOIN pp ON dd.state IS NOT DISTINCT FROM pp.state AND dd.lga_name IS NOT DISTINCT FROM pp.lga_name""").replace(
+    "\n, dd AS", ", dd AS")
+
+REMOTENESS_DEATH_RATE_SQL = _with(f"""
+, dd AS (
+  SELECT l.remoteness_area, sum(f.number_fatalities) AS deaths
+  FROM f_crash f JOIN d_location l ON f.location_id = l.location_id JOIN d_date d ON f.date_id = d.date_id
+  WHERE d.year = 2023 GROUP BY ALL
+), pp AS (SELECT remoteness_area, max(population_2023_remoteness) AS population FROM d_location GROUP BY ALL)
+SELECT dd.remoteness_area, CAST(deaths AS BIGINT) AS deaths, CAST(population AS BIGINT) AS population,
+  {_rate('deaths', 'population', 100000, 2)} AS death_rate_per_100k
+FROM dd LEFT JOIN pp ON dd.remoteness_area IS NOT DISTINCT FROM pp.remoteness_area""").replace("\n, dd AS", ", dd AS")
+
+DWELLING_DEATH_RATE_SQL = _with(f"""
+, dd AS (
+  SELECT l.state, l.lga_name, sum(f.number_fatalities) AS deaths
+  FROM f_crash f JOIN d_location l ON f.location_id = l.location_id JOIN d_date d ON f.date_id = d.date_id
+  WHERE d.year BETWEEN 2019 AND 2023 GROUP BY ALL
+), pp AS (SELECT state, lga_name, max(dwelling_records) AS dwellings FROM d_location GROUP BY ALL)
+SELECT dd.state, dd.lga_name, CAST(deaths AS BIGINT) AS deaths, CAST(dwellings AS INTEGER) AS dwellings,
+  {_rate('deaths', 'dwellings', 1000, 3)} AS deaths_per_1000_dwellings
+FROM dd LEFT JOIN pp ON dd.state IS NOT DISTINCT FROM pp.state AND dd.lga_name IS NOT DISTINCT FROM pp.lga_name""").replace(
+    "\n, dd AS", ", dd AS")
+
+MONTHLY_ON_TIME_SQL = """
+WITH r AS (
+  SELECT *, TRY_CAST(year AS INTEGER) AS y, TRY_CAST(month AS INTEGER) AS m,
+    (year(release_ts AT TIME ZONE 'UTC') * 12 + month(release_ts AT TIME ZONE 'UTC'))
+      - (TRY_CAST(year AS INTEGER) * 12 + TRY_CAST(month AS INTEGER)) > 3 AS late
+  FROM crash_sheet WHERE TRY_CAST(year AS INTEGER) IS NOT NULL AND TRY_CAST(month AS INTEGER) IS NOT NULL
+), k AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY crash_id ORDER BY release_ts DESC, source_file, row_num) AS _rk
+    FROM r WHERE NOT late) WHERE _rk = 1
+), kept AS (SELECT y, m, count(*) AS crashes, sum(TRY_CAST(number_fatalities AS INTEGER)) AS deaths FROM k GROUP BY ALL),
+lt AS (SELECT y, m, count(*) AS late_rows FROM r WHERE late GROUP BY ALL)
+SELECT coalesce(kept.y, lt.y) AS year, coalesce(kept.m, lt.m) AS month, coalesce(crashes, 0) AS crashes,
+  CAST(deaths AS BIGINT) AS deaths, coalesce(late_rows, 0) AS late_rows
+FROM kept FULL OUTER JOIN lt ON kept.y = lt.y AND kept.m = lt.m"""

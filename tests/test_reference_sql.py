@@ -31,6 +31,26 @@ CASES = {
     "report_yearly_speed": (jobs.report_yearly_speed, sql.YEARLY_SPEED_DEATHS_SQL),
     "mining_baskets": (jobs.mining_baskets, sql.MINING_BASKETS_SQL),
     "targeted_rules": (jobs.targeted_rules, sql.TARGETED_RULES_SQL),
+    "late_rows": (jobs.late_rows, sql.LATE_ROWS_SQL),
+    "release_changes": (jobs.release_changes, sql.RELEASE_CHANGES_SQL),
+    "orphan_fatalities": (jobs.orphan_fatalities, sql.ORPHAN_FATALITIES_SQL),
+    "fatality_count_mismatch": (jobs.fatality_count_mismatch, sql.FATALITY_COUNT_MISMATCH_SQL),
+    "release_snapshot_as_of": (jobs.release_snapshot_as_of, sql.SNAPSHOT_2020_SQL),
+    "population_headers": (jobs.population_headers, sql.POPULATION_HEADERS_SQL),
+    "view_age_user": (jobs.view_age_user, sql.VIEW_AGE_USER_SQL),
+    "view_month_time": (jobs.view_month_time, sql.VIEW_MONTH_TIME_SQL),
+    "view_yearly_speed": (jobs.view_yearly_speed, sql.VIEW_YEARLY_SPEED_SQL),
+    "view_time_road": (jobs.view_time_road, sql.VIEW_TIME_ROAD_SQL),
+    "drill_across_state_year": (jobs.drill_across_state_year, sql.DRILL_ACROSS_SQL),
+    "recent_years_fatalities": (jobs.recent_years_fatalities, sql.RECENT_YEARS_SQL),
+    "holiday_flag_deaths": (jobs.holiday_flag_deaths, sql.HOLIDAY_FLAG_SQL),
+    "time_label": (jobs.time_label, sql.TIME_LABEL_SQL),
+    "lga_year_deaths": (jobs.lga_year_deaths, sql.LGA_YEAR_DEATHS_SQL),
+    "state_rate_by_year": (jobs.state_rate_by_year, sql.STATE_RATE_BY_YEAR_SQL),
+    "lga_death_rate": (jobs.lga_death_rate, sql.LGA_DEATH_RATE_SQL),
+    "remoteness_death_rate": (jobs.remoteness_death_rate, sql.REMOTENESS_DEATH_RATE_SQL),
+    "dwelling_death_rate": (jobs.dwelling_death_rate, sql.DWELLING_DEATH_RATE_SQL),
+    "monthly_deaths_on_time": (jobs.monthly_deaths_on_time, sql.MONTHLY_ON_TIME_SQL),
 }
 
 
