@@ -110,3 +110,17 @@ def test_selections_are_twelve(spark):
     assert len(sels) == 12 and sels[0][0] == "limit_easter_bus"
     assert mining.select_features("limit", "nope", "bus")[-1] == "bus_involvement"
     assert F is not None
+
+
+def test_rules_by_group_equal_rules_of_each_group(spark):
+    rows = [(i, sorted(b + [f"state={'NSW' if i % 2 else 'Vic'}"])) for i, b in enumerate(BASKETS * 3)]
+    df = spark.createDataFrame(rows, "fact_person_fatality_id bigint, items array<string>")
+    by_group = mining.rules_by_group(df, "state=", k=5).collect()
+    for state in ("NSW", "Vic"):
+        part = [r for r in by_group if r["group"] == state]
+        alone = spark.createDataFrame(
+            [(i, [x for x in items if not x.startswith("state=")]) for i, items in rows if f"state={state}" in items],
+            "fact_person_fatality_id bigint, items array<string>")
+        expected = mining.targeted_rules(alone, k=5).collect()
+        assert [(r["rank"], r["antecedent"], r["consequent"]) for r in part] == [
+            (r["rank"], r["antecedent"], r["consequent"]) for r in expected]
