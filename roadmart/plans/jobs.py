@@ -313,9 +313,18 @@ def targeted_rules(spark: SparkSession, folder: str) -> DataFrame:
     return mining.targeted_rules(default_baskets(spark, folder), 10)
 
 
+_SWEEPS: dict[tuple[str, str], DataFrame] = {}
+
+
 def rule_sweep(spark: SparkSession, folder: str) -> DataFrame:
-    all_cols = tuple(mining.selection_columns())
-    return mining.rule_sweep(baskets(spark, folder, all_cols), k=50)
+    """Top road-user rules of all twelve selections, written once per session under the work folder."""
+    key = (spark.sparkContext.applicationId, folder.rstrip("/"))
+    if key not in _SWEEPS:
+        all_cols = tuple(mining.selection_columns())
+        path = scratch_path(spark, "rule-sweep")
+        mining.rule_sweep(baskets(spark, folder, all_cols), k=50).write.parquet(path)
+        _SWEEPS[key] = spark.read.parquet(path)
+    return _SWEEPS[key]
 
 
 def rule_mining_export(spark: SparkSession, folder: str) -> DataFrame:
