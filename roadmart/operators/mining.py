@@ -197,18 +197,27 @@ def rule_sweep(all_baskets: DataFrame, selections: Sequence[tuple[str, Sequence[
                k: int = 50) -> DataFrame:
     """Top-k road-user rules for every selection, tagged by its combo.
 
-    `all_baskets` holds the items of every column any selection uses; each
-    selection keeps its own columns' items. Every row is a basket of every
-    selection, so n is shared.
+    `all_baskets` holds the items of every column any selection uses. The
+    itemsets are mined once over these baskets; a selection's frequent itemsets
+    are exactly those whose items all come from its own columns, because every
+    row is a basket of every selection (n is shared) and a basket of a
+    selection is the full basket cut to that selection's items. Each selection
+    then derives and ranks its rules from its share of the itemsets.
     """
     selections = selections or all_selections()
     n = all_baskets.count()
-
-    def mine(combo: str, cols: Sequence[str]) -> DataFrame:
-        b = all_baskets.select(keep_columns(F.col("items"), cols).alias("items"))
-        return targeted_rules(b, k, n=n).select(F.lit(combo).alias("combo"), "*")
-
-    return _union(_concurrently(all_baskets.sparkSession, [(mine, (c, cols)) for c, cols in selections]))
+    if n == 0:
+        return all_baskets.sparkSession.createDataFrame(
+            [], "combo string, rank int, antecedent array<string>, consequent string, "
+                "support double, confidence double, lift double")
+    itemsets = frequent_itemsets(all_baskets, MIN_SUPPORT, n)
+    parts = []
+    for combo, cols in selections:
+        prefixes = [f"{c}=" for c in cols]
+        own = itemsets.where(F.forall("items", lambda x: _any_prefix(x, prefixes)))
+        rules = targeted(rules_from_itemsets(own, n, TARGET_PREFIX))
+        parts.append(top_rules(rules, k).select(F.lit(combo).alias("combo"), "*"))
+    return _union(parts)
 
 
 def _concurrently(spark, tasks, workers: int = 4) -> list[DataFrame]:
