@@ -124,3 +124,30 @@ def test_rules_by_group_equal_rules_of_each_group(spark):
         expected = mining.targeted_rules(alone, k=5).collect()
         assert [(r["rank"], r["antecedent"], r["consequent"]) for r in part] == [
             (r["rank"], r["antecedent"], r["consequent"]) for r in expected]
+
+
+def test_sweep_from_one_fit_equals_separate_fits(spark):
+    import random
+
+    rng = random.Random(11)
+    rows = []
+    for i in range(400):
+        # Made-up baskets with two option columns per group.
+        night = rng.random() < 0.5
+        user = "Pedestrian" if (night and rng.random() < 0.8) else "Driver"
+        rows.append((i, sorted([
+            f"road_user={user}", f"time_of_day={'Night' if night else 'Day'}",
+            f"speed_limit={rng.choice(['50', '60'])}", f"speed_category={rng.choice(['Low', 'Medium'])}",
+            f"easter_period={rng.choice(['False', 'False', 'True'])}", f"christmas_period={rng.choice(['False', 'True'])}",
+        ])))
+    df = spark.createDataFrame(rows, "fact_person_fatality_id bigint, items array<string>")
+    selections = [
+        ("a", ["road_user", "time_of_day", "speed_limit", "easter_period"]),
+        ("b", ["road_user", "time_of_day", "speed_category", "christmas_period"]),
+    ]
+    swept = mining.rule_sweep(df, selections, k=20).collect()
+    for combo, cols in selections:
+        alone = df.select(mining.keep_columns(F.col("items"), cols).alias("items"))
+        expected = [tuple(r) for r in mining.targeted_rules(alone, 20, n=400).collect()]
+        got = [tuple(r)[1:] for r in swept if r["combo"] == combo]
+        assert sorted(got) == sorted(expected)
