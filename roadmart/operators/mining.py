@@ -193,31 +193,40 @@ def targeted_rules(baskets: DataFrame, k: int = 10, n: int | None = None) -> Dat
     return top_rules(targeted(association_rules(baskets, n=n, consequent_prefix=TARGET_PREFIX)), k)
 
 
+def restrict_itemsets(itemsets: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The itemsets whose items all belong to `columns`.
+
+    Over baskets that hold these columns and more, this is exactly the set of
+    frequent itemsets of the baskets cut to `columns`, with the same counts,
+    because cutting a basket removes no item of such an itemset.
+    """
+    prefixes = [f"{c}=" for c in columns]
+    return itemsets.where(F.forall("items", lambda x: _any_prefix(x, prefixes)))
+
+
 def rule_sweep(all_baskets: DataFrame, selections: Sequence[tuple[str, Sequence[str]]] | None = None,
-               k: int = 50) -> DataFrame:
+               k: int = 50, itemsets: DataFrame | None = None, n: int | None = None) -> DataFrame:
     """Top-k road-user rules for every selection, tagged by its combo.
 
     `all_baskets` holds the items of every column any selection uses. The
-    itemsets are mined once over these baskets; a selection's frequent itemsets
-    are exactly those whose items all come from its own columns, because every
-    row is a basket of every selection (n is shared) and a basket of a
-    selection is the full basket cut to that selection's items. Each selection
-    then derives and ranks its rules from its share of the itemsets.
+    itemsets are mined once over these baskets (or passed in, mined from
+    them); a selection's frequent itemsets are those whose items all come from
+    its own columns, since every row is a basket of every selection and n is
+    shared. Each selection then derives and ranks its rules from its share.
     """
     selections = selections or all_selections()
-    n = all_baskets.count()
+    n = all_baskets.count() if n is None else n
     if n == 0:
         return all_baskets.sparkSession.createDataFrame(
             [], "combo string, rank int, antecedent array<string>, consequent string, "
                 "support double, confidence double, lift double")
-    itemsets = frequent_itemsets(all_baskets, MIN_SUPPORT, n)
-    parts = []
-    for combo, cols in selections:
-        prefixes = [f"{c}=" for c in cols]
-        own = itemsets.where(F.forall("items", lambda x: _any_prefix(x, prefixes)))
-        rules = targeted(rules_from_itemsets(own, n, TARGET_PREFIX))
-        parts.append(top_rules(rules, k).select(F.lit(combo).alias("combo"), "*"))
-    return _union(parts)
+    itemsets = frequent_itemsets(all_baskets, MIN_SUPPORT, n) if itemsets is None else itemsets
+
+    def derive(combo: str, cols: Sequence[str]) -> DataFrame:
+        rules = targeted(rules_from_itemsets(restrict_itemsets(itemsets, cols), n, TARGET_PREFIX))
+        return top_rules(rules, k).select(F.lit(combo).alias("combo"), "*")
+
+    return _union(_concurrently(all_baskets.sparkSession, [(derive, (c, cols)) for c, cols in selections]))
 
 
 def _concurrently(spark, tasks, workers: int = 4) -> list[DataFrame]:

@@ -301,16 +301,45 @@ def mining_baskets(spark: SparkSession, folder: str) -> DataFrame:
     return default_baskets(spark, folder)
 
 
+_ITEMSETS: dict[tuple[str, str], tuple[DataFrame, int]] = {}
+
+
+def sweep_baskets(spark: SparkSession, folder: str) -> DataFrame:
+    """Baskets holding the items of every column that any of the twelve selections uses."""
+    return baskets(spark, folder, tuple(mining.selection_columns()))
+
+
+def mined_itemsets(spark: SparkSession, folder: str) -> tuple[DataFrame, int]:
+    """Frequent itemsets over the all-selection baskets and the basket count, mined once per session.
+
+    Every selection's itemsets (the default one included) are an exact
+    restriction of these, so one FP-growth fit serves all rule jobs.
+    """
+    key = (spark.sparkContext.applicationId, folder.rstrip("/"))
+    if key not in _ITEMSETS:
+        b = sweep_baskets(spark, folder)
+        n = b.count()
+        _ITEMSETS[key] = (mining.frequent_itemsets(b, mining.MIN_SUPPORT, n), n)
+    return _ITEMSETS[key]
+
+
+def _default_itemsets(spark: SparkSession, folder: str) -> tuple[DataFrame, int]:
+    itemsets, n = mined_itemsets(spark, folder)
+    return mining.restrict_itemsets(itemsets, mining.select_features(*mining.DEFAULT_OPTIONS)), n
+
+
 def frequent_itemsets(spark: SparkSession, folder: str) -> DataFrame:
-    return mining.frequent_itemsets(default_baskets(spark, folder), mining.MIN_SUPPORT)
+    return _default_itemsets(spark, folder)[0]
 
 
 def association_rules(spark: SparkSession, folder: str) -> DataFrame:
-    return mining.association_rules(default_baskets(spark, folder), mining.MIN_SUPPORT, mining.MIN_LIFT)
+    itemsets, n = _default_itemsets(spark, folder)
+    return mining.rules_from_itemsets(itemsets, n, None, mining.MIN_LIFT)
 
 
 def targeted_rules(spark: SparkSession, folder: str) -> DataFrame:
-    return mining.targeted_rules(default_baskets(spark, folder), 10)
+    itemsets, n = _default_itemsets(spark, folder)
+    return mining.top_rules(mining.targeted(mining.rules_from_itemsets(itemsets, n, mining.TARGET_PREFIX)), 10)
 
 
 _SWEEPS: dict[tuple[str, str], DataFrame] = {}
@@ -320,9 +349,9 @@ def rule_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """Top road-user rules of all twelve selections, written once per session under the work folder."""
     key = (spark.sparkContext.applicationId, folder.rstrip("/"))
     if key not in _SWEEPS:
-        all_cols = tuple(mining.selection_columns())
+        itemsets, n = mined_itemsets(spark, folder)
         path = scratch_path(spark, "rule-sweep")
-        mining.rule_sweep(baskets(spark, folder, all_cols), k=50).write.parquet(path)
+        mining.rule_sweep(sweep_baskets(spark, folder), k=50, itemsets=itemsets, n=n).write.parquet(path)
         _SWEEPS[key] = spark.read.parquet(path)
     return _SWEEPS[key]
 
