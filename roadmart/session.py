@@ -22,6 +22,9 @@ def local_session(app_name: str = "roadmart", cores: str = "*", shuffle_partitio
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
+        # Fall back from whole-stage code generation when a generated method is
+        # too large for the JIT compiler (the cleaning projection is one).
+        .config("spark.sql.codegen.hugeMethodLimit", "8000")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", os.environ.get("ROADMART_DRIVER_MEMORY", "8g"))
