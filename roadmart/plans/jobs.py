@@ -16,14 +16,7 @@ from pyspark.sql import functions as F
 
 from roadmart.operators import mining
 from roadmart.operators.checks import check_column_types, check_foreign_keys, check_primary_keys
-from roadmart.operators.cleaning import (
-    CRASH_RULES,
-    FATALITY_RULES,
-    cleaning_audit as _cleaning_audit,
-    cleaning_rejects as _cleaning_rejects,
-    clean_records,
-    empty_columns_frame,
-)
+from roadmart.operators.cleaning import CRASH_RULES, FATALITY_RULES, clean_records, empty_columns_frame
 from roadmart.operators.releases import (
     latest_release_rows,
     latest_row_per_key,
@@ -35,7 +28,6 @@ from roadmart.plans import audits, reports
 from roadmart.plans.publish import publish_warehouse, run_report_suite
 from roadmart.plans.warehouse import (
     DIMENSIONS,
-    TABLES,
     Warehouse,
     build_warehouse,
     duplicate_lookup_names as _duplicate_lookup_names,

@@ -109,7 +109,6 @@ def test_selections_are_twelve(spark):
     sels = mining.all_selections()
     assert len(sels) == 12 and sels[0][0] == "limit_easter_bus"
     assert mining.select_features("limit", "nope", "bus")[-1] == "bus_involvement"
-    assert F is not None
 
 
 def test_rules_by_group_equal_rules_of_each_group(spark):

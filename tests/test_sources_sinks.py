@@ -1,6 +1,5 @@
 """Round trips of the CSV sinks and readers, the report-line reader, and SQL over the warehouse."""
 
-import math
 import os
 import tempfile
 
@@ -58,4 +57,4 @@ def test_append_turns_nan_into_null(spark):
     append_table(spark.createDataFrame([("a", float("nan")), ("b", 1.5)], "k string, v double"), "appendtest.vals")
     got = dict(tuple(r) for r in spark.table("appendtest.vals").collect())
     assert got["a"] is None and got["b"] == 1.5
-    assert math.isnan(float("nan")) and nan_to_null is not None
+    assert nan_to_null(spark.createDataFrame([(float("nan"),)], "v double")).first()[0] is None
