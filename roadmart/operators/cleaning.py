@@ -12,6 +12,7 @@ single narrow projection and filter; only rule 1 needs one aggregate pass.
 from __future__ import annotations
 
 from collections.abc import Sequence
+import re
 from functools import reduce
 from dataclasses import dataclass
 
@@ -244,3 +245,29 @@ def cleaning_audit(df: DataFrame, rules: CleaningRules, source: str, drop: Seque
         .select(F.lit(source).alias("source"), "step", "column_name", F.col("n").cast("bigint").alias("n"))
     )
 
+
+
+def normalize_column_name(name: str) -> str:
+    """Runs of characters other than letters, digits and '_' become '_'; outer '_' go; lower case."""
+    return re.sub(r"[^\w]+", "_", name, flags=re.UNICODE).strip("_").lower()
+
+
+def normalize_columns(df: DataFrame) -> DataFrame:
+    """Rename every column to its normalised name; two columns that would collide are an error."""
+    names = [normalize_column_name(c) for c in df.columns]
+    seen: dict[str, str] = {}
+    for old, new in zip(df.columns, names):
+        if new in seen:
+            raise ValueError(f"columns {seen[new]!r} and {old!r} both normalise to {new!r}")
+        seen[new] = old
+    return df.toDF(*names)
+
+
+def slice_filter(df: DataFrame, equals: dict | None = None, within: dict | None = None,
+                 between: dict | None = None, flags: Sequence[str] = ()) -> DataFrame:
+    """Rows matching every condition: equality, membership, inclusive range, or a true flag."""
+    conds = [F.col(c) == v for c, v in (equals or {}).items()]
+    conds += [F.col(c).isin(*vs) for c, vs in (within or {}).items()]
+    conds += [F.col(c).between(lo, hi) for c, (lo, hi) in (between or {}).items()]
+    conds += [F.col(c) for c in flags]
+    return df.where(reduce(lambda a, b: a & b, conds)) if conds else df

@@ -109,3 +109,24 @@ def test_audit_counts_follow_rule_order(spark):
     assert got[("filled_unknown", "national_lga_name_2021")] == 1
     assert got[("day_type_changed", "day_of_week")] == 1
     assert ("filled_unknown", "gender") not in got
+
+
+def test_normalize_columns_and_collisions(spark):
+    import pytest
+
+    from roadmart.operators.cleaning import normalize_columns
+
+    df = spark.createDataFrame([(1, 2, 3)], ["Crash ID", "Bus \nInvolvement", " Time (of day) "])
+    assert normalize_columns(df).columns == ["crash_id", "bus_involvement", "time_of_day"]
+    with pytest.raises(ValueError):
+        normalize_columns(spark.createDataFrame([(1, 2)], ["A b", "a_B"]))
+
+
+def test_slice_filter_joins_conditions_with_and(spark):
+    from roadmart.operators.cleaning import slice_filter
+
+    df = spark.createDataFrame([(2024, "Busway", True), (2024, "Undetermined", True), (2023, "Busway", False)],
+                               "year int, road_type string, holiday boolean")
+    got = slice_filter(df, equals={"year": 2024}, within={"road_type": ["Busway", "Local Road"]},
+                       between={"year": (2019, 2024)}, flags=["holiday"]).collect()
+    assert [tuple(r) for r in got] == [(2024, "Busway", True)]
