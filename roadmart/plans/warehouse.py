@@ -214,10 +214,17 @@ def _write(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def _write_all(plans: Mapping[str, tuple[DataFrame, str]], parallel: int = 8) -> dict[str, DataFrame]:
-    """Write independent tables as concurrent Spark jobs; small jobs then share the cluster."""
+def _write_all(plans: Mapping[str, tuple[object, str]], parallel: int = 8) -> dict[str, DataFrame]:
+    """Write independent tables as concurrent Spark jobs; small jobs then share the cluster.
+
+    A plan may be given as a function that builds the DataFrame, so that the
+    (eager) analysis of wide plans also runs concurrently.
+    """
+    def run(plan, path):
+        return _write(plan() if callable(plan) else plan, path)
+
     with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(plans)))) as pool:
-        futures = {name: pool.submit(_write, df, path) for name, (df, path) in plans.items()}
+        futures = {name: pool.submit(run, plan, path) for name, (plan, path) in plans.items()}
         return {name: f.result() for name, f in futures.items()}
 
 
@@ -278,14 +285,18 @@ def build_warehouse(
     dropped = {"crash": _empty_from(observed_c, crash_current.columns),
                "fatality": _empty_from(observed_f, fatality_current.columns)}
 
-    audit = cleaning_audit(crash_current, CRASH_RULES, "crash", dropped["crash"]).unionByName(
-        cleaning_audit(fatality_current, FATALITY_RULES, "fatality", dropped["fatality"]))
-    rejects = cleaning_rejects(crash_current, CRASH_RULES, "crash", dropped["crash"]).unionByName(
-        cleaning_rejects(fatality_current, FATALITY_RULES, "fatality", dropped["fatality"]))
+    def audit() -> DataFrame:
+        return cleaning_audit(crash_current, CRASH_RULES, "crash", dropped["crash"]).unionByName(
+            cleaning_audit(fatality_current, FATALITY_RULES, "fatality", dropped["fatality"]))
+
+    def rejects() -> DataFrame:
+        return cleaning_rejects(crash_current, CRASH_RULES, "crash", dropped["crash"]).unionByName(
+            cleaning_rejects(fatality_current, FATALITY_RULES, "fatality", dropped["fatality"]))
+
     cleaned = _write_all({
-        "clean_crashes": (clean_records(crash_current, CRASH_RULES, dropped["crash"]), f"{stage}/clean_crashes"),
+        "clean_crashes": (lambda: clean_records(crash_current, CRASH_RULES, dropped["crash"]), f"{stage}/clean_crashes"),
         "clean_fatalities": (
-            clean_records(fatality_current, FATALITY_RULES, dropped["fatality"]), f"{stage}/clean_fatalities"),
+            lambda: clean_records(fatality_current, FATALITY_RULES, dropped["fatality"]), f"{stage}/clean_fatalities"),
         "cleaning_audit": (audit, f"{folder}/cleaning_audit"),
         "cleaning_rejects": (rejects, f"{folder}/cleaning_rejects"),
     })
@@ -302,15 +313,18 @@ def build_warehouse(
         "dim_time": lambda: dim_time(clean_c),
         "dim_road": lambda: dim_road(clean_c),
     }
-    tables = _write_all({name: (build(), f"{folder}/{name}") for name, build in builders.items()})
-    small = {n: broadcast_if_small(df, broadcast_rows) for n, df in tables.items()}
+    tables = _write_all({name: (build, f"{folder}/{name}") for name, build in builders.items()})
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        sized = {n: pool.submit(broadcast_if_small, df, broadcast_rows) for n, df in tables.items()}
+        small = {n: f.result() for n, f in sized.items()}
     # Facts are sorted by date key inside each file, so Parquet statistics let a
     # year filter skip row groups (date keys follow the calendar).
     tables.update(_write_all({
         "fact_fatal_crash": (
-            fact_fatal_crash(clean_c, small, checked=True).sortWithinPartitions("date_id"), f"{folder}/fact_fatal_crash"),
+            lambda: fact_fatal_crash(clean_c, small, checked=True).sortWithinPartitions("date_id"),
+            f"{folder}/fact_fatal_crash"),
         "fact_person_fatality": (
-            fact_person_fatality(clean_f, small, checked=True).sortWithinPartitions("date_id"),
+            lambda: fact_person_fatality(clean_f, small, checked=True).sortWithinPartitions("date_id"),
             f"{folder}/fact_person_fatality"),
     }))
     tables = {n: tables[n] for n in TABLES}
