@@ -290,9 +290,9 @@ def rules_by_group(baskets: DataFrame, group_prefix: str, k: int = 10,
         F.try_element_at(F.filter("items", lambda x: x.startswith(group_prefix)), F.lit(1)).alias("_g"),
         F.filter("items", lambda x: ~x.startswith(group_prefix)).alias("items"),
     ).where(F.col("_g").isNotNull()).select(F.substring(F.col("_g"), len(group_prefix) + 1, 1 << 20).alias("group"), "items")
-    if groups is None:
-        groups = [r["group"] for r in tagged.select("group").distinct().collect()]
     counts = {r["group"]: r["n"] for r in tagged.groupBy("group").agg(F.count(F.lit(1)).alias("n")).collect()}
+    if groups is None:
+        groups = list(counts)
     def mine(g: str) -> DataFrame:
         part = targeted_rules(tagged.where(F.col("group") == g).select("items"), k, n=counts[g])
         return part.select(F.lit(g).alias("group"), "*")
