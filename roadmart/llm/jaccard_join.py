@@ -31,6 +31,8 @@ from roadmart.llm.components import components
 from roadmart.llm.texts import documents, hashed_words, mix, powers, sample_rows, stored, text_steps
 
 WORDS = 5
+#: What counts as a word.
+WORD = r"[^\x20\x09-\x0D]"
 #: Likeness in percent from which two documents link.
 LIKENESS = 80
 ORDERS = 3
@@ -164,13 +166,8 @@ def _under_every_order(pairs: DataFrame, classes: DataFrame) -> DataFrame:
     return meet.select("a", "b")
 
 
-def link_documents(docs: DataFrame, likeness: int = LIKENESS, leader_rounds: int = 2) -> DataFrame:
-    """One row per document (doc_id, text): n_shingles and component_id, the smallest doc_id reachable by links.
-
-    A document without words, or without text, has no shingles and links with
-    nothing. Equal rows stay separate rows of one component. A component whose
-    documents all lack an id has a null component_id. Other columns are ignored.
-    """
+def _groups(docs: DataFrame, likeness: int, leader_rounds: int = 2) -> DataFrame:
+    """One row per document: doc_id, text_key (a hash of the text), n_shingles and group (null without shingles)."""
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text")
     members = stored(docs.mapInArrow(_prefixes(common_tokens(docs), likeness), _SETS), "shingle-prefixes")
 
@@ -211,14 +208,39 @@ def link_documents(docs: DataFrame, likeness: int = LIKENESS, leader_rounds: int
     last = _verified(_under_every_order(pairs, classes), sets, likeness)
     groups = stored(components(links.unionByName(last)), "link-groups")
 
-    grouped = members.select("doc_id", "n_shingles", "class").join(
-        groups.withColumnsRenamed({"node": "class", "component": "group"}), "class", "left")
-    grouped = grouped.withColumn("group", F.coalesce("group", "class"))
+    return members.select("doc_id", "text_key", "n_shingles", "class").join(
+        groups.withColumnsRenamed({"node": "class", "component": "group"}), "class", "left").withColumn(
+        "group", F.coalesce("group", "class")).drop("class")
+
+
+def link_documents(docs: DataFrame, likeness: int = LIKENESS) -> DataFrame:
+    """One row per document (doc_id, text): n_shingles and component_id, the smallest doc_id reachable by links.
+
+    A document without words, or without text, has no shingles and links with
+    nothing. Equal rows stay separate rows of one component. A component whose
+    documents all lack an id has a null component_id. Other columns are ignored.
+    """
+    grouped = stored(_groups(docs, likeness), "linked")
     least = grouped.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("component_id"))
     return grouped.join(least, "group", "left").select(
         "doc_id", "n_shingles", F.when(F.col("group").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))
 
 
+def without_copies(docs: DataFrame, likeness: int = LIKENESS) -> DataFrame:
+    """The documents with all their columns, but of linked ones only that with the smallest doc_id (without null ids).
+
+    Documents without words all stay.
+    """
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")
+    grouped = stored(_groups(docs, likeness), "linked").where("group is not null")
+    kept = grouped.groupBy("group").agg(F.min(row).alias("one")).select(
+        F.coalesce("one.doc_id", F.lit(0)).alias("id"), F.col("one.text_key").alias("text_key"))
+    rows = docs.select(F.struct("*").alias("row"), F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("id"),
+                       F.xxhash64("text").alias("text_key"), F.regexp_like(F.coalesce("text", F.lit("")), F.lit(WORD)).alias("worded"))
+    one_each = rows.where("worded").join(kept, ["id", "text_key"]).dropDuplicates(["id", "text_key"])
+    return one_each.select("row.*").unionByName(rows.where("not worded").select("row.*"))
+
+
 def _grouped(postings: DataFrame, groups: DataFrame) -> DataFrame:
     known = groups.select(F.col("node").alias("class"), F.col("component").alias("_group"))
     return postings.join(known, "class", "left").withColumn("group", F.coalesce("_group", "class")).drop("_group")

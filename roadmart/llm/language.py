@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadmart.llm.texts import documents, fold, sample_rows, text_steps
+from roadmart.llm.texts import documents, fold, sample_rows, text_steps, with_fields
 
 WINDOW = 256
 WIDTHS, FILTERS, EMBEDDING = (2, 3, 4, 5), 16, 6
@@ -27,7 +27,7 @@ WIDTHS, FILTERS, EMBEDDING = (2, 3, 4, 5), 16, 6
 SAMPLE, PER_DOCUMENT, PASSES, STEP = 2500, 3, 4, 64
 UNDETERMINED = "und"
 #: Texts below this certainty are in none of the trained languages.
-CERTAIN = 0.5
+CERTAIN = 0.4
 
 _LETTER = re.compile(r"[^\W\d_]")
 
@@ -166,7 +166,7 @@ def identify_language(docs: DataFrame, network: Network) -> DataFrame:
     """
     docs = docs.drop("lang_pred", "lang_score")
     shared = docs.sparkSession.sparkContext.broadcast(network)
-    return docs.mapInArrow(_predictions(shared), docs.schema.add("lang_pred", "string").add("lang_score", "double"))
+    return docs.mapInArrow(_predictions(shared), with_fields(docs, lang_pred="string", lang_score="double"))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

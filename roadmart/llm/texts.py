@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from roadmart.session import scratch_path
 
@@ -103,6 +104,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def with_fields(df: DataFrame, **types: str) -> T.StructType:
+    """The frame's schema and further fields."""
+    added = T.StructType.fromDDL(", ".join(f"{name} {kind}" for name, kind in types.items()))
+    return T.StructType([*df.schema.fields, *added.fields])
+
+
 def documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 

@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadmart.llm.texts import documents, fold, in_steps, sample_rows, text_steps
+from roadmart.llm.texts import documents, fold, sample_rows, text_steps, with_fields
 
 LENGTH, REACH, DECAY = 4, 6, 0.5
 SYMBOL_BITS = 5
@@ -293,7 +293,7 @@ def score_toxicity(docs: DataFrame, machine: Machine) -> DataFrame:
     """
     docs = docs.drop("score")
     shared = docs.sparkSession.sparkContext.broadcast(machine)
-    return docs.mapInArrow(_scores(shared), docs.schema.add("score", "double"))
+    return docs.mapInArrow(_scores(shared), with_fields(docs, score="double"))
 
 
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
