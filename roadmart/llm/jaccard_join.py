@@ -25,7 +25,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from roadmart.llm.components import components
 from roadmart.llm.texts import documents, hashed_words, mix, powers, sample_rows, stored, text_steps
@@ -78,35 +77,40 @@ def _longs(values: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(flat.view(np.int64)))
 
 
-_SETS = T.StructType([T.StructField("doc_id", T.LongType()), T.StructField("text_key", T.LongType()),
-                      T.StructField("class", T.LongType()),
-                      T.StructField("n_shingles", T.LongType())]
-                     + [T.StructField(f"prefix_{k}", T.ArrayType(T.LongType())) for k in range(ORDERS)])
+_SETS = "doc_id long, text_key long, class long, n_shingles long, prefix array<long>"
+
+
+def _order(tokens: np.ndarray, common: np.ndarray, order: int) -> np.ndarray:
+    """Sort keys of the tokens under one of the global orders: common tokens last, otherwise scrambled."""
+    last = np.zeros(len(tokens), np.uint64)
+    if len(common):
+        at = np.minimum(np.searchsorted(common, tokens), len(common) - 1)
+        last = (common[at] == tokens).astype(np.uint64) << np.uint64(63)
+    return (mix(tokens ^ _SEEDS[order]) >> np.uint64(1)) | last
+
+
+def _prefix(tokens: np.ndarray, keys: np.ndarray, likeness: int) -> np.ndarray:
+    """The tokens of a set that come first under the order of ``keys``."""
+    n = len(tokens)
+    p = prefix_length(n, likeness) if n else 0
+    return tokens[np.argpartition(keys, p - 1)[:p]] if 0 < p < n else tokens[:p]
 
 
 def _prefixes(common: np.ndarray, likeness: int):
-    """Per document: a 64-bit name of its set, the set's size and its prefix under each order."""
+    """Per document: a 64-bit name of its set, the set's size and its prefix under the first order."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_steps(batches):
             tokens, ends = shingle_sets(texts)
-            last = np.zeros(len(tokens), np.uint64)
-            if len(common):
-                at = np.minimum(np.searchsorted(common, tokens), len(common) - 1)
-                last = (common[at] == tokens).astype(np.uint64) << np.uint64(63)
-            keys = [(mix(tokens ^ seed) >> np.uint64(1)) | last for seed in _SEEDS]
-            scrambled = mix(tokens + np.uint64(1))
-            names, sizes, prefixes = [], [], [[] for _ in _SEEDS]
+            keys, scrambled = _order(tokens, common, 0), mix(tokens + np.uint64(1))
+            names, sizes, prefixes = [], [], []
             for a, b in zip(ends[:-1], ends[1:]):
                 n = int(b - a)
                 sizes.append(n)
                 names.append(int((mix(scrambled[a:b].sum(keepdims=True) + np.uint64(n))).view(np.int64)[0]) if n else None)
-                p = prefix_length(n, likeness) if n else 0
-                for out, key in zip(prefixes, keys):
-                    near = np.argpartition(key[a:b], p - 1)[:p] if 0 < p < n else slice(0, p)
-                    out.append(tokens[a:b][near])
+                prefixes.append(_prefix(tokens[a:b], keys[a:b], likeness))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("text_key"), pa.array(names, pa.int64()), pa.array(sizes, pa.int64()), *map(_longs, prefixes)],
-                names=_SETS.names)
+                [batch.column("doc_id"), batch.column("text_key"), pa.array(names, pa.int64()), pa.array(sizes, pa.int64()), _longs(prefixes)],
+                names=["doc_id", "text_key", "class", "n_shingles", "prefix"])
     return run
 
 
@@ -119,49 +123,61 @@ def common_tokens(docs: DataFrame, sample: int = ORDER_SAMPLE, at_least: int = C
     return tokens[n >= at_least]
 
 
-def _whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch, texts in text_steps(batches):
-        tokens, ends = shingle_sets(texts)
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("class"), _longs([tokens[a:b] for a, b in zip(ends[:-1], ends[1:])])], names=["class", "tokens"])
+def _alike(likeness: int):
+    """The pairs of texts whose whole sets are alike."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, left in text_steps(batches, "text_a"):
+            tokens, ends = shingle_sets(left + batch.column("text_b").to_pylist())
+            sets = [tokens[a:b] for a, b in zip(ends[:-1], ends[1:])]
+            linked = []
+            for x, y in zip(sets[: len(left)], sets[len(left):]):
+                shared = int((y[np.minimum(np.searchsorted(y, x), len(y) - 1)] == x).sum())
+                linked.append(shared * 100 >= (len(x) + len(y) - shared) * likeness)
+            yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
+    return run
+
+
+def _verified(pairs: DataFrame, texts: DataFrame, likeness: int) -> DataFrame:
+    """The pairs of classes (a, b) that link."""
+    side = lambda end: texts.select(F.col("class").alias(end), F.col("text").alias(f"text_{end}"))
+    both = pairs.select("a", "b").join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b")
+    return both.mapInArrow(_alike(likeness), "a long, b long")
+
 
+def _enough_shared(shared: str, a: str, b: str, likeness: int):
+    """Whether sets of sizes a and b can be alike, given how many prefix tokens they share.
 
-def _overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sizes of the intersections of sorted sets without repeats."""
-    for batch in batches:
-        left, right = batch.column("tokens_a"), batch.column("tokens_b")
-        shared = []
-        for i in range(batch.num_rows):
-            x = left[i].values.to_numpy(zero_copy_only=False).view(np.uint64)
-            y = right[i].values.to_numpy(zero_copy_only=False).view(np.uint64)
-            at = np.minimum(np.searchsorted(y, x), len(y) - 1)
-            both = int((y[at] == x).sum())
-            shared.append((both, len(x) + len(y) - both))
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("a"), batch.column("b"), pa.array([s for s, _ in shared], pa.int64()),
-             pa.array([u for _, u in shared], pa.int64())], names=["a", "b", "shared", "united"])
+    Of the set whose prefix ends first, every token that the other holds is either
+    shared within the prefixes or stands behind its own prefix.
+    """
+    behind = lambda n: F.ceil(F.col(n) * likeness / 100) - 1
+    wanted = F.ceil((F.col(a) + F.col(b)) * likeness / (100 + likeness))
+    return (F.least(a, b) * 100 >= F.greatest(a, b) * likeness) & (F.col(shared) >= wanted - F.greatest(behind(a), behind(b)))
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, likeness: int) -> DataFrame:
-    """The pairs (a, b) whose whole sets are alike."""
-    both = (pairs.select("a", "b")
-            .join(sets.select(F.col("class").alias("a"), F.col("tokens").alias("tokens_a")), "a")
-            .join(sets.select(F.col("class").alias("b"), F.col("tokens").alias("tokens_b")), "b")
-            .select("a", "b", "tokens_a", "tokens_b"))
-    return (both.mapInArrow(_overlaps, "a long, b long, shared long, united long")
-            .where(F.col("shared") * 100 >= F.col("united") * likeness).select("a", "b"))
+def _other_prefixes(common: np.ndarray, likeness: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, texts in text_steps(batches):
+            tokens, ends = shingle_sets(texts)
+            columns = []
+            for order in range(1, ORDERS):
+                keys = _order(tokens, common, order)
+                columns.append(_longs([_prefix(tokens[a:b], keys[a:b], likeness) for a, b in zip(ends[:-1], ends[1:])]))
+            yield pa.RecordBatch.from_arrays([batch.column("class"), *columns], names=["class", *_OTHERS])
+    return run
 
 
-def _alike_in_size(a: str, b: str, likeness: int):
-    return F.least(a, b) * 100 >= F.greatest(a, b) * likeness
+_OTHERS = [f"prefix_{order}" for order in range(1, ORDERS)]
 
 
-def _under_every_order(pairs: DataFrame, classes: DataFrame) -> DataFrame:
-    """Candidates whose prefixes also meet under the other orders."""
-    others = [f"prefix_{k}" for k in range(1, ORDERS)]
-    side = lambda end: classes.select(F.col("class").alias(end), *[F.col(c).alias(f"{c}_{end}") for c in others])
+def _under_every_order(pairs: DataFrame, texts: DataFrame, common: np.ndarray, likeness: int) -> DataFrame:
+    """The candidates of the first order whose prefixes also meet under every other one."""
+    classes = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct()
+    prefixes = stored(texts.join(classes, "class").select("class", "text").mapInArrow(
+        _other_prefixes(common, likeness), "class long, " + ", ".join(f"{c} array<long>" for c in _OTHERS)), "other-prefixes")
+    side = lambda end: prefixes.select(F.col("class").alias(end), *[F.col(c).alias(f"{c}_{end}") for c in _OTHERS])
     meet = pairs.join(side("a"), "a").join(side("b"), "b")
-    for c in others:
+    for c in _OTHERS:
         meet = meet.where(F.arrays_overlap(f"{c}_a", f"{c}_b"))
     return meet.select("a", "b")
 
@@ -169,20 +185,19 @@ def _under_every_order(pairs: DataFrame, classes: DataFrame) -> DataFrame:
 def _groups(docs: DataFrame, likeness: int, leader_rounds: int = 2) -> DataFrame:
     """One row per document: doc_id, text_key (a hash of the text), n_shingles and group (null without shingles)."""
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text")
-    members = stored(docs.mapInArrow(_prefixes(common_tokens(docs), likeness), _SETS), "shingle-prefixes")
+    common = common_tokens(docs)
+    members = stored(docs.mapInArrow(_prefixes(common, likeness), _SETS), "shingle-prefixes")
 
     # Prefix tokens that more than one class holds; copies of one class don't count.
-    postings = members.where("class is not null").select("class", "n_shingles", F.explode("prefix_0").alias("token"))
+    postings = members.where("class is not null").select("class", "n_shingles", F.explode("prefix").alias("token"))
     met = postings.groupBy("token").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
     postings = stored(postings.join(met.select("token"), "token").distinct(), "shared-tokens")
 
-    # The whole sets of those classes, taken from one document of each.
-    meeting = postings.select("class").distinct()
+    # The text of one document of each of those classes. Texts take less room than their sets.
     chosen = (members.groupBy("class").agg(F.min(F.struct(F.coalesce("doc_id", F.lit(0)).alias("id"), "text_key")).alias("one"))
-              .join(meeting, "class", "left_semi").select("class", "one.*"))
-    classes = members.join(meeting, "class", "left_semi").dropDuplicates(["class"])
-    sets = stored(docs.withColumn("id", F.coalesce("doc_id", F.lit(0))).join(chosen, ["id", "text_key"]).select("class", "text").mapInArrow(_whole_sets, "class long, tokens array<long>")
-                  .dropDuplicates(["class"]), "shingle-sets")
+              .join(postings.select("class").distinct(), "class", "left_semi").select("class", "one.*"))
+    texts = stored(docs.withColumn("id", F.coalesce("doc_id", F.lit(0))).join(chosen, ["id", "text_key"])
+                   .dropDuplicates(["id", "text_key"]).select("class", "text"), "class-texts")
 
     links, groups = None, None
     for _ in range(leader_rounds):
@@ -190,10 +205,11 @@ def _groups(docs: DataFrame, likeness: int, leader_rounds: int = 2) -> DataFrame
         rows = postings.withColumn("group", F.col("class")) if groups is None else _grouped(postings, groups)
         leader = rows.groupBy("token").agg(F.min(F.struct("group", "class", "n_shingles")).alias("lead"), F.max("group").alias("high"))
         proposed = (rows.join(leader.where("lead.group < high"), "token").where("group <> lead.group")
-                    .where(_alike_in_size("n_shingles", "lead.n_shingles", likeness))
-                    .groupBy(F.col("class").alias("a"), F.col("lead.class").alias("b")).count()
+                    .groupBy(F.col("class").alias("a"), F.col("lead.class").alias("b"))
+                    .agg(F.count("*").alias("count"), F.first("n_shingles").alias("size_a"), F.first("lead.n_shingles").alias("size_b"))
+                    .where(_enough_shared("count", "size_a", "size_b", likeness))
                     .groupBy("a").agg(F.max(F.struct("count", "b")).alias("best")).select("a", F.col("best.b").alias("b")))
-        found = stored(_verified(proposed, sets, likeness), "links")
+        found = stored(_verified(stored(proposed, "candidates"), texts, likeness), "links")
         links = found if links is None else links.unionByName(found)
         groups = stored(components(links), "link-groups")
 
@@ -203,9 +219,11 @@ def _groups(docs: DataFrame, likeness: int, leader_rounds: int = 2) -> DataFrame
     rows = stored(rows.join(apart.select("token"), "token"), "apart-tokens")
     end = lambda name: rows.select("token", *[F.col(c).alias(f"{c}_{name}") for c in ("class", "group", "n_shingles")])
     pairs = (end("a").join(end("b"), "token").where("group_a < group_b")
-             .where(_alike_in_size("n_shingles_a", "n_shingles_b", likeness))
-             .select(F.col("class_a").alias("a"), F.col("class_b").alias("b")).distinct())
-    last = _verified(_under_every_order(pairs, classes), sets, likeness)
+             .groupBy(F.col("class_a").alias("a"), F.col("class_b").alias("b"))
+             .agg(F.count("*").alias("count"), F.first("n_shingles_a").alias("size_a"), F.first("n_shingles_b").alias("size_b"))
+             .where(_enough_shared("count", "size_a", "size_b", likeness)).select("a", "b"))
+    pairs = _under_every_order(stored(pairs, "candidates"), texts, common, likeness)
+    last = _verified(stored(pairs, "candidates"), texts, likeness)
     groups = stored(components(links.unionByName(last)), "link-groups")
 
     return members.select("doc_id", "text_key", "n_shingles", "class").join(
