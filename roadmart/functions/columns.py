@@ -99,7 +99,9 @@ def rate_per(numerator: Column, denominator: Column, per: int, scale: int) -> Co
     n = numerator.cast("decimal(38,0)")
     d = denominator.cast("decimal(38,0)")
     scaled = F.abs(n) * F.lit(per * 10**scale).cast("decimal(38,0)")
-    rounded = F.floor((scaled * 2 + d) / (d * 2)).cast("decimal(38,0)")
+    doubled, whole = (scaled * 2 + d).cast("decimal(38,0)"), (d * 2).cast("decimal(38,0)")
+    # Without its remainder the division is exact, whatever scale the quotient gets.
+    rounded = ((doubled - doubled % whole) / F.when(whole != 0, whole)).cast("decimal(38,0)")
     signed = F.when(n < 0, -rounded).otherwise(rounded)
     value = (signed / F.lit(10**scale).cast("decimal(38,0)")).cast(f"decimal(20,{scale})")
     return F.when(d > 0, value)

@@ -101,7 +101,7 @@ def check_foreign_keys(tables: Mapping[str, DataFrame], refs: Sequence[tuple[str
     """(fact_table, column_name, n) for references with values absent from their dimension."""
     parts = []
     for fact, col, dim in refs:
-        dim_keys = F.broadcast(tables[dim].select(F.col(PRIMARY_KEYS[dim]).alias("_k")))
+        dim_keys = tables[dim].select(F.col(PRIMARY_KEYS[dim]).alias("_k"))
         values = tables[fact].where(F.col(col).isNotNull()).select(F.col(col).alias("_v"))
         orphans = values.join(dim_keys, values["_v"] == dim_keys["_k"], "left_anti")
         parts.append(orphans.agg(F.count(F.lit(1)).cast("bigint").alias("n")).where(F.col("n") > 0).select(
@@ -134,7 +134,7 @@ def row_violations(tables: Mapping[str, DataFrame], table: str) -> DataFrame:
     for fact, col, dim in FOREIGN_KEYS:
         if fact != table:
             continue
-        keys = F.broadcast(tables[dim].select(F.col(PRIMARY_KEYS[dim]).alias(f"_fk_{col}"), F.lit(True).alias(f"_ok_{col}")))
+        keys = tables[dim].select(F.col(PRIMARY_KEYS[dim]).alias(f"_fk_{col}"), F.lit(True).alias(f"_ok_{col}")).distinct()
         flagged = flagged.join(keys, flagged[col] == keys[f"_fk_{col}"], "left").drop(f"_fk_{col}")
         bad = bad | (F.col(col).isNotNull() & F.col(f"_ok_{col}").isNull())
     for c in df.columns:

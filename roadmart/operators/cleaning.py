@@ -126,7 +126,8 @@ class _Stages:
             elif c == r.speed_column:
                 for old, new in r.speed_rewrites:
                     col = F.when(col == old, new).otherwise(col)
-                col = col.try_cast("double")
+                # A cast alone also reads type suffixes, as in "60d".
+                col = F.when(col.rlike(r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"), col).try_cast("double")
             elif c in r.integer_columns:
                 col = col.try_cast("int")
             out.append(col.alias(c))

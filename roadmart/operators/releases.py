@@ -113,6 +113,8 @@ def monthly_deaths_on_time(sheet: DataFrame, max_lateness: int = 3) -> DataFrame
         F.sum(F.col("number_fatalities").try_cast("int")).cast("bigint").alias("deaths"))
     late = rows.where(F.col("_late")).groupBy(F.col("_y").alias("year"), F.col("_m").alias("month")).agg(
         F.count(F.lit(1)).cast("bigint").alias("late_rows"))
-    joined = kept.join(late, ["year", "month"], "full_outer")
+    # A month whose crashes were all moved elsewhere by later releases still has its row.
+    months = rows.select(F.col("_y").alias("year"), F.col("_m").alias("month")).distinct()
+    joined = months.join(kept, ["year", "month"], "left").join(late, ["year", "month"], "left")
     return joined.select("year", "month", F.coalesce("crashes", F.lit(0)).cast("bigint").alias("crashes"), "deaths",
                          F.coalesce("late_rows", F.lit(0)).cast("bigint").alias("late_rows"))

@@ -43,14 +43,26 @@ from roadmart.sources.lookups import (
 from roadmart.sources.sheets import CRASH_TEXT_COLUMNS, RawTables
 from roadmart.sources.sinks import export_tables, write_csv
 
-_BUILDS: dict[tuple[str, str], Warehouse] = {}
+_BUILDS: dict[tuple, Warehouse] = {}
 
 PUBLISH_DATABASE = "roadmart"
 
 
+def _inputs(spark: SparkSession, folder: str) -> tuple[str, str, tuple]:
+    """The session, the folder, and its sheet and lookup files as they are now: changed files are another key."""
+    root = spark._jvm.org.apache.hadoop.fs.Path(folder.rstrip("/"))
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = []
+    for name in ("crash_sheet", "fatality_sheet", "population_cells", "dwelling_lines"):
+        path = spark._jvm.org.apache.hadoop.fs.Path(root, f"{name}.parquet")
+        if fs.exists(path):
+            found += [(name, f.getPath().getName(), f.getLen(), f.getModificationTime()) for f in fs.listStatus(path)]
+    return spark.sparkContext.applicationId, folder.rstrip("/"), tuple(found)
+
+
 def warehouse(spark: SparkSession, folder: str) -> Warehouse:
-    """The warehouse built from `folder`, built once per session."""
-    key = (spark.sparkContext.applicationId, folder.rstrip("/"))
+    """The warehouse built from `folder`, shared by the session's jobs until the input files change."""
+    key = _inputs(spark, folder)
     if key not in _BUILDS:
         _BUILDS[key] = build_warehouse(spark, RawTables(spark, folder), scratch_path(spark, "warehouse"))
     return _BUILDS[key]
@@ -171,6 +183,8 @@ fact_person_fatality = _table("fact_person_fatality")
 
 
 def warehouse_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the ten tables anew from the folder; later jobs of the session use this build."""
+    _BUILDS[_inputs(spark, folder)] = build_warehouse(spark, RawTables(spark, folder), scratch_path(spark, "warehouse"))
     return table_counts(warehouse(spark, folder))
 
 
@@ -272,12 +286,12 @@ def _star_rows(spark: SparkSession, folder: str) -> DataFrame:
     return reports.person_rows(t, DIMENSIONS)
 
 
-_BASKETS: dict[tuple[str, str, tuple[str, ...]], DataFrame] = {}
+_BASKETS: dict[tuple, DataFrame] = {}
 
 
 def baskets(spark: SparkSession, folder: str, columns: tuple[str, ...]) -> DataFrame:
     """Baskets of the given columns, written once per session under the work folder."""
-    key = (spark.sparkContext.applicationId, folder.rstrip("/"), columns)
+    key = (*_inputs(spark, folder), columns)
     if key not in _BASKETS:
         path = scratch_path(spark, "baskets")
         mining.build_baskets(_star_rows(spark, folder), list(columns)).write.parquet(path)
@@ -293,7 +307,7 @@ def mining_baskets(spark: SparkSession, folder: str) -> DataFrame:
     return default_baskets(spark, folder)
 
 
-_ITEMSETS: dict[tuple[str, str], tuple[DataFrame, int]] = {}
+_ITEMSETS: dict[tuple, tuple[DataFrame, int]] = {}
 
 
 def sweep_baskets(spark: SparkSession, folder: str) -> DataFrame:
@@ -307,7 +321,7 @@ def mined_itemsets(spark: SparkSession, folder: str) -> tuple[DataFrame, int]:
     Every selection's itemsets (the default one included) are an exact
     restriction of these, so one FP-growth fit serves all rule jobs.
     """
-    key = (spark.sparkContext.applicationId, folder.rstrip("/"))
+    key = _inputs(spark, folder)
     if key not in _ITEMSETS:
         b = sweep_baskets(spark, folder)
         n = b.count()
@@ -334,12 +348,12 @@ def targeted_rules(spark: SparkSession, folder: str) -> DataFrame:
     return mining.top_rules(mining.targeted(mining.rules_from_itemsets(itemsets, n, mining.TARGET_PREFIX)), 10)
 
 
-_SWEEPS: dict[tuple[str, str], DataFrame] = {}
+_SWEEPS: dict[tuple, DataFrame] = {}
 
 
 def rule_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """Top road-user rules of all twelve selections, written once per session under the work folder."""
-    key = (spark.sparkContext.applicationId, folder.rstrip("/"))
+    key = _inputs(spark, folder)
     if key not in _SWEEPS:
         itemsets, n = mined_itemsets(spark, folder)
         path = scratch_path(spark, "rule-sweep")

@@ -536,6 +536,6 @@ WITH r AS (
     FROM r WHERE NOT late) WHERE _rk = 1
 ), kept AS (SELECT y, m, count(*) AS crashes, sum(TRY_CAST(number_fatalities AS INTEGER)) AS deaths FROM k GROUP BY ALL),
 lt AS (SELECT y, m, count(*) AS late_rows FROM r WHERE late GROUP BY ALL)
-SELECT coalesce(kept.y, lt.y) AS year, coalesce(kept.m, lt.m) AS month, coalesce(crashes, 0) AS crashes,
+SELECT ym.y AS year, ym.m AS month, coalesce(crashes, 0) AS crashes,
   CAST(deaths AS BIGINT) AS deaths, coalesce(late_rows, 0) AS late_rows
-FROM kept FULL OUTER JOIN lt ON kept.y = lt.y AND kept.m = lt.m"""
+FROM (SELECT DISTINCT y, m FROM r) ym LEFT JOIN kept USING (y, m) LEFT JOIN lt USING (y, m)"""

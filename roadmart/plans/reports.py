@@ -276,7 +276,7 @@ def view_state_map(t: Tables, boundaries: DataFrame, year: int = RATE_YEAR) -> D
     """State rate by full state name, with the boundary geometries of that name as one collection."""
     rates = report_state_rate(t, year).select(
         state_full_name(F.col("state")).alias("state_full_name"), "death_rate_per_100k_2023")
-    by_name = rates.where(F.col("state_full_name").isNotNull()).groupBy("state_full_name").agg(
+    by_name = rates.groupBy("state_full_name").agg(
         F.sum("death_rate_per_100k_2023").cast("decimal(20,2)").alias("death_rate_per_100k_2023"))
     geoms = (
         boundaries.where(F.col("geometry").isNotNull())

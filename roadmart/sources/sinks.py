@@ -12,7 +12,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "", "encoding": "UTF-8"}
+CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "", "encoding": "UTF-8",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def csv_ready(df: DataFrame) -> DataFrame:
@@ -36,7 +37,7 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
 
 def read_csv_table(spark: SparkSession, path: str, schema=None) -> DataFrame:
     """Read back a headered CSV folder, all text unless a schema is given."""
-    reader = spark.read.options(header="true", quote='"', escape='"', encoding="UTF-8")
+    reader = spark.read.options(header="true", quote='"', escape='"', encoding="UTF-8", multiLine="true")
     if schema is not None:
         reader = reader.schema(schema)
     return reader.csv(path)

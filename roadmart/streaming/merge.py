@@ -19,7 +19,9 @@ from pyspark.sql import types as T
 from roadmart.operators.releases import latest_row_per_key
 from roadmart.streaming import versions
 
-APPLIED_SCHEMA = T.StructType([T.StructField("release_ts", T.TimestampType(), False)])
+#: Each log entry names the data folder that holds its releases: a step that stopped before its entry was
+#: written leaves a data folder that no entry names, and that no later run reads.
+APPLIED_SCHEMA = T.StructType([T.StructField("release_ts", T.TimestampType(), False), T.StructField("data", T.StringType(), False)])
 
 
 def merge_releases(
@@ -38,22 +40,23 @@ def merge_releases(
     """
     data_root, log_root = f"{target}/data", f"{target}/applied"
     step = versions.latest_before(spark, log_root)
-    applied = {r["release_ts"] for r in versions.read_snapshot(spark, log_root, step, APPLIED_SCHEMA).collect()}
+    logged = versions.read_snapshot(spark, log_root, step, APPLIED_SCHEMA).collect()
+    applied, data_path = {r["release_ts"] for r in logged}, logged[0]["data"] if logged else None
+    table = lambda: spark.read.schema(sheet.schema).parquet(data_path) if data_path else spark.createDataFrame([], sheet.schema)
     offered = releases if releases is not None else [r[0] for r in sheet.select("release_ts").distinct().collect()]
     pending = sorted(set(offered) - applied)
     made: list[str] = []
     for i in range(0, len(pending), releases_per_step):
         chunk = pending[i:i + releases_per_step]
-        current = versions.read_snapshot(spark, data_root, step, sheet.schema)
         incoming = sheet.where(F.col("release_ts").isin(chunk))
-        merged = latest_row_per_key(current.unionByName(incoming), key)
+        merged = latest_row_per_key(table().unionByName(incoming), key)
         nxt = (step or 0) + 1
         data_path = versions.write_snapshot(merged, data_root, nxt)
-        log = spark.createDataFrame([(t,) for t in sorted(applied | set(chunk))], APPLIED_SCHEMA)
+        log = spark.createDataFrame([(t, data_path) for t in sorted(applied | set(chunk))], APPLIED_SCHEMA)
         versions.write_snapshot(log.coalesce(1), log_root, nxt)
         applied |= set(chunk)
         if made:
             versions.remove_folder(spark, made[-1])
         made.append(data_path)
         step = nxt
-    return versions.read_snapshot(spark, data_root, step, sheet.schema)
+    return table()

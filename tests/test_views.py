@@ -21,7 +21,7 @@ def test_holiday_matrix_equals_grouped_counts(spark, sf001):
 
 def test_state_map_joins_rates_and_geometries(spark, sf001):
     got = {r["state_full_name"]: r for r in jobs.view_state_map(spark, sf001).collect()}
-    rates = {STATE_NAMES[r["state"]]: r["death_rate_per_100k_2023"] for r in jobs.report_state_rate(spark, sf001).collect()}
+    rates = {STATE_NAMES.get(r["state"]): r["death_rate_per_100k_2023"] for r in jobs.report_state_rate(spark, sf001).collect()}
     bounds = {}
     for r in jobs.boundary_lookup(spark, sf001).orderBy("feature_no").collect():
         if r["geometry"] is not None:
