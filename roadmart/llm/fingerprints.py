@@ -132,7 +132,7 @@ def with_next(docs: DataFrame, together: int = ORDERED_TOGETHER) -> DataFrame:
     docs = docs.withColumn("_key", key)
     cuts = docs.where("doc_id is not null").agg(
         F.percentile_approx("_key", [i / blocks for i in range(1, blocks)] or [0.5], 20 * blocks)).first()[0] or []
-    splits = [-float("inf"), *sorted(set(cuts)), float("inf")]
+    splits = [-float("inf"), *(sorted(set(cuts)) or [0.0]), float("inf")]
     placed = Bucketizer(splits=splits, inputCol="_key", outputCol="block").transform(docs)
     heads = placed.groupBy("block").agg(F.min("_key").alias("_key"))
     first = (placed.join(heads, ["block", "_key"]).groupBy("block")

@@ -34,7 +34,7 @@ from roadmart.llm.texts import documents, fold, sample_rows, text_steps, with_fi
 LENGTH, REACH, DECAY = 4, 6, 0.5
 SYMBOL_BITS = 5
 #: Toxic and clean training documents, their longest text, and the landmark words.
-SAMPLE_TOXIC, SAMPLE_CLEAN, LONGEST = 900, 1500, 4000
+SAMPLE_TOXIC, SAMPLE_CLEAN, LONGEST = 500, 800, 2500
 LANDMARKS, ORDINARY = 192, 32
 SURPRISE = 7.0
 #: A document with at least this score is toxic.
@@ -131,10 +131,9 @@ def _kernel(p: Pieces, landmarks: list[str]) -> tuple[np.ndarray, np.ndarray, np
     row = np.full(1 << (SYMBOL_BITS * LENGTH), -1, np.int32)
     row[features] = np.arange(len(features))
 
-    number, word, weight = _all(subsequences(p))
-    hit = np.flatnonzero(row[number] >= 0)
-    hit = hit[np.argsort(word[hit], kind="stable")]
-    rows, word, weight = row[number[hit]], word[hit], weight[hit].astype(np.float32)
+    rows, word, weight = _all((row[n][row[n] >= 0], w[row[n] >= 0].astype(np.int32), d) for n, w, d in subsequences(p))
+    order = np.argsort(word, kind="stable")
+    rows, word, weight = rows[order], word[order], weight[order]
     out = np.zeros((len(p.start), len(landmarks)), np.float32)
     step = 4096
     for first in range(0, len(out), step):
@@ -146,7 +145,7 @@ def _kernel(p: Pieces, landmarks: list[str]) -> tuple[np.ndarray, np.ndarray, np
 
 
 def _all(found: Iterator[tuple[np.ndarray, np.ndarray, float]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    number, word, weight = zip(*[(n, w, np.full(len(n), d)) for n, w, d in found])
+    number, word, weight = zip(*[(n, w, np.full(len(n), d, np.float32)) for n, w, d in found])
     return np.concatenate(number), np.concatenate(word), np.concatenate(weight)
 
 
