@@ -34,7 +34,7 @@ from roadmart.llm.texts import documents, fold, sample_rows, text_steps, with_fi
 LENGTH, REACH, DECAY = 4, 6, 0.5
 SYMBOL_BITS = 5
 #: Toxic and clean training documents, their longest text, and the landmark words.
-SAMPLE_TOXIC, SAMPLE_CLEAN, LONGEST = 500, 800, 2500
+SAMPLE_TOXIC, SAMPLE_CLEAN, LONGEST = 600, 900, 4000
 LANDMARKS, ORDINARY = 192, 32
 SURPRISE = 7.0
 #: A document with at least this score is toxic.
