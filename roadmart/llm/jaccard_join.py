@@ -9,12 +9,14 @@ passes that test under each order; the survivors are verified on the whole sets.
 How the work is kept in proportion to the input:
 
 * Documents with equal sets form one class and are compared once.
-* Tokens that a sample of documents shows to be common come last in each order,
-  so a passage that many documents quote hardly ever is in a prefix. Any order
-  gives the same links; the sample only chooses a cheap one.
-* A group of near copies is joined to one leader first. Only classes that are
-  still apart are compared pair by pair, so a group of n near copies costs
-  about n comparisons, and no link between different groups is lost.
+* Tokens that stand out as common among all documents come last in each order,
+  so a passage that many documents quote hardly ever is in a prefix. They are
+  found with a fixed number of counters that tokens share; any order gives the
+  same links, so a shared counter can only make the join dearer.
+* A group of near copies is joined to a few leaders first, found by the least
+  of its prefix tokens. Only classes that are still apart are compared pair by
+  pair, so a group of n near copies costs about n comparisons, and no link
+  between different groups is lost.
 """
 
 from __future__ import annotations
@@ -27,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadmart.llm.components import components
-from roadmart.llm.texts import documents, hashed_words, mix, powers, sample_rows, stored, text_steps
+from roadmart.llm.texts import documents, hashed_words, mix, powers, stored, text_steps
 
 WORDS = 5
 #: What counts as a word.
@@ -35,8 +37,10 @@ WORD = r"[^\x20\x09-\x0D]"
 #: Likeness in percent from which two documents link.
 LIKENESS = 80
 ORDERS = 3
-#: Documents that are looked at to find common tokens, and in how many of them a token is common.
-ORDER_SAMPLE, COMMON_IN = 4000, 3
+#: Counters that all tokens share, and how many of them one row of a partial count holds.
+COUNTERS, BLOCK = 1 << 22, 1 << 14
+#: Leaders that each class may meet in one round.
+LEADERS = 4
 
 _SEEDS = mix(np.arange(1, ORDERS + 1, dtype=np.uint64))
 _PLACES = powers(WORDS + 1, np.uint64(0xD6E8FEB86659FD93))
@@ -80,13 +84,10 @@ def _longs(values: list[np.ndarray]) -> pa.Array:
 _SETS = "doc_id long, text_key long, class long, n_shingles long, prefix array<long>"
 
 
-def _order(tokens: np.ndarray, common: np.ndarray, order: int) -> np.ndarray:
-    """Sort keys of the tokens under one of the global orders: common tokens last, otherwise scrambled."""
-    last = np.zeros(len(tokens), np.uint64)
-    if len(common):
-        at = np.minimum(np.searchsorted(common, tokens), len(common) - 1)
-        last = (common[at] == tokens).astype(np.uint64) << np.uint64(63)
-    return (mix(tokens ^ _SEEDS[order]) >> np.uint64(1)) | last
+def _order(tokens: np.ndarray, levels: np.ndarray, order: int) -> np.ndarray:
+    """Sort keys of the tokens under one of the global orders: by level of commonness, scrambled within a level."""
+    level = levels[tokens & np.uint64(len(levels) - 1)].astype(np.uint64)
+    return (mix(tokens ^ _SEEDS[order]) >> np.uint64(7)) | (level << np.uint64(57))
 
 
 def _prefix(tokens: np.ndarray, keys: np.ndarray, likeness: int) -> np.ndarray:
@@ -96,12 +97,12 @@ def _prefix(tokens: np.ndarray, keys: np.ndarray, likeness: int) -> np.ndarray:
     return tokens[np.argpartition(keys, p - 1)[:p]] if 0 < p < n else tokens[:p]
 
 
-def _prefixes(common: np.ndarray, likeness: int):
+def _prefixes(levels: np.ndarray, likeness: int):
     """Per document: a 64-bit name of its set, the set's size and its prefix under the first order."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_steps(batches):
             tokens, ends = shingle_sets(texts)
-            keys, scrambled = _order(tokens, common, 0), mix(tokens + np.uint64(1))
+            keys, scrambled = _order(tokens, levels, 0), mix(tokens + np.uint64(1))
             names, sizes, prefixes = [], [], []
             for a, b in zip(ends[:-1], ends[1:]):
                 n = int(b - a)
@@ -114,13 +115,44 @@ def _prefixes(common: np.ndarray, likeness: int):
     return run
 
 
-def common_tokens(docs: DataFrame, sample: int = ORDER_SAMPLE, at_least: int = COMMON_IN) -> np.ndarray:
-    """Shingles that several documents of a bounded sample share."""
-    texts = [row.text for row in sample_rows(docs.select("text"), sample)]
-    if not texts:
-        return np.zeros(0, np.uint64)
-    tokens, n = np.unique(shingle_sets(texts)[0], return_counts=True)
-    return tokens[n >= at_least]
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The counters of one partition, in blocks."""
+    counts = np.zeros(COUNTERS, np.uint32)
+    for _, texts in text_steps(batches):
+        tokens = shingle_sets(texts)[0]
+        counts += np.bincount((tokens & np.uint64(COUNTERS - 1)).view(np.int64), minlength=COUNTERS).astype(np.uint32)
+    yield from _blocks({i: part for i, part in enumerate(counts.reshape(-1, BLOCK)) if part.any()})
+
+
+def _added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The sums of the blocks that met in one partition; every block takes part once it has been read."""
+    sums: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for block, counts in zip(batch.column("block").to_pylist(), batch.column("counts")):
+            part = np.frombuffer(counts.as_buffer(), np.uint32)
+            sums[block] = sums[block] + part if block in sums else part.copy()
+    yield from _blocks(sums)
+
+
+def _blocks(parts: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
+    if parts:
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(list(parts), pa.int32()), pa.array([p.tobytes() for p in parts.values()], pa.binary())], names=["block", "counts"])
+
+
+def common_levels(docs: DataFrame) -> np.ndarray:
+    """How far each counter stands out, from 0 (as most do) to 127, over the shingles of all documents.
+
+    Partial counts are summed in the cluster; the driver gets one number per counter.
+    """
+    schema = "block int, counts binary"
+    sums = docs.select("text").mapInArrow(_counted, schema).repartition("block").mapInArrow(_added, schema)
+    counts = np.zeros((COUNTERS // BLOCK, BLOCK), np.uint32)
+    for row in sums.toLocalIterator():
+        counts[row.block] = np.frombuffer(row.counts, np.uint32)
+    usual = np.median(counts)
+    spread = (counts.reshape(-1) - usual) / np.sqrt(usual + 1)
+    return np.clip(8 * np.log2(np.maximum(spread / 3, 1)), 0, 127).astype(np.uint8)
 
 
 def _alike(likeness: int):
@@ -155,13 +187,13 @@ def _enough_shared(shared: str, a: str, b: str, likeness: int):
     return (F.least(a, b) * 100 >= F.greatest(a, b) * likeness) & (F.col(shared) >= wanted - F.greatest(behind(a), behind(b)))
 
 
-def _other_prefixes(common: np.ndarray, likeness: int):
+def _other_prefixes(levels: np.ndarray, likeness: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_steps(batches):
             tokens, ends = shingle_sets(texts)
             columns = []
             for order in range(1, ORDERS):
-                keys = _order(tokens, common, order)
+                keys = _order(tokens, levels, order)
                 columns.append(_longs([_prefix(tokens[a:b], keys[a:b], likeness) for a, b in zip(ends[:-1], ends[1:])]))
             yield pa.RecordBatch.from_arrays([batch.column("class"), *columns], names=["class", *_OTHERS])
     return run
@@ -170,11 +202,11 @@ def _other_prefixes(common: np.ndarray, likeness: int):
 _OTHERS = [f"prefix_{order}" for order in range(1, ORDERS)]
 
 
-def _under_every_order(pairs: DataFrame, texts: DataFrame, common: np.ndarray, likeness: int) -> DataFrame:
+def _under_every_order(pairs: DataFrame, texts: DataFrame, levels: np.ndarray, likeness: int) -> DataFrame:
     """The candidates of the first order whose prefixes also meet under every other one."""
     classes = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct()
     prefixes = stored(texts.join(classes, "class").select("class", "text").mapInArrow(
-        _other_prefixes(common, likeness), "class long, " + ", ".join(f"{c} array<long>" for c in _OTHERS)), "other-prefixes")
+        _other_prefixes(levels, likeness), "class long, " + ", ".join(f"{c} array<long>" for c in _OTHERS)), "other-prefixes")
     side = lambda end: prefixes.select(F.col("class").alias(end), *[F.col(c).alias(f"{c}_{end}") for c in _OTHERS])
     meet = pairs.join(side("a"), "a").join(side("b"), "b")
     for c in _OTHERS:
@@ -185,13 +217,15 @@ def _under_every_order(pairs: DataFrame, texts: DataFrame, common: np.ndarray, l
 def _groups(docs: DataFrame, likeness: int, leader_rounds: int = 2) -> DataFrame:
     """One row per document: doc_id, text_key (a hash of the text), n_shingles and group (null without shingles)."""
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text")
-    common = common_tokens(docs)
-    members = stored(docs.mapInArrow(_prefixes(common, likeness), _SETS), "shingle-prefixes")
+    levels = common_levels(docs)
+    members = stored(docs.mapInArrow(_prefixes(levels, likeness), _SETS), "shingle-prefixes")
 
-    # Prefix tokens that more than one class holds; copies of one class don't count.
+    # Prefix tokens that more than one document holds, then those of more than one class: copies of one class don't count.
     postings = members.where("class is not null").select("class", "n_shingles", F.explode("prefix").alias("token"))
-    met = postings.groupBy("token").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
-    postings = stored(postings.join(met.select("token"), "token").distinct(), "shared-tokens")
+    repeated = postings.groupBy("token").count().where("count > 1")
+    postings = stored(postings.join(repeated, "token", "left_semi").distinct(), "repeated-tokens")
+    met = postings.groupBy("token").count().where("count > 1")
+    postings = stored(postings.join(met, "token", "left_semi"), "shared-tokens")
 
     # The text of one document of each of those classes. Texts take less room than their sets.
     chosen = (members.groupBy("class").agg(F.min(F.struct(F.coalesce("doc_id", F.lit(0)).alias("id"), "text_key")).alias("one"))
@@ -200,14 +234,15 @@ def _groups(docs: DataFrame, likeness: int, leader_rounds: int = 2) -> DataFrame
                    .dropDuplicates(["id", "text_key"]).select("class", "text"), "class-texts")
 
     links, groups = None, None
-    for _ in range(leader_rounds):
-        # Each class proposes the leader with which it shares the most prefix tokens.
+    for at in range(leader_rounds):
+        # Of the leaders that it meets at its least tokens, each class proposes the one it meets most often.
         rows = postings.withColumn("group", F.col("class")) if groups is None else _grouped(postings, groups)
-        leader = rows.groupBy("token").agg(F.min(F.struct("group", "class", "n_shingles")).alias("lead"), F.max("group").alias("high"))
-        proposed = (rows.join(leader.where("lead.group < high"), "token").where("group <> lead.group")
-                    .groupBy(F.col("class").alias("a"), F.col("lead.class").alias("b"))
-                    .agg(F.count("*").alias("count"), F.first("n_shingles").alias("size_a"), F.first("lead.n_shingles").alias("size_b"))
-                    .where(_enough_shared("count", "size_a", "size_b", likeness))
+        seeds = [at * LEADERS + k for k in range(LEADERS)]
+        least = rows.groupBy("class", "group").agg(*[F.min(F.struct(F.xxhash64("token", F.lit(k)), "token")).alias(f"least_{k}") for k in seeds])
+        least = stored(least.select("class", "group", F.explode(F.array(*[F.col(f"least_{k}.token") for k in seeds])).alias("token")), "least-tokens")
+        leader = least.groupBy("token").agg(F.min(F.struct("group", "class")).alias("lead"), F.max("group").alias("high"))
+        proposed = (least.join(leader.where("lead.group < high"), "token").where("group <> lead.group")
+                    .groupBy(F.col("class").alias("a"), F.col("lead.class").alias("b")).count()
                     .groupBy("a").agg(F.max(F.struct("count", "b")).alias("best")).select("a", F.col("best.b").alias("b")))
         found = stored(_verified(stored(proposed, "candidates"), texts, likeness), "links")
         links = found if links is None else links.unionByName(found)
@@ -222,7 +257,7 @@ def _groups(docs: DataFrame, likeness: int, leader_rounds: int = 2) -> DataFrame
              .groupBy(F.col("class_a").alias("a"), F.col("class_b").alias("b"))
              .agg(F.count("*").alias("count"), F.first("n_shingles_a").alias("size_a"), F.first("n_shingles_b").alias("size_b"))
              .where(_enough_shared("count", "size_a", "size_b", likeness)).select("a", "b"))
-    pairs = _under_every_order(stored(pairs, "candidates"), texts, common, likeness)
+    pairs = _under_every_order(stored(pairs, "candidates"), texts, levels, likeness)
     last = _verified(stored(pairs, "candidates"), texts, likeness)
     groups = stored(components(links.unionByName(last)), "link-groups")
 
