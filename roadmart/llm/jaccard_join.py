@@ -9,9 +9,9 @@ passes that test under each order; the survivors are verified on the whole sets.
 How the work is kept in proportion to the input:
 
 * Documents with equal sets form one class and are compared once.
-* Tokens that stand out as common among all documents come last in each order,
-  so a passage that many documents quote hardly ever is in a prefix. They are
-  found with a fixed number of counters that tokens share; any order gives the
+* The rarer a token is among all documents, the earlier it comes in each order,
+  so a passage that many documents quote hardly ever is in a prefix. Rarity
+  comes from a fixed number of counters that tokens share; any order gives the
   same links, so a shared counter can only make the join dearer.
 * A group of near copies is joined to a few leaders first, found by the least
   of its prefix tokens. Only classes that are still apart are compared pair by
@@ -141,7 +141,7 @@ def _blocks(parts: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
 
 
 def common_levels(docs: DataFrame) -> np.ndarray:
-    """How far each counter stands out, from 0 (as most do) to 127, over the shingles of all documents.
+    """How common the shingles of each counter are among all documents, from 0 (the rarer third or so) to 127.
 
     Partial counts are summed in the cluster; the driver gets one number per counter.
     """
@@ -150,9 +150,11 @@ def common_levels(docs: DataFrame) -> np.ndarray:
     counts = np.zeros((COUNTERS // BLOCK, BLOCK), np.uint32)
     for row in sums.toLocalIterator():
         counts[row.block] = np.frombuffer(row.counts, np.uint32)
+    # A token's own document is always in its counter; above that, most counters hold the usual number.
     usual = np.median(counts)
-    spread = (counts.reshape(-1) - usual) / np.sqrt(usual + 1)
-    return np.clip(8 * np.log2(np.maximum(spread / 3, 1)), 0, 127).astype(np.uint8)
+    above = (counts.reshape(-1) - usual - 1) / np.sqrt(usual + 1)
+    near, far = np.clip(np.ceil(4 * (above + 0.5)), 0, 40), 8 * np.log2(np.maximum(above / 9.5, 1))
+    return np.minimum(near + far, 127).astype(np.uint8)
 
 
 def _alike(likeness: int):
@@ -172,7 +174,9 @@ def _alike(likeness: int):
 def _verified(pairs: DataFrame, texts: DataFrame, likeness: int) -> DataFrame:
     """The pairs of classes (a, b) that link."""
     side = lambda end: texts.select(F.col("class").alias(end), F.col("text").alias(f"text_{end}"))
-    both = pairs.select("a", "b").join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b")
+    # Only texts that a pair names travel to the second join.
+    named = side("b").join(pairs.select("b").distinct(), "b", "left_semi")
+    both = pairs.select("a", "b").join(side("a"), "a").join(named, "b").select("a", "b", "text_a", "text_b")
     return both.mapInArrow(_alike(likeness), "a long, b long")
 
 
