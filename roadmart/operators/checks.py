@@ -98,14 +98,20 @@ def check_primary_keys(tables: Mapping[str, DataFrame], keys: Mapping[str, str]
 
 
 def check_foreign_keys(tables: Mapping[str, DataFrame], refs: Sequence[tuple[str, str, str]] = FOREIGN_KEYS) -> DataFrame:
-    """(fact_table, column_name, n) for references with values absent from their dimension."""
+    """(fact_table, column_name, n) for references with values absent from their dimension.
+
+    Each fact is read once: its references are looked up side by side and counted together.
+    """
     parts = []
-    for fact, col, dim in refs:
-        dim_keys = tables[dim].select(F.col(PRIMARY_KEYS[dim]).alias("_k"))
-        values = tables[fact].where(F.col(col).isNotNull()).select(F.col(col).alias("_v"))
-        orphans = values.join(dim_keys, values["_v"] == dim_keys["_k"], "left_anti")
-        parts.append(orphans.agg(F.count(F.lit(1)).cast("bigint").alias("n")).where(F.col("n") > 0).select(
-            F.lit(fact).alias("fact_table"), F.lit(col).alias("column_name"), "n"))
+    for fact in dict.fromkeys(f for f, _, _ in refs):
+        own = [(col, dim) for f, col, dim in refs if f == fact]
+        rows = tables[fact].select(*[col for col, _ in own])
+        for col, dim in own:
+            keys = tables[dim].select(F.col(PRIMARY_KEYS[dim]).alias(f"_key_{col}")).distinct()
+            rows = rows.join(keys, F.col(col) == F.col(f"_key_{col}"), "left")
+        counts = rows.agg(*[F.count_if(F.col(col).isNotNull() & F.col(f"_key_{col}").isNull()).alias(col) for col, _ in own])
+        pairs = F.array(*[F.struct(F.lit(col).alias("column_name"), F.col(col).cast("bigint").alias("n")) for col, _ in own])
+        parts.append(counts.select(F.inline(pairs)).where("n > 0").select(F.lit(fact).alias("fact_table"), "column_name", "n"))
     return _union(parts)
 
 

@@ -289,7 +289,7 @@ def rules_by_group(baskets: DataFrame, group_prefix: str, k: int = 10,
     tagged = baskets.select(
         F.try_element_at(F.filter("items", lambda x: x.startswith(group_prefix)), F.lit(1)).alias("_g"),
         F.filter("items", lambda x: ~x.startswith(group_prefix)).alias("items"),
-    ).where(F.col("_g").isNotNull()).select(F.substring(F.col("_g"), len(group_prefix) + 1, 1 << 20).alias("group"), "items")
+    ).where(F.col("_g").isNotNull()).select(F.substr(F.col("_g"), F.lit(len(group_prefix) + 1)).alias("group"), "items")
     counts = {r["group"]: r["n"] for r in tagged.groupBy("group").agg(F.count(F.lit(1)).alias("n")).collect()}
     if groups is None:
         groups = list(counts)

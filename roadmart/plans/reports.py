@@ -93,24 +93,32 @@ def _total():
     return F.sum("fatality_count").cast("bigint").alias("total_fatalities")
 
 
+def _most_deaths_first(report: DataFrame, *first: str) -> DataFrame:
+    """The report ordered by the `first` columns, then by deaths, most first."""
+    return report.orderBy(*[F.col(c).asc_nulls_last() for c in first], F.col("total_fatalities").desc())
+
+
 def report_time_road(t: Tables, year: int = REPORT_YEAR) -> DataFrame:
     rows = person_rows(t, ["dim_time", "dim_road", "dim_date"], {"dim_date": _in_year(year)})
     keys = ["time_of_day", "road_type"]
-    return grouping_sets_report(rows, keys, [keys, ["time_of_day"], ["road_type"]], [_total()],
-                                {"time_of_day": "All Times", "road_type": "All Road Types"})
+    report = grouping_sets_report(rows, keys, [keys, ["time_of_day"], ["road_type"]], [_total()],
+                                  {"time_of_day": "All Times", "road_type": "All Road Types"})
+    return _most_deaths_first(report)
 
 
 def report_age_user(t: Tables, year: int = REPORT_YEAR) -> DataFrame:
     rows = person_rows(t, ["dim_person", "dim_date"], {"dim_date": _in_year(year)})
     keys = ["age_group", "road_user"]
-    return grouping_sets_report(rows, keys, [keys, ["age_group"], ["road_user"]], [_total()],
-                                {"age_group": "All Age Groups", "road_user": "All Road Users"})
+    report = grouping_sets_report(rows, keys, [keys, ["age_group"], ["road_user"]], [_total()],
+                                  {"age_group": "All Age Groups", "road_user": "All Road Users"})
+    return _most_deaths_first(report)
 
 
 def report_month_time(t: Tables, year: int = REPORT_YEAR) -> DataFrame:
     rows = person_rows(t, ["dim_date", "dim_time"], {"dim_date": _in_year(year)})
     keys = ["month", "time_of_day"]
-    return grouping_sets_report(rows, keys, [keys, ["month"]], [_total()], {"time_of_day": "All Times"})
+    report = grouping_sets_report(rows, keys, [keys, ["month"]], [_total()], {"time_of_day": "All Times"})
+    return _most_deaths_first(report)
 
 
 def report_holiday(t: Tables, year: int = REPORT_YEAR) -> DataFrame:
@@ -118,8 +126,9 @@ def report_holiday(t: Tables, year: int = REPORT_YEAR) -> DataFrame:
     rows = person_rows(t, ["dim_holiday", "dim_road", "dim_time", "dim_date"],
                        {"dim_date": _in_year(year), "dim_holiday": holiday})
     keys = ["holiday_id", "road_type", "time_of_day"]
-    return grouping_sets_report(rows, keys, nonempty_subsets(keys), [_total()],
-                                {"road_type": "All Road Types", "time_of_day": "All Times"})
+    report = grouping_sets_report(rows, keys, nonempty_subsets(keys), [_total()],
+                                  {"road_type": "All Road Types", "time_of_day": "All Times"})
+    return _most_deaths_first(report)
 
 
 def report_yearly_speed(t: Tables) -> DataFrame:
@@ -127,8 +136,9 @@ def report_yearly_speed(t: Tables) -> DataFrame:
     keys = ["year", "crash_type", "speed_category"]
     sets = [keys, ["year", "crash_type"], ["year", "speed_category"], ["crash_type", "speed_category"],
             ["crash_type"], ["speed_category"]]
-    return grouping_sets_report(rows, keys, sets, [_total()],
-                                {"crash_type": "All Crash Types", "speed_category": "All Speed Zones"})
+    report = grouping_sets_report(rows, keys, sets, [_total()],
+                                  {"crash_type": "All Crash Types", "speed_category": "All Speed Zones"})
+    return _most_deaths_first(report, "year")
 
 
 def state_population(t: Tables) -> DataFrame:
@@ -145,7 +155,7 @@ def report_state_rate(t: Tables, year: int = RATE_YEAR) -> DataFrame:
     return joined.select(
         "state", "total_deaths_2023", F.col("total_population").cast("bigint"),
         rate_per(F.col("total_deaths_2023"), F.col("total_population"), 100_000, 2).alias("death_rate_per_100k_2023"),
-    )
+    ).orderBy(F.col("death_rate_per_100k_2023").desc_nulls_first())
 
 
 def state_rate_by_year(t: Tables) -> DataFrame:
