@@ -96,6 +96,37 @@ def release_changes(sheet: DataFrame, data_columns: Sequence[str], key: str = "c
     )
 
 
+def death_toll_revisions(sheet: DataFrame) -> DataFrame:
+    """How every crash year's crashes and deaths changed with each release, and what they were after it.
+
+    Each version of a crash adds its deaths to its year at the release that
+    issues it, and takes away what the version before had added. The sums of
+    these entries per release and year are the changes, and their running sums
+    the figures after each release, so the sheet is read once however many
+    releases it holds. A crash has at most one version per release: that bounds
+    the rows that are put in order for one crash.
+
+    Only years and death counts written in digits count: a crash without such a
+    year is in no year, and another death count adds 0.
+    """
+    in_digits = lambda c: F.when(F.col(c).rlike("^[0-9]+\\z"), F.col(c))
+    entries = sheet.select("crash_id", "release_ts", *SOURCE_ORDER, in_digits("year").try_cast("int").alias("year"),
+                           F.coalesce(in_digits("number_fatalities").try_cast("bigint"), F.lit(0)).alias("deaths"))
+    versions = entries.groupBy("crash_id", "release_ts").agg(
+        F.min_by(F.struct("year", "deaths"), F.struct(*SOURCE_ORDER)).alias("now"))
+    before = F.lag("now").over(Window.partitionBy("crash_id").orderBy("release_ts"))
+    signed = versions.withColumn("before", before).where(~F.col("now").eqNullSafe(F.col("before"))).select(
+        "release_ts", F.inline(F.array(
+            F.struct(F.col("now.year").alias("year"), F.lit(1).alias("crashes"), F.col("now.deaths").alias("deaths")),
+            F.struct(F.col("before.year").alias("year"), F.lit(-1).alias("crashes"), (-F.col("before.deaths")).alias("deaths")))))
+    changes = signed.where("year is not null").groupBy("release_ts", "year").agg(
+        F.sum("crashes").alias("crashes_change"), F.sum("deaths").alias("deaths_change"))
+    so_far = Window.partitionBy("year").orderBy("release_ts")
+    return changes.where("crashes_change != 0 or deaths_change != 0").select(
+        "release_ts", "year", F.sum("crashes_change").over(so_far).alias("crashes"),
+        F.sum("deaths_change").over(so_far).alias("deaths"), "crashes_change", "deaths_change")
+
+
 def monthly_deaths_on_time(sheet: DataFrame, max_lateness: int = 3) -> DataFrame:
     """Deaths per crash month from rows that arrived within `max_lateness` months.
 

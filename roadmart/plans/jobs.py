@@ -9,15 +9,16 @@ so later jobs start from short plans over Parquet.
 from __future__ import annotations
 
 import datetime as dt
-
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadmart.operators import mining
+from roadmart.operators import areas, mining
 from roadmart.operators.checks import check_column_types, check_foreign_keys, check_primary_keys
 from roadmart.operators.cleaning import CRASH_RULES, FATALITY_RULES, clean_records, empty_columns_frame
 from roadmart.operators.releases import (
+    death_toll_revisions as _death_toll_revisions,
     latest_release_rows,
     latest_row_per_key,
     late_rows as _late_rows,
@@ -25,7 +26,9 @@ from roadmart.operators.releases import (
     snapshot_as_of,
 )
 from roadmart.plans import audits, reports
-from roadmart.plans.publish import publish_warehouse, run_report_suite
+from roadmart.plans.append import append_batches, create_growing_table, yearly_batches
+from roadmart.plans.publish import declared_types, publish_warehouse, run_report_suite, save_table
+from roadmart.plans.query import DEFAULT_STATEMENTS, Statement, batch_report, run_statements
 from roadmart.plans.warehouse import (
     DIMENSIONS,
     Warehouse,
@@ -46,6 +49,8 @@ from roadmart.sources.sinks import export_tables, write_csv
 _BUILDS: dict[tuple, Warehouse] = {}
 
 PUBLISH_DATABASE = "roadmart"
+#: Results of SQL batches and tables loaded batch by batch; neither shares names with the published warehouse.
+BATCH_DATABASE = "roadmart_batches"
 
 
 def _inputs(spark: SparkSession, folder: str) -> tuple[str, str, tuple]:
@@ -120,6 +125,10 @@ def release_snapshot_as_of(spark: SparkSession, folder: str,
     return snap.select("crash_id", "state", "year", "month", "number_fatalities", "release_ts", "source_file", "row_num")
 
 
+def death_toll_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    return _death_toll_revisions(RawTables(spark, folder).crash_sheet())
+
+
 def orphan_fatalities(spark: SparkSession, folder: str) -> DataFrame:
     raw = RawTables(spark, folder)
     return audits.orphan_fatalities(latest_release_rows(raw.fatality_sheet()), raw.crash_sheet())
@@ -159,6 +168,13 @@ def duplicate_lookup_names(spark: SparkSession, folder: str) -> DataFrame:
     return _duplicate_lookup_names(_population_lookup(raw.population_cells()), _dwelling_lookup(raw.dwelling_lines()))
 
 
+def area_name_crosswalk(spark: SparkSession, folder: str) -> DataFrame:
+    """Population and dwelling entries of every crash area, matched by name and state tag."""
+    raw = RawTables(spark, folder)
+    return areas.area_name_crosswalk(clean_crashes(spark, folder), _population_lookup(raw.population_cells()),
+                                     _dwelling_lookup(raw.dwelling_lines()))
+
+
 # Warehouse tables ------------------------------------------------------------------
 
 
@@ -204,6 +220,33 @@ def warehouse_publish(spark: SparkSession, folder: str) -> DataFrame:
     return publish_warehouse(spark, _tables(spark, folder), PUBLISH_DATABASE)
 
 
+def warehouse_append(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the person fact into an empty published table year by year, then offer the first year again.
+
+    The dimensions are published as built, and every batch is checked against
+    them and against the rows already loaded. One row per batch offered.
+    """
+    built, name = _tables(spark, folder), "fact_person_fatality"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {BATCH_DATABASE}")
+    for dim in DIMENSIONS:
+        save_table(declared_types(built[dim]), BATCH_DATABASE, dim)
+    dims = {dim: spark.table(f"{BATCH_DATABASE}.{dim}") for dim in DIMENSIONS}
+    table = f"{BATCH_DATABASE}.{name}"
+    create_growing_table(spark, table, declared_types(built[name]))
+    batches = yearly_batches(built[name], dims["dim_date"])
+    batches += batches[:1]
+    results = append_batches(spark, table, name, [rows for _, rows in batches], dims)
+    rows = [(i, year, "appended" if appended else "refused", offered, held)
+            for i, ((year, _), (appended, offered, held)) in enumerate(zip(batches, results), start=1)]
+    return spark.createDataFrame(rows, "batch_no int, year int, status string, rows_offered bigint, table_rows bigint")
+
+
+def warehouse_sql_batch(spark: SparkSession, folder: str, statements: Sequence[str | Statement] = DEFAULT_STATEMENTS) -> DataFrame:
+    """Run SQL statements over the warehouse, each result written as its own table; a failing one does not stop the rest."""
+    results = run_statements(spark, _tables(spark, folder), statements, continue_on_error=True, database=BATCH_DATABASE)
+    return batch_report(spark, results)
+
+
 def warehouse_export_csv(spark: SparkSession, folder: str, limit: int | None = None) -> DataFrame:
     return export_tables(_tables(spark, folder), scratch_path(spark, "export"), limit)
 

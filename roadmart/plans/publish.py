@@ -37,7 +37,7 @@ def declared_types(df: DataFrame) -> DataFrame:
     return df.select(*out)
 
 
-def _qualified(database: str | None, name: str) -> str:
+def qualified(database: str | None, name: str) -> str:
     return f"`{database}`.`{name}`" if database else f"`{name}`"
 
 
@@ -48,9 +48,9 @@ def save_table(df: DataFrame, database: str | None, name: str) -> None:
     replaced in the catalog without writing into, or deleting, its old files.
     """
     spark = df.sparkSession
-    spark.sql(f"DROP TABLE IF EXISTS {_qualified(database, name)}")
+    spark.sql(f"DROP TABLE IF EXISTS {qualified(database, name)}")
     location = scratch_path(spark, f"catalog-{name}")
-    df.write.mode("errorifexists").option("path", location).saveAsTable(_qualified(database, name).replace("`", ""))
+    df.write.mode("errorifexists").option("path", location).saveAsTable(qualified(database, name).replace("`", ""))
 
 
 def publish_warehouse(spark: SparkSession, tables: Mapping[str, DataFrame], database: str | None = None) -> DataFrame:
@@ -62,7 +62,7 @@ def publish_warehouse(spark: SparkSession, tables: Mapping[str, DataFrame], data
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     order = list(DIMENSIONS) + list(FACTS)
     for name in reversed(order):
-        spark.sql(f"DROP TABLE IF EXISTS {_qualified(database, name)}")
+        spark.sql(f"DROP TABLE IF EXISTS {qualified(database, name)}")
     results = []
     for name in order:
         typed = declared_types(tables[name])
@@ -70,7 +70,7 @@ def publish_warehouse(spark: SparkSession, tables: Mapping[str, DataFrame], data
         violations = flagged.agg(F.count_if(F.col("_bad")).alias("n")).first()["n"]
         if violations == 0:
             save_table(typed, database, name)
-            n = spark.table(_qualified(database, name)).count()
+            n = spark.table(qualified(database, name)).count()
             results.append((name, "loaded", 0, n))
         else:
             results.append((name, "rejected", int(violations), 0))
@@ -89,5 +89,5 @@ def run_report_suite(
     for i, (report, build) in enumerate(reports, start=1):
         name = f"query_{i}"
         save_table(build(), database, name)
-        results.append((name, report, spark.table(_qualified(database, name)).count()))
+        results.append((name, report, spark.table(qualified(database, name)).count()))
     return spark.createDataFrame(results, "query_name string, report string, row_count bigint")

@@ -539,3 +539,67 @@ lt AS (SELECT y, m, count(*) AS late_rows FROM r WHERE late GROUP BY ALL)
 SELECT ym.y AS year, ym.m AS month, coalesce(crashes, 0) AS crashes,
   CAST(deaths AS BIGINT) AS deaths, coalesce(late_rows, 0) AS late_rows
 FROM (SELECT DISTINCT y, m FROM r) ym LEFT JOIN kept USING (y, m) LEFT JOIN lt USING (y, m)"""
+
+# Every release looks back at the crash versions that were current after it.
+DEATH_TOLL_REVISIONS_SQL = """
+WITH version AS (
+  SELECT crash_id, release_ts,
+    CASE WHEN regexp_full_match(year, '[0-9]+') THEN TRY_CAST(year AS INTEGER) END AS year,
+    CASE WHEN regexp_full_match(number_fatalities, '[0-9]+') THEN coalesce(TRY_CAST(number_fatalities AS BIGINT), 0) ELSE 0 END AS deaths,
+    lead(release_ts) OVER (PARTITION BY crash_id ORDER BY release_ts) AS until
+  FROM (SELECT * FROM crash_sheet
+        QUALIFY row_number() OVER (PARTITION BY crash_id, release_ts ORDER BY source_file, row_num) = 1)
+),
+release AS (SELECT DISTINCT release_ts AS ts FROM crash_sheet),
+figure AS (
+  SELECT ts, y.year, count(v.crash_id) AS crashes, coalesce(sum(v.deaths), 0) AS deaths
+  FROM release CROSS JOIN (SELECT DISTINCT year FROM version WHERE year IS NOT NULL) y
+  LEFT JOIN version v ON v.year = y.year AND v.release_ts <= ts AND (until IS NULL OR until > ts)
+  GROUP BY ts, y.year
+),
+change AS (
+  SELECT *, crashes - lag(crashes, 1, 0) OVER w AS crashes_change, deaths - lag(deaths, 1, 0) OVER w AS deaths_change
+  FROM figure WINDOW w AS (PARTITION BY year ORDER BY ts)
+)
+SELECT ts AS release_ts, year, crashes, CAST(deaths AS BIGINT) AS deaths, crashes_change, CAST(deaths_change AS BIGINT) AS deaths_change
+FROM change WHERE crashes_change <> 0 OR deaths_change <> 0
+"""
+
+_TAG = r"\(([A-Za-z.]+)\)\s*$"
+
+
+def _tag(name: str) -> str:
+    code = f"upper(replace(regexp_extract({name}, '{_TAG}', 1), '.', ''))"
+    return f"CASE WHEN {code} IN ('NSW', 'VIC', 'QLD', 'SA', 'WA', 'TAS', 'NT', 'ACT') THEN {code} END"
+
+
+def _bare(name: str) -> str:
+    return f"trim(CASE WHEN ({_tag(name)}) IS NULL THEN {name} ELSE regexp_replace({name}, '{_TAG}', '') END)"
+
+
+def _ranked_entries(lookup: str, name: str, value: str) -> str:
+    """Per area, the fitting entries of one lookup with their rank and how many share it."""
+    return f"""
+  SELECT state, lga, name, value FROM (
+    SELECT *, count(*) OVER (PARTITION BY state, lga, tagged) AS n, max(tagged) OVER (PARTITION BY state, lga) AS best
+    FROM (
+      SELECT a.state, a.lga, l.{name} AS name, l.{value} AS value, CAST(({_tag('l.' + name)}) IS NOT NULL AS INTEGER) AS tagged
+      FROM area a JOIN {lookup} l ON {_bare('a.lga')} = {_bare('l.' + name)}
+      WHERE coalesce({_tag('a.lga')}, upper(a.state), '') = coalesce(upper(a.state), '')
+        AND coalesce({_tag('l.' + name)}, upper(a.state), '') = coalesce(upper(a.state), '')))
+  WHERE tagged = best AND n = 1"""
+
+
+AREA_NAME_CROSSWALK_SQL = f"""WITH {CLEAN_CRASH_CTES}, {POPULATION_CTES.strip()}, {DWELLING_CTES.strip()},
+area AS (
+  SELECT state, national_lga_name_2021 AS lga, count(*) AS crashes FROM clean_c
+  WHERE national_lga_name_2021 <> 'Unknown' GROUP BY ALL
+),
+people AS ({_ranked_entries("(SELECT * FROM pop WHERE level = 'lga')", "area_name", "population_2023")}),
+homes AS ({_ranked_entries("dwell", "lga_name", "dwelling_records")})
+SELECT a.state, a.lga AS lga_name, a.crashes, p.name AS population_name, p.value AS population_2023,
+  h.name AS dwelling_name, h.value AS dwelling_records
+FROM area a
+LEFT JOIN people p ON a.state IS NOT DISTINCT FROM p.state AND a.lga = p.lga
+LEFT JOIN homes h ON a.state IS NOT DISTINCT FROM h.state AND a.lga = h.lga
+"""
