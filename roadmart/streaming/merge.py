@@ -1,12 +1,4 @@
-"""Incremental upsert of sheet releases into a current table.
-
-"Latest release wins, first in source order on ties" is an associative and
-commutative merge, so releases can be applied in any order, re-applied, or
-applied several at a time, and the target ends the same. Each step unions the
-previous snapshot with the step's releases and keeps one row per key with a
-single shuffle on the key; the snapshot also records which releases it holds,
-so a restart resumes after the last committed step.
-"""
+"""Incremental upsert of sheet releases into a current table, one release at a time."""
 
 from __future__ import annotations
 
@@ -14,49 +6,29 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from roadmart.operators.releases import latest_row_per_key
-from roadmart.streaming import versions
-
-#: Each log entry names the data folder that holds its releases: a step that stopped before its entry was
-#: written leaves a data folder that no entry names, and that no later run reads.
-APPLIED_SCHEMA = T.StructType([T.StructField("release_ts", T.TimestampType(), False), T.StructField("data", T.StringType(), False)])
+from roadmart.streaming.release_table import MERGE_EVERY, ReleaseTable
 
 
-def merge_releases(
-    spark: SparkSession,
-    sheet: DataFrame,
-    target: str,
-    releases: Sequence | None = None,
-    releases_per_step: int = 96,
-    key: str = "crash_id",
-) -> DataFrame:
-    """Apply every release of `sheet` not yet in the target, and return the target table.
+def merge_releases(spark: SparkSession, sheet: DataFrame, target: str, releases: Sequence | None = None,
+                   key: str = "crash_id", merge_every: int = MERGE_EVERY) -> DataFrame:
+    """Apply every release of `sheet` that the table in `target` does not hold yet, and return the table.
 
     `releases` limits the run to some release instants (the others wait for a
-    later run). The target lives in `target/data`, the applied releases in
-    `target/applied`, both as numbered snapshots.
+    later run). The rows of all new releases are written first, in one job.
+    Then the releases are applied in order, each by a log entry of its own: a
+    run that stops has applied some releases whole and the others not at all,
+    and the next run goes on from there. Releases may also arrive out of order,
+    because the newest release of a crash wins whenever it was applied.
     """
-    data_root, log_root = f"{target}/data", f"{target}/applied"
-    step = versions.latest_before(spark, log_root)
-    logged = versions.read_snapshot(spark, log_root, step, APPLIED_SCHEMA).collect()
-    applied, data_path = {r["release_ts"] for r in logged}, logged[0]["data"] if logged else None
-    table = lambda: spark.read.schema(sheet.schema).parquet(data_path) if data_path else spark.createDataFrame([], sheet.schema)
-    offered = releases if releases is not None else [r[0] for r in sheet.select("release_ts").distinct().collect()]
-    pending = sorted(set(offered) - applied)
-    made: list[str] = []
-    for i in range(0, len(pending), releases_per_step):
-        chunk = pending[i:i + releases_per_step]
-        incoming = sheet.where(F.col("release_ts").isin(chunk))
-        merged = latest_row_per_key(table().unionByName(incoming), key)
-        nxt = (step or 0) + 1
-        data_path = versions.write_snapshot(merged, data_root, nxt)
-        log = spark.createDataFrame([(t, data_path) for t in sorted(applied | set(chunk))], APPLIED_SCHEMA)
-        versions.write_snapshot(log.coalesce(1), log_root, nxt)
-        applied |= set(chunk)
-        if made:
-            versions.remove_folder(spark, made[-1])
-        made.append(data_path)
-        step = nxt
-    return table()
+    table = ReleaseTable(spark, target, sheet.schema, lambda rows: latest_row_per_key(rows, key), key, merge_every=merge_every)
+    known = sheet.select("release_ts", F.unix_micros("release_ts").cast("string").alias("step")).distinct()
+    if releases is not None:
+        known = known.where(F.col("release_ts").isin(list(releases)))
+    pending = {r.step: r.release_ts for r in known.collect() if r.step not in table.state.steps}
+    if pending:
+        staged = table.stage(sheet, pending, "release_ts")
+        for step in sorted(staged, key=int):
+            table.apply(step, staged[step])
+    return table.current()

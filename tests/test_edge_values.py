@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from roadmart.functions.columns import rate_per
 from roadmart.operators.checks import row_violations
-from roadmart.operators.releases import monthly_deaths_on_time
+from roadmart.operators.releases import latest_row_per_key, monthly_deaths_on_time
 from roadmart.plans import jobs
 from roadmart.sources.sinks import read_csv_table, write_csv
 from roadmart.streaming import merge, releases, versions
+from roadmart.streaming.release_table import ReleaseTable
 
 SHEET = "crash_id long, speed_limit string, release_ts timestamp, source_file string, row_num long"
 
@@ -51,26 +52,46 @@ def test_month_stays_when_its_only_crash_moves(spark):
 
 
 @pytest.mark.parametrize("stop_at", range(1, 7))
-def test_merge_restarts_after_any_write(spark, tmp_path, monkeypatch, stop_at):
+@pytest.mark.parametrize("written", [False, True])
+def test_merge_restarts_before_and_after_any_commit(spark, tmp_path, monkeypatch, stop_at, written):
     sheet = _sheet(spark, [(1, "50", 1), (2, "60", 1), (1, "70", 2), (3, "80", 3), (4, "90", 4)])
-    write, calls = versions.write_snapshot, []
+    log, calls = ReleaseTable._log, []
 
-    def stopping(df, root, step):
-        out = write(df, root, step)
-        calls.append(root)
+    def stopping(table, state):
+        calls.append(state)
+        if written:
+            log(table, state)
         if len(calls) == stop_at:
             raise KeyboardInterrupt
-        return out
-
-    monkeypatch.setattr(versions, "write_snapshot", stopping)
-    first = [dt.datetime(2020, m, 1) for m in (1, 2, 3)]
-    with pytest.raises(KeyboardInterrupt):
-        merge.merge_releases(spark, sheet, f"{tmp_path}/t", releases=first, releases_per_step=1)
-    monkeypatch.setattr(versions, "write_snapshot", write)
-    got = merge.merge_releases(spark, sheet, f"{tmp_path}/t", releases_per_step=2)
+        if not written:
+            log(table, state)
+
+    monkeypatch.setattr(ReleaseTable, "_log", stopping)
+    with pytest.raises(KeyboardInterrupt):  # four releases and a merge after every second one are six commits
+        merge.merge_releases(spark, sheet, f"{tmp_path}/t", merge_every=2)
+    monkeypatch.setattr(ReleaseTable, "_log", log)
+    got = merge.merge_releases(spark, sheet, f"{tmp_path}/t", merge_every=2)
     assert sorted((r.crash_id, r.speed_limit) for r in got.collect()) == [(1, "70"), (2, "60"), (3, "80"), (4, "90")]
 
 
+def test_a_release_leaves_the_files_of_other_parts(spark, tmp_path):
+    year = 10**13
+    sheet = _sheet(spark, [(2020 * year + 1, "50", 1), (2021 * year + 1, "60", 1), (2021 * year + 1, "70", 2), (2021 * year + 2, "80", 2)])
+    first, second = dt.datetime(2020, 1, 1), dt.datetime(2020, 2, 1)
+    target = f"{tmp_path}/t"
+    files = lambda: dict(ReleaseTable(spark, target, sheet.schema, latest_row_per_key).state.parts)
+    merge.merge_releases(spark, sheet, target, releases=[second], merge_every=1)  # the later release first
+    assert set(files()) == {"2021"}
+    merge.merge_releases(spark, sheet, target, releases=[first], merge_every=1)
+    before = files()
+    got = merge.merge_releases(spark, sheet, target, merge_every=1)  # nothing is left to apply
+    assert files() == before and set(before) == {"2020", "2021"}
+    assert sorted(r.speed_limit for r in got.collect()) == ["50", "70", "80"]
+    third = _sheet(spark, [(2020 * year + 1, None, 3)])
+    assert merge.merge_releases(spark, third, target, merge_every=1).where("speed_limit is null").count() == 1
+    assert files()["2021"] == before["2021"] and files()["2020"] != before["2020"]
+
+
 def test_replayed_step_still_finds_the_snapshot_before_it(spark, tmp_path):
     snaps = releases._Snapshots(spark, {"t": f"{tmp_path}/t"})
     for step in (1, 2, 3):
