@@ -16,6 +16,9 @@ import hashlib
 import math
 import zlib
 from collections.abc import Callable, Iterable, Iterator
+from functools import cache
+from itertools import chain
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -40,15 +43,13 @@ def spaced_words(text: bytes | None) -> bytes:
     return b" ".join((text or b"").translate(_WORD_BYTES).split())
 
 
-def ngram_buckets(words: bytes, longest: int = 1, buckets: int = BUCKETS) -> list[int]:
+def ngram_buckets(words: bytes, longest: int = 1, buckets: int = BUCKETS) -> np.ndarray:
     """The bucket of every run of 1 to `longest` words, repeats included."""
-    found: list[int] = []
-    for n in range(1, longest + 1):
-        spans = _runs(n).finditer(words, overlapped=True)
-        found += [zlib.crc32(m[0]) % buckets for m in spans]
-    return found
+    spans = chain.from_iterable(_runs(n).finditer(words, overlapped=True) for n in range(1, longest + 1))
+    return np.fromiter(map(zlib.crc32, map(itemgetter(0), spans)), np.int64) % buckets
 
 
+@cache
 def _runs(n: int) -> regex.Pattern:
     """Runs of n words that begin and end at a word's border; a match cannot give back part of a word."""
     return regex.compile(rb"(?<![^ ])[^ ]++(?: [^ ]++){%d}(?![^ ])" % (n - 1))
@@ -61,10 +62,8 @@ def bucket_counts(texts: DataFrame, longest: int = 1, buckets: int = BUCKETS) ->
         total = np.zeros(buckets, np.int64)
         for batch in batches:
             for text in batch.column(0):
-                found = ngram_buckets(spaced_words(text.as_py()), longest, buckets)
-                if found:
-                    part = np.bincount(found)
-                    total[: len(part)] += part
+                part = np.bincount(ngram_buckets(spaced_words(text.as_py()), longest, buckets))
+                total[: len(part)] += part
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["bucket", "n"])
 
@@ -75,11 +74,11 @@ def bucket_counts(texts: DataFrame, longest: int = 1, buckets: int = BUCKETS) ->
     return out
 
 
-def bucket_gains(source: np.ndarray, target: np.ndarray) -> list[int]:
+def bucket_gains(source: np.ndarray, target: np.ndarray) -> np.ndarray:
     """Per bucket, 1000 times the logarithm of how much likelier it is in the target, with one more n-gram in each bucket."""
     size, s_all, t_all = len(source), int(source.sum()), int(target.sum())
-    return [math.floor(1000 * math.log(float((t + 1) * (s_all + size)) / float((s + 1) * (t_all + size))))
-            for s, t in zip(source.tolist(), target.tolist())]
+    return np.array([math.floor(1000 * math.log(float((t + 1) * (s_all + size)) / float((s + 1) * (t_all + size))))
+                     for s, t in zip(source.tolist(), target.tolist())])
 
 
 def gumbel(doc_id: int | None, seed: int = SEED) -> int:
@@ -88,14 +87,14 @@ def gumbel(doc_id: int | None, seed: int = SEED) -> int:
     return math.floor(-1000 * math.log(-math.log((h + 0.5) / 4294967296)))
 
 
-def _scorer(gains: list[int], longest: int, seed: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _scorer(gains: np.ndarray, longest: int, seed: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 words = spaced_words(text.as_py())
                 found = ngram_buckets(words, longest, len(gains))
-                weight = sum(map(gains.__getitem__, found))
+                weight = int(gains[found].sum())
                 rows.append((doc_id, words.count(b" ") + 1 if words else 0, len(found), weight, weight + gumbel(doc_id, seed)))
             columns = zip(*rows) if rows else [[]] * 5
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns],
