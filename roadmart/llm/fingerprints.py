@@ -21,7 +21,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadmart.llm.texts import documents, mix
+from roadmart.llm.texts import documents, mix, stored
 
 PRIMES = (2**31 - 1, 2**31 - 19)
 BASES = (1_103_515_245, 1_220_703_125)
@@ -134,10 +134,12 @@ def with_next(docs: DataFrame, together: int = ORDERED_TOGETHER) -> DataFrame:
         F.percentile_approx("_key", [i / blocks for i in range(1, blocks)] or [0.5], 20 * blocks)).first()[0] or []
     splits = [-float("inf"), *(sorted(set(cuts)) or [0.0]), float("inf")]
     placed = Bucketizer(splits=splits, inputCol="_key", outputCol="block").transform(docs)
-    heads = placed.groupBy("block").agg(F.min("_key").alias("_key"))
-    first = (placed.join(heads, ["block", "_key"]).groupBy("block")
+    # Written first, the few heads are broadcast by their measured size, and the texts stay where they are.
+    heads = stored(placed.groupBy(F.col("block").alias("_block")).agg(F.max("doc_id").alias("_highest")), "block-heads")
+    begins = (F.col("block") == F.col("_block")) & F.col("doc_id").eqNullSafe(F.col("_highest"))
+    first = (placed.join(heads, begins).groupBy("block")
              .agg(F.min(F.struct(F.coalesce("text", F.lit("")).alias("_order"), "doc_id", "text")).alias("head")))
-    order = sorted(r.block for r in heads.select("block").collect())
+    order = sorted(r[0] for r in heads.select("_block").collect())
     before = {b: order[i - 1] for i, b in enumerate(order)}
     if not order:
         return placed.select(F.col("block").cast("int"), F.lit(False).alias("extra"), "doc_id", "text")

@@ -28,6 +28,8 @@ ASIDE = re.compile(
     r"masthead|site-?header|page-?header|top-?bar|cookies?|consent|gdpr|notice|alert|popup|pop-?up|modal|overlay|newsletter|subscribe|signup|"
     r"comments?|comment-?\w*|respond|replies|disqus|related|recommend\w*|more-?stories|share|sharing|social|widget|pagination|pager|"
     r"search|login|contentinfo|navigation|complementary|hidden|sr-only)(?:$|[\s_-])", re.I)
+#: Class names that say how a page is laid out, such as has-sidebar, comments-open and overflow-hidden, mark no such part.
+LAYOUT = re.compile(r"^(?:has|with|without|no|is|overflow|supports)[_-]|[_-](?:open|closed|enabled|disabled|layout|template)$", re.I)
 CONTAINERS = {"body", "article", "main", "section", "div", "td", "center"}
 INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd",
           "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr", "br"}
@@ -129,7 +131,7 @@ def _opened(stack: list[_Open], name: str, attributes: str) -> _Open:
     inside_article = any(o.tag in ("article", "main") for o in stack)
     left_out = above.left_out or name in LEFT_OUT or (name == "header" and not inside_article) or "hidden" in marks \
         or marks.get("aria-hidden") == "true" or (name not in ("html", "body", "article", "main") and any(
-            ASIDE.search(marks.get(k, "")) for k in ("class", "id", "role")))
+            ASIDE.search(mark) and not LAYOUT.search(mark) for k in ("class", "id", "role") for mark in marks.get(k, "").split()))
     if name in INLINE:
         return _Open(name, above.path, left_out, False)
     classes = ".".join(sorted(_DIGITS.sub("#", marks.get("class", "")).split()))
@@ -165,12 +167,14 @@ def text_of(found: list[Block], ranked: list[str]) -> str:
 
 def _votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        votes = defaultdict(float)
+        votes, pages = defaultdict(float), defaultdict(int)
         for host, html in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()):
             for path, score in container_scores(blocks(html)).items():
                 votes[host, path] += score
+                pages[host, path] += 1
         yield pa.RecordBatch.from_arrays([pa.array([h for h, _ in votes], pa.string()), pa.array([p for _, p in votes], pa.string()),
-                                          pa.array(list(votes.values()), pa.float64())], names=["host", "path", "votes"])
+                                          pa.array(list(votes.values()), pa.float64()), pa.array(list(pages.values()), pa.int64())],
+                                         names=["host", "path", "votes", "pages"])
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -186,20 +190,27 @@ def host_of(url: str) -> F.Column:
     return F.coalesce(F.lower(F.regexp_extract(url, r"^(?:[a-zA-Z][\w+.-]*:)?//(?:[^/@?#]*@)?([^/:?#]+)", 1)), F.lit(""))
 
 
-def extract_text(pages: DataFrame, ranks: int = 3) -> DataFrame:
+def extract_text(pages: DataFrame, ranks: int = 20) -> DataFrame:
     """The main text of every page (page_id, url, html) and its number of characters.
 
     Character references are decoded, white space inside a block becomes one
     space, blocks are joined by one space. A page without html, or without text
     outside menus, adverts and the like, has an empty text. Pages without a
     readable url vote together. Other columns are ignored.
+
+    A host can have several page templates. Its ``ranks`` paths with the most
+    votes stay, in the order of their votes per page that has the path, and
+    each page takes the first that it has; a page of a rarer template uses its
+    own best container.
     """
     pages = pages.select("page_id", "url", "html", host_of("url").alias("host"))
-    votes = (pages.select("host", "html").mapInArrow(_votes, "host string, path string, votes double")
-             .groupBy("host", "path").agg(F.sum("votes").alias("votes")))
+    votes = (pages.select("host", "html").mapInArrow(_votes, "host string, path string, votes double, pages long")
+             .groupBy("host", "path").agg(F.sum("votes").alias("votes"), F.sum("pages").alias("pages")))
     order = Window.partitionBy("host").orderBy(F.desc("votes"), "path")
+    # A fifth of a page without votes keeps the paths of single odd pages behind those of a template.
+    share = (-F.col("votes") / (F.col("pages") + 0.2)).alias("share")
     best = (votes.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= ranks)
-            .groupBy("host").agg(F.array_sort(F.collect_list(F.struct("rank", "path"))).alias("paths"))
+            .groupBy("host").agg(F.array_sort(F.collect_list(F.struct(share, "rank", "path"))).alias("paths"))
             .select("host", F.col("paths.path").alias("paths")))
     return pages.join(best, "host", "left").select("page_id", "url", "html", "paths").mapInArrow(
         _texts, "page_id long, url string, text string, n_chars long")

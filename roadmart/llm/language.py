@@ -10,7 +10,6 @@ executors.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -29,7 +28,6 @@ UNDETERMINED = "und"
 #: Texts below this certainty are in none of the trained languages.
 CERTAIN = 0.4
 
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def windows(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -132,13 +130,14 @@ def train(texts: list[str], languages: list[str], seed: int = 5) -> Network:
 
 def predict(network: Network, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
     """The likeliest language of each text and its probability; ``und`` and 0 without a letter."""
+    if not network.languages:
+        return [UNDETERMINED] * len(texts), np.zeros(len(texts))
     rows, owner, filled = windows(texts)
     each = network.probabilities(rows) * filled[:, None]
-    total = np.column_stack([np.bincount(owner, each[:, k], len(texts)) for k in range(len(network.languages))]
-                            ) if network.languages else np.zeros((len(texts), 1))
+    total = np.column_stack([np.bincount(owner, each[:, k], len(texts)) for k in range(len(network.languages))]).astype(float)
     total /= np.maximum(np.bincount(owner, filled, len(texts)), 1)[:, None]
     best = total.argmax(axis=1)
-    known = [bool(network.languages and t and _LETTER.search(t)) for t in texts]
+    known = [any(map(str.isalpha, t or "")) for t in texts]
     return ([network.languages[b] if k else UNDETERMINED for b, k in zip(best, known)],
             np.where(known, np.clip(total.max(axis=1), 0, 1), 0.0))
 
@@ -161,7 +160,8 @@ def fit_language(labelled: DataFrame, sample: int = SAMPLE) -> Network:
 def identify_language(docs: DataFrame, network: Network) -> DataFrame:
     """The documents' columns with lang_pred and lang_score for each whole text.
 
-    A text that is null or has no letter gets ``und`` and 0. Existing columns of
+    A text that is null or has no letter gets ``und`` and 0, and so does every
+    text if no document had a language to learn from. Existing columns of
     these names are replaced.
     """
     docs = docs.drop("lang_pred", "lang_score")

@@ -37,6 +37,8 @@ SYMBOL_BITS = 5
 SAMPLE_TOXIC, SAMPLE_CLEAN, LONGEST = 600, 900, 4000
 LANDMARKS, ORDINARY = 192, 32
 SURPRISE = 7.0
+#: Words whose subsequences are held at a time while training.
+WORDS_TOGETHER = 4096
 #: A document with at least this score is toxic.
 THRESHOLD = 0.3
 
@@ -120,28 +122,33 @@ def _self_kernel(p: Pieces) -> np.ndarray:
     return np.sqrt(total)
 
 
-def _kernel(p: Pieces, landmarks: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Kernel values of every word with every landmark, and the landmarks' own subsequences and weights."""
+def _landmark_table(landmarks: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The subsequences of the landmarks, and their weight in each landmark."""
     marks = pieces(landmarks)
     number, mark, weight = _all(subsequences(marks))
     features, column = np.unique(number, return_inverse=True)
     table = np.bincount(column * len(landmarks) + marks.document[marks.sentence[mark]], weight, len(features) * len(landmarks))
     table = table.reshape(len(features), len(landmarks)).astype(np.float32)
-    table /= np.sqrt((table**2).sum(axis=0)) + 1e-9
+    return features, table / (np.sqrt((table**2).sum(axis=0)) + 1e-9)
+
+
+def _kernel(p: Pieces, features: np.ndarray, table: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    """Kernel values of every word with every landmark, for some words at a time: their subsequences take much memory."""
     row = np.full(1 << (SYMBOL_BITS * LENGTH), -1, np.int32)
     row[features] = np.arange(len(features))
-
-    rows, word, weight = _all((row[n][row[n] >= 0], w[row[n] >= 0].astype(np.int32), d) for n, w, d in subsequences(p))
-    order = np.argsort(word, kind="stable")
-    rows, word, weight = rows[order], word[order], weight[order]
-    out = np.zeros((len(p.start), len(landmarks)), np.float32)
-    step = 4096
-    for first in range(0, len(out), step):
-        a, b = np.searchsorted(word, [first, first + step])
-        if a < b:
-            begin = np.flatnonzero(np.append(True, word[a + 1: b] != word[a: b - 1]))
-            out[word[a:b][begin]] = np.add.reduceat(table[rows[a:b]] * weight[a:b, None], begin)
-    return out / _self_kernel(p)[:, None].astype(np.float32), features, table
+    for first in range(0, len(p.start), WORDS_TOGETHER):
+        part = slice(first, min(first + WORDS_TOGETHER, len(p.start)))
+        # Up to the next word's opening boundary, which also closes the last word.
+        end = p.start[part.stop] + 1 if part.stop < len(p.start) else len(p.symbols)
+        some = Pieces(p.symbols[p.start[first]:end], p.start[part] - p.start[first], p.sentence[part], p.document)
+        rows, word, weight = _all((row[n][row[n] >= 0], w[row[n] >= 0].astype(np.int32), d) for n, w, d in subsequences(some))
+        order = np.argsort(word, kind="stable")
+        rows, word, weight = rows[order], word[order], weight[order]
+        out = np.zeros((len(some.start), table.shape[1]), np.float32)
+        if len(word):
+            begin = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
+            out[word[begin]] = np.add.reduceat(table[rows] * weight[:, None], begin)
+        yield part, out / _self_kernel(some)[:, None].astype(np.float32)
 
 
 def _all(found: Iterator[tuple[np.ndarray, np.ndarray, float]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -233,14 +240,15 @@ def train(toxic: list[str], clean: list[str], prior: float, rounds: int = 4) ->
     telling, usual = choose_landmarks(toxic, clean)
     landmarks = telling + usual
     p = pieces(toxic + clean)
-    k, features, table = _kernel(p, landmarks)
+    features, table = _landmark_table(landmarks)
     values, vectors = np.linalg.eigh(table.T @ table)
     root = (vectors / np.sqrt(np.maximum(values, 1e-2))).astype(np.float32)
-    x = k @ root
+    x, margins = np.empty((len(p.start), len(landmarks)), np.float32), np.empty(len(p.start), np.float32)
+    for part, k in _kernel(p, features, table):
+        # To begin with, a toxic document's worst words are those most like a landmark that sets toxic texts apart.
+        x[part], margins[part] = k @ root, k[:, : max(1, len(telling))].max(axis=1)
     n_docs, document = len(toxic) + len(clean), p.document[p.sentence]
     bad = document < len(toxic)
-    # To begin with, a toxic document's worst words are those most like a landmark that sets toxic texts apart.
-    margins = k[:, : max(1, len(telling))].max(axis=1)
     # Of clean documents, the words that came close to a mistake in any round count, and some of the others.
     ordinary = ~bad & (np.arange(len(bad)) % 23 == 0)
     for _ in range(rounds):
