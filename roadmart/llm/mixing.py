@@ -13,6 +13,8 @@ last epoch ends is found from sums over ranges of the seeded order.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -45,9 +47,11 @@ def share_out(leaves: DataFrame, levels: Sequence[str], weights: Mapping[str, Ma
 
     At every node the budget rises like water in vessels as wide as the weights:
     full children stop, the others share the rest. A branch never gets more than
-    it can supply, so nothing is lost while any sibling has tokens left.
+    it can supply, so nothing is lost while any sibling has tokens left. A leaf
+    at or below a branch of weight 0 supplies nothing.
     """
-    out = leaves.withColumn("budget", budget)
+    barred = reduce(or_, [_weight(level, weights) == 0 for level in levels])
+    out = leaves.withColumn("supply", F.when(barred, 0.0).otherwise(F.col("supply"))).withColumn("budget", budget)
     for depth, level in enumerate(levels):
         above, here = list(levels[:depth]), list(levels[: depth + 1])
         nodes = out.groupBy(*here).agg(F.sum("supply").alias("supply"), F.first("budget").alias("budget"))

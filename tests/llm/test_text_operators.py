@@ -139,6 +139,13 @@ def test_shortages_go_to_siblings_first(spark):
     assert got == pytest.approx({"x": 10.0, "y": 90.0, "z": 300.0})
 
 
+def test_branches_of_weight_zero_get_nothing(spark):
+    leaves = spark.createDataFrame([("a", "x", 100.0), ("a", "y", 100.0), ("b", "z", 500.0)], "top string, leaf string, supply double")
+    for weights in ({"leaf": {"x": 0.0, "y": 0.0}}, {"top": {"a": 0.0}}):
+        got = {r.leaf: r.budget for r in mixing.share_out(leaves, ["top", "leaf"], weights, F.lit(50.0)).collect()}
+        assert got == {"x": 0.0, "y": 0.0, "z": 50.0}
+
+
 def test_mixture_repeats_and_cuts_whole_documents(spark):
     docs = spark.createDataFrame([(i, "four" * 10, "en" if i < 90 else None) for i in range(100)], "doc_id long, text string, lang string")
     rows = mixing.mix_documents(docs, {"lang": F.col("lang")}, {}, budget=0.4, epochs=2).collect()
