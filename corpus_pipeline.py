@@ -12,17 +12,32 @@ from roadmart.llm import jaccard_join, language, mixing, packing, toxicity
 from roadmart.llm.texts import documents, stored
 
 
+def _beside(docs: DataFrame, *added: str) -> tuple[DataFrame, dict[str, str]]:
+    """The documents with columns renamed that would clash with added ones, and the way back."""
+    aside = {name: f"own {name}" for name in added if name in docs.columns}
+    return docs.withColumnsRenamed(aside), {new: old for old, new in aside.items()}
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents that a machine trained on the labelled ones does not find toxic."""
+    """The documents that a machine trained on the labelled ones does not find toxic. A null text is kept as an empty one.
+
+    A column of the documents named score comes through unchanged.
+    """
     machine = toxicity.fit_toxicity(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    scored = toxicity.score_toxicity(docs, machine)
-    return scored.where(scored.score < toxicity.THRESHOLD).select(*docs.columns)
+    beside, back = _beside(docs, "score")
+    scored = toxicity.score_toxicity(beside, machine)
+    return scored.where(scored.score < toxicity.THRESHOLD).drop("score").withColumnsRenamed(back)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents that are clearly in one of the languages of the corpus."""
-    found = language.identify_language(docs, language.fit_language(docs))
-    return found.where((found.lang_pred != language.UNDETERMINED) & (found.lang_score >= language.CERTAIN)).select(*docs.columns)
+    """The documents that are clearly in one of the languages of the corpus; texts without a letter go.
+
+    Columns of the documents named lang_pred and lang_score come through unchanged.
+    """
+    beside, back = _beside(docs, "lang_pred", "lang_score")
+    found = language.identify_language(beside, language.fit_language(docs))
+    kept = found.where((found.lang_pred != language.UNDETERMINED) & (found.lang_score >= language.CERTAIN))
+    return kept.drop("lang_pred", "lang_score").withColumnsRenamed(back)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
