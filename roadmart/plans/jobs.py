@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from roadmart.operators import areas, mining
 from roadmart.operators.checks import check_column_types, check_foreign_keys, check_primary_keys
 from roadmart.operators.cleaning import CRASH_RULES, FATALITY_RULES, clean_records, empty_columns_frame
+from roadmart.operators.cleaning import cleaning_audit as _cleaning_audit
+from roadmart.operators.cleaning import cleaning_rejects as _cleaning_rejects
 from roadmart.operators.releases import (
     death_toll_revisions as _death_toll_revisions,
     latest_release_rows,
@@ -26,13 +28,16 @@ from roadmart.operators.releases import (
     snapshot_as_of,
 )
 from roadmart.plans import audits, reports
+from roadmart.plans import warehouse as plan
 from roadmart.plans.append import append_batches, create_growing_table, yearly_batches
 from roadmart.plans.publish import declared_types, publish_warehouse, run_report_suite, save_table
 from roadmart.plans.query import DEFAULT_STATEMENTS, Statement, batch_report, run_statements
 from roadmart.plans.warehouse import (
     DIMENSIONS,
+    CleanSheet,
     Warehouse,
     build_warehouse,
+    clean_sheet as _clean_sheet,
     duplicate_lookup_names as _duplicate_lookup_names,
     table_counts,
 )
@@ -77,6 +82,33 @@ def _tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return warehouse(spark, folder).tables
 
 
+_SHEETS: dict[tuple, CleanSheet] = {}
+
+
+def clean_sheet(spark: SparkSession, folder: str, name: str) -> CleanSheet:
+    """The 'crash' or 'fatality' sheet, cleaned. Reads nothing else, unless the session has built the warehouse already."""
+    key = _inputs(spark, folder)
+    if key in _BUILDS:
+        wh = _BUILDS[key]
+        current, clean = ("crash_current", "clean_crashes") if name == "crash" else ("fatality_current", "clean_fatalities")
+        return CleanSheet(wh.stages[current], wh.stages[clean], wh.dropped[name])
+    if (*key, name) not in _SHEETS:
+        current, rules = (crash_current, CRASH_RULES) if name == "crash" else (fatality_current, FATALITY_RULES)
+        _SHEETS[*key, name] = _clean_sheet(current(spark, folder), rules, scratch_path(spark, f"{name}-sheet"))
+    return _SHEETS[*key, name]
+
+
+def _both_sheets(audit):
+    """A job that runs `audit` over the current rows of each sheet."""
+    def job(spark: SparkSession, folder: str) -> DataFrame:
+        parts = [audit(sheet.current, rules, name, sheet.dropped) for name, rules in (("crash", CRASH_RULES), ("fatality", FATALITY_RULES))
+                 for sheet in [clean_sheet(spark, folder, name)]]
+        return parts[0].unionByName(parts[1])
+    job.__name__ = audit.__name__
+    job.__doc__ = audit.__doc__
+    return job
+
+
 # Sheets and releases ---------------------------------------------------------------
 
 
@@ -101,12 +133,8 @@ def empty_columns(spark: SparkSession, folder: str) -> DataFrame:
         empty_columns_frame(fatality_current(spark, folder), "fatality"))
 
 
-def cleaning_audit(spark: SparkSession, folder: str) -> DataFrame:
-    return warehouse(spark, folder).stages["cleaning_audit"]
-
-
-def cleaning_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    return warehouse(spark, folder).stages["cleaning_rejects"]
+cleaning_audit = _both_sheets(_cleaning_audit)
+cleaning_rejects = _both_sheets(_cleaning_rejects)
 
 
 def late_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -135,13 +163,11 @@ def orphan_fatalities(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fatality_count_mismatch(spark: SparkSession, folder: str) -> DataFrame:
-    wh = warehouse(spark, folder)
-    return audits.fatality_count_mismatch(wh.stages["clean_crashes"], wh.stages["clean_fatalities"])
+    return audits.fatality_count_mismatch(clean_sheet(spark, folder, "crash").clean, clean_sheet(spark, folder, "fatality").clean)
 
 
 def lga_population_unmatched(spark: SparkSession, folder: str) -> DataFrame:
-    wh = warehouse(spark, folder)
-    return audits.lga_population_unmatched(wh.tables["dim_location"], wh.stages["clean_crashes"])
+    return audits.lga_population_unmatched(dim_location(spark, folder), clean_sheet(spark, folder, "crash").clean)
 
 
 # Lookups ----------------------------------------------------------------------------
@@ -186,15 +212,46 @@ def _table(name: str):
     return job
 
 
-dim_location = _table("dim_location")
-dim_vehicle = _table("dim_vehicle")
-dim_crash_type = _table("dim_crash_type")
-dim_date = _table("dim_date")
-dim_holiday = _table("dim_holiday")
-dim_person = _table("dim_person")
-dim_time = _table("dim_time")
-dim_road = _table("dim_road")
-fact_fatal_crash = _table("fact_fatal_crash")
+def _dimension(name: str, build, sheet: str = "crash"):
+    """A job for one dimension, which needs its own sheet only."""
+    def job(spark: SparkSession, folder: str) -> DataFrame:
+        built = _BUILDS.get(_inputs(spark, folder))
+        return built.tables[name] if built else build(clean_sheet(spark, folder, sheet).clean)
+    job.__name__ = name
+    job.__doc__ = f"The {name} table of the warehouse."
+    return job
+
+
+dim_vehicle = _dimension("dim_vehicle", plan.dim_vehicle)
+dim_crash_type = _dimension("dim_crash_type", plan.dim_crash_type)
+dim_date = _dimension("dim_date", plan.dim_date)
+dim_holiday = _dimension("dim_holiday", plan.dim_holiday)
+dim_person = _dimension("dim_person", plan.dim_person, "fatality")
+dim_time = _dimension("dim_time", plan.dim_time)
+dim_road = _dimension("dim_road", plan.dim_road)
+
+
+def dim_location(spark: SparkSession, folder: str) -> DataFrame:
+    """The dim_location table of the warehouse. A name that occurs twice in a lookup stops it, as it stops the build."""
+    built = _BUILDS.get(_inputs(spark, folder))
+    if built:
+        return built.tables["dim_location"]
+    raw = RawTables(spark, folder)
+    populations, dwellings = _population_lookup(raw.population_cells()), _dwelling_lookup(raw.dwelling_lines())
+    plan.require_unique_names(populations, dwellings)
+    return plan.dim_location(clean_sheet(spark, folder, "crash").clean, populations, dwellings)
+
+
+def fact_fatal_crash(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact_fatal_crash table of the warehouse. Its keys depend on the crashes alone."""
+    built = _BUILDS.get(_inputs(spark, folder))
+    if built:
+        return built.tables["fact_fatal_crash"]
+    clean = clean_sheet(spark, folder, "crash").clean
+    dims = {job.__name__: job(spark, folder) for job in (dim_date, dim_holiday, dim_road, dim_vehicle, dim_crash_type)}
+    return plan.fact_fatal_crash(clean, {**dims, "dim_location": plan.location_keys(clean)})
+
+
 fact_person_fatality = _table("fact_person_fatality")
 
 
@@ -302,20 +359,20 @@ def view_state_map(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def time_label(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.time_label_table(warehouse(spark, folder).stages["clean_crashes"])
+    return reports.time_label_table(clean_sheet(spark, folder, "crash").clean)
 
 
 # Approximate aggregates ------------------------------------------------------------------
 
 
 def approx_distinct_crashes_by_lga(spark: SparkSession, folder: str) -> DataFrame:
-    clean = warehouse(spark, folder).stages["clean_fatalities"]
+    clean = clean_sheet(spark, folder, "fatality").clean
     return clean.groupBy("state", F.col("national_lga_name_2021").alias("lga_name")).agg(
         F.approx_count_distinct("crash_id", rsd=0.01).cast("bigint").alias("crashes_estimate"))
 
 
 def approx_age_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    clean = warehouse(spark, folder).stages["clean_fatalities"]
+    clean = clean_sheet(spark, folder, "fatality").clean
     q = F.percentile_approx("age", [0.25, 0.5, 0.75], 10_000)
     agg = clean.groupBy("road_user").agg(F.count(F.lit(1)).cast("bigint").alias("n"), q.alias("_q"))
     return agg.select("road_user", "n", *[F.col("_q")[i].cast("int").alias(f"age_p{p}") for i, p in enumerate((25, 50, 75))])

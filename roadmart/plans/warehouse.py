@@ -21,6 +21,7 @@ from roadmart.functions.columns import age_group, quarter_of_month, speed_catego
 from roadmart.operators.cleaning import (
     CRASH_RULES,
     FATALITY_RULES,
+    CleaningRules,
     cleaning_audit,
     cleaning_rejects,
     clean_records,
@@ -125,9 +126,13 @@ def dim_location(clean_crashes: DataFrame, populations: DataFrame, dwellings: Da
     Lookup names must be unique (checked by `duplicate_lookup_names` before a
     build); matching is exact, so 'Unknown' only matches a lookup that holds it.
     """
+    return enrich_location(location_keys(clean_crashes), populations, dwellings)
+
+
+def location_keys(clean_crashes: DataFrame) -> DataFrame:
+    """Distinct geography with its key, before anything is looked up for it."""
     src = _renamed(with_columns(clean_crashes, [f for f, _ in LOCATION_KEY]), LOCATION_KEY)
-    keyed = number_by_first_seen(src, ["state", "lga_name", "sa4_name", "remoteness_area"], "location_id")
-    return enrich_location(keyed, populations, dwellings)
+    return number_by_first_seen(src, ["state", "lga_name", "sa4_name", "remoteness_area"], "location_id")
 
 
 def enrich_location(keyed: DataFrame, populations: DataFrame, dwellings: DataFrame) -> DataFrame:
@@ -198,6 +203,14 @@ def duplicate_lookup_names(populations: DataFrame, dwellings: DataFrame) -> Data
     )
 
 
+def require_unique_names(populations: DataFrame, dwellings: DataFrame) -> None:
+    """Raise DuplicateLookupNames if a name occurs more than once in one lookup."""
+    dups = duplicate_lookup_names(populations, dwellings).limit(5).collect()
+    if dups:
+        listed = ", ".join(f"{r['lookup']}:{r['name']!r} x{r['n']}" for r in dups)
+        raise DuplicateLookupNames(f"lookup names occur more than once: {listed}")
+
+
 def _observe_counts(df: DataFrame, observation: Observation) -> DataFrame:
     """`df` with its non-NULL count per column recorded by the next action."""
     return df.observe(observation, F.count(F.lit(1)).alias("_rows"), *[F.count(F.col(c)).alias(c) for c in df.columns])
@@ -245,6 +258,23 @@ class Warehouse:
         return {n: F.broadcast(self.tables[n]) for n in DIMENSIONS}
 
 
+@dataclass
+class CleanSheet:
+    """One sheet's current rows, its clean rows, and the empty columns that cleaning dropped."""
+
+    current: DataFrame
+    clean: DataFrame
+    dropped: list[str]
+
+
+def clean_sheet(current: DataFrame, rules: CleaningRules, folder: str) -> CleanSheet:
+    """Write the current and the clean rows of one sheet under the new folder."""
+    observed = Observation("current")
+    rows = _write(_observe_counts(current, observed), f"{folder}/current")
+    dropped = _empty_from(observed, rows.columns)
+    return CleanSheet(rows, _write(clean_records(rows, rules, dropped), f"{folder}/clean"), dropped)
+
+
 def load_warehouse(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The ten tables of a warehouse written by `build_warehouse`."""
     return {t: spark.read.parquet(f"{folder}/{t}") for t in TABLES}
@@ -264,10 +294,7 @@ def build_warehouse(
     """
     populations = population_lookup(raw.population_cells())
     dwellings = dwelling_lookup(raw.dwelling_lines())
-    dups = duplicate_lookup_names(populations, dwellings).limit(5).collect()
-    if dups:
-        listed = ", ".join(f"{r['lookup']}:{r['name']!r} x{r['n']}" for r in dups)
-        raise DuplicateLookupNames(f"lookup names occur more than once: {listed}")
+    require_unique_names(populations, dwellings)
 
     stage = f"{folder}/_stages"
     # Non-NULL counts per column are observed while the current sheets are
