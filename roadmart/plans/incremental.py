@@ -132,7 +132,7 @@ def refresh_warehouse(
     old_crash = tables["fact_fatal_crash"]
     new_crash = W.fact_fatal_crash(clean_c_new, small, checked=True)
     kept_crash = old_crash.join(touched_c.withColumnRenamed("crash_id", "_t"), F.col("crash_id") == F.col("_t"), "left_anti")
-    tables["fact_fatal_crash"] = W._write(kept_crash.unionByName(new_crash), f"{folder}/fact_fatal_crash")
+    tables["fact_fatal_crash"] = W._write(W.in_date_ranges(kept_crash.unionByName(new_crash)), f"{folder}/fact_fatal_crash")
     deleted = old_crash.count() - kept_crash.count()
     report.append(("fact_fatal_crash", deleted, new_crash.count(), tables["fact_fatal_crash"].count()))
 
@@ -143,7 +143,8 @@ def refresh_warehouse(
     new_person = W.fact_person_fatality(clean_f_new, small, checked=True).withColumn(
         "fact_person_fatality_id", F.col("fact_person_fatality_id") + F.lit(start))
     kept_person = old_person.join(touched_f, "crash_id", "left_anti").select(*old_person.columns)
-    tables["fact_person_fatality"] = W._write(kept_person.unionByName(new_person), f"{folder}/fact_person_fatality")
+    tables["fact_person_fatality"] = W._write(
+        W.in_date_ranges(kept_person.unionByName(new_person)), f"{folder}/fact_person_fatality")
     deleted = old_person.count() - kept_person.count()
     report.append(("fact_person_fatality", deleted, new_person.count(), tables["fact_person_fatality"].count()))
 

@@ -44,10 +44,6 @@ DIM_KEYS = {
 }
 
 
-# Largest number of surviving dimension keys that is pushed into a fact scan as an IN list.
-PUSHED_KEYS = 2_000
-
-
 def _dims(t: Tables, names, filters: Mapping[str, object] | None = None) -> list[tuple[DataFrame, str]]:
     filters = filters or {}
     out = []
@@ -60,18 +56,16 @@ def _dims(t: Tables, names, filters: Mapping[str, object] | None = None) -> list
 
 
 def _pushed(fact: DataFrame, t: Tables, filters: Mapping[str, object] | None) -> DataFrame:
-    """The fact with each filtered dimension's surviving keys as an IN filter on its scan.
+    """The fact with the range of each filtered dimension's surviving keys as a filter on its scan.
 
-    The keys come from a small, already filtered dimension (at most PUSHED_KEYS
-    are taken), so Parquet can skip row groups whose key range holds none of
-    them, as partition pruning would for a partitioned fact. Larger key sets
-    are left to the join.
+    Date ids follow the calendar and the facts are stored in ranges of them, so
+    for a span of years these two numbers let the scan skip the files of all
+    others. The join still decides which keys within the range count.
     """
     for name, cond in (filters or {}).items():
         key = DIM_KEYS[name]
-        keys = [r[0] for r in t[name].where(cond).select(key).limit(PUSHED_KEYS + 1).collect()]
-        if len(keys) <= PUSHED_KEYS:
-            fact = fact.where(F.col(key).isin(keys)) if keys else fact.where(F.lit(False))
+        least, greatest = t[name].where(cond).agg(F.min(key), F.max(key)).first()
+        fact = fact.where(F.col(key).between(least, greatest) if least is not None else F.lit(False))
     return fact
 
 

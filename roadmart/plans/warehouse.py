@@ -190,6 +190,15 @@ def fact_person_fatality(clean_fatalities: DataFrame, dims: Mapping[str, DataFra
     )
 
 
+def in_date_ranges(fact: DataFrame) -> DataFrame:
+    """The fact cut into ranges of its date key, one or more files each, and sorted by it.
+
+    Parquet's statistics then let a report on some years skip all other files.
+    The fact's own key, its first column, splits a date with very many rows.
+    """
+    return fact.repartitionByRange("date_id", fact.columns[0]).sortWithinPartitions("date_id")
+
+
 def duplicate_lookup_names(populations: DataFrame, dwellings: DataFrame) -> DataFrame:
     """Names that occur in more than one row of one lookup; NULL names are ignored."""
     names = populations.select(F.col("level").alias("lookup"), F.col("area_name").alias("name")).unionByName(
@@ -344,14 +353,12 @@ def build_warehouse(
     with ThreadPoolExecutor(max_workers=len(tables)) as pool:
         sized = {n: pool.submit(broadcast_if_small, df, broadcast_rows) for n, df in tables.items()}
         small = {n: f.result() for n, f in sized.items()}
-    # Facts are sorted by date key inside each file, so Parquet statistics let a
-    # year filter skip row groups (date keys follow the calendar).
     tables.update(_write_all({
         "fact_fatal_crash": (
-            lambda: fact_fatal_crash(clean_c, small, checked=True).sortWithinPartitions("date_id"),
+            lambda: in_date_ranges(fact_fatal_crash(clean_c, small, checked=True)),
             f"{folder}/fact_fatal_crash"),
         "fact_person_fatality": (
-            lambda: fact_person_fatality(clean_f, small, checked=True).sortWithinPartitions("date_id"),
+            lambda: in_date_ranges(fact_person_fatality(clean_f, small, checked=True)),
             f"{folder}/fact_person_fatality"),
     }))
     tables = {n: tables[n] for n in TABLES}

@@ -2,8 +2,10 @@
 broadcast lookups, pruned and filtered fact scans."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from roadmart.plans import jobs
+from roadmart.plans.warehouse import in_date_ranges
 
 
 def _plan(df) -> str:
@@ -35,11 +37,11 @@ def test_no_python_rows_or_cartesian_products(spark, sf0001, name):
         assert bad not in plan, f"{name}: {bad}"
 
 
-def test_report_scans_pruned_fact_with_pushed_keys(spark, sf0001):
+def test_report_scans_pruned_fact_within_date_range(spark, sf0001):
     df = jobs.report_time_road(spark, sf0001)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
-    assert "PushedFilters: [In(date_id" in plan
+    assert "GreaterThanOrEqual(date_id," in plan and "LessThanOrEqual(date_id," in plan
     assert "ReadSchema: struct<date_id:bigint,road_id:bigint,time_of_day_id:bigint,fatality_count:int>" in plan
 
 
@@ -49,3 +51,19 @@ def test_fact_build_lookups_are_broadcast(spark, sf0001):
 
     plan = _plan(fact_fatal_crash(wh.stages["clean_crashes"], wh.dims(), checked=True))
     assert plan.count("BroadcastHashJoin") == 6 and "SortMergeJoin" not in plan
+
+
+def test_fact_files_hold_separate_date_ranges(spark, tmp_path):
+    rows = spark.range(20_000).selectExpr("id as fact_crash_id", "if(id % 3 = 0, 7, id * 7919 % 900) as date_id").repartition(9)
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        in_date_ranges(rows).write.parquet(f"{tmp_path}/fact")
+    finally:
+        spark.conf.set(setting, before)
+    spans = sorted((r.first, r.last, r.n) for r in spark.read.parquet(f"{tmp_path}/fact").groupBy(F.input_file_name()).agg(
+        F.min("date_id").alias("first"), F.max("date_id").alias("last"), F.count("*").alias("n")).collect())
+    assert len(spans) >= 6 and all(a[1] <= b[0] for a, b in zip(spans, spans[1:]))
+    assert sum(first <= 850 and last >= 800 for first, last, _ in spans) <= 2  # what a report on these dates reads
+    assert max(n for _, _, n in spans) < 5_000  # though a third of the rows have one date
