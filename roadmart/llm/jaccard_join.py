@@ -15,17 +15,21 @@ How the work is kept in proportion to the input:
   same links, so a shared counter can only make the join dearer.
 * A group of near copies is joined to a few leaders first, found by the least
   of its prefix tokens. Only classes that are still apart are compared pair by
-  pair, so a group of n near copies costs about n comparisons, and no link
-  between different groups is lost.
+  pair, and no link between different groups is lost.
+* Every set carries the parities of its tokens in BITS hashed cells. Two sets
+  differ in at least as many tokens as their cells differ, so most pairs that
+  share a passage but are not alike end inside the join, before any row or text
+  of theirs is moved.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadmart.llm.components import components
@@ -40,7 +44,10 @@ ORDERS = 3
 #: Counters that all tokens share, and how many of them one row of a partial count holds.
 COUNTERS, BLOCK = 1 << 22, 1 << 14
 #: Leaders that each class may meet in one round.
-LEADERS = 4
+LEADERS = 8
+#: Parity cells of a set, kept in 64-bit columns.
+BITS = 512
+_CELLS = [f"cells_{i}" for i in range(BITS // 64)]
 
 _SEEDS = mix(np.arange(1, ORDERS + 1, dtype=np.uint64))
 _PLACES = powers(WORDS + 1, np.uint64(0xD6E8FEB86659FD93))
@@ -81,7 +88,19 @@ def _longs(values: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(flat.view(np.int64)))
 
 
-_SETS = "doc_id long, text_key long, class long, n_shingles long, prefix array<long>"
+_SETS = "doc_id long, text_key long, class long, n_shingles long, prefix array<long>, " + ", ".join(f"{c} long" for c in _CELLS)
+
+
+def parity_cells(tokens: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """For every set, one row of 64-bit numbers: whether an odd number of its tokens fall into each cell."""
+    cell = (mix(tokens ^ _SEEDS[0]) >> np.uint64(8)).astype(np.int64) % BITS
+    rows = []
+    for first in range(0, len(ends) - 1, 1024):  # bounds the table of counts
+        cut = ends[first: first + 1025]
+        owner = np.repeat(np.arange(len(cut) - 1), np.diff(cut))
+        counts = np.bincount(owner * BITS + cell[cut[0]: cut[-1]], minlength=(len(cut) - 1) * BITS)
+        rows.append(np.packbits((counts & 1).astype(np.uint8)).view(np.int64).reshape(-1, BITS // 64))
+    return np.concatenate(rows) if rows else np.zeros((0, BITS // 64), np.int64)
 
 
 def _order(tokens: np.ndarray, levels: np.ndarray, order: int) -> np.ndarray:
@@ -98,7 +117,7 @@ def _prefix(tokens: np.ndarray, keys: np.ndarray, likeness: int) -> np.ndarray:
 
 
 def _prefixes(levels: np.ndarray, likeness: int):
-    """Per document: a 64-bit name of its set, the set's size and its prefix under the first order."""
+    """Per document: a 64-bit name of its set, the set's size, its prefix under the first order and its parity cells."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_steps(batches):
             tokens, ends = shingle_sets(texts)
@@ -110,8 +129,9 @@ def _prefixes(levels: np.ndarray, likeness: int):
                 names.append(int((mix(scrambled[a:b].sum(keepdims=True) + np.uint64(n))).view(np.int64)[0]) if n else None)
                 prefixes.append(_prefix(tokens[a:b], keys[a:b], likeness))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("text_key"), pa.array(names, pa.int64()), pa.array(sizes, pa.int64()), _longs(prefixes)],
-                names=["doc_id", "text_key", "class", "n_shingles", "prefix"])
+                [batch.column("doc_id"), batch.column("text_key"), pa.array(names, pa.int64()), pa.array(sizes, pa.int64()), _longs(prefixes),
+                 *[pa.array(column) for column in parity_cells(tokens, ends).T]],
+                names=["doc_id", "text_key", "class", "n_shingles", "prefix", *_CELLS])
     return run
 
 
@@ -171,13 +191,31 @@ def _alike(likeness: int):
     return run
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, likeness: int) -> DataFrame:
+def _texts(docs: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFrame:
+    """(class, text) of the classes that a pair names. Texts take less room than their sets."""
+    named = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct()
+    chosen = stored(sets.select("class", "id", "text_key").join(named, "class", "left_semi"), "chosen-documents")
+    return stored(docs.withColumn("id", F.coalesce("doc_id", F.lit(0))).join(chosen, ["id", "text_key"])
+                  .dropDuplicates(["class"]).select("class", "text"), "class-texts")
+
+
+def _verified(pairs: DataFrame, docs: DataFrame, sets: DataFrame, likeness: int) -> DataFrame:
     """The pairs of classes (a, b) that link."""
+    texts = _texts(docs, sets, pairs)
     side = lambda end: texts.select(F.col("class").alias(end), F.col("text").alias(f"text_{end}"))
-    # Only texts that a pair names travel to the second join.
-    named = side("b").join(pairs.select("b").distinct(), "b", "left_semi")
-    both = pairs.select("a", "b").join(side("a"), "a").join(named, "b").select("a", "b", "text_a", "text_b")
-    return both.mapInArrow(_alike(likeness), "a long, b long")
+    both = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b")
+    return stored(both.mapInArrow(_alike(likeness), "a long, b long"), "links")
+
+
+def _differing_cells():
+    """In how many parity cells the sets of sides a and b differ."""
+    return reduce(Column.__add__, [F.bit_count(F.col(f"{c}_a").bitwiseXOR(F.col(f"{c}_b"))) for c in _CELLS])
+
+
+def _may_be_alike(likeness: int):
+    """Whether the sets of sides a and b can be alike, by their sizes and by the tokens that they differ in at least."""
+    a, b = F.col("n_shingles_a"), F.col("n_shingles_b")
+    return (F.least(a, b) * 100 >= F.greatest(a, b) * likeness) & (_differing_cells() * (100 + likeness) <= (a + b) * (100 - likeness))
 
 
 def _enough_shared(shared: str, a: str, b: str, likeness: int):
@@ -206,10 +244,9 @@ def _other_prefixes(levels: np.ndarray, likeness: int):
 _OTHERS = [f"prefix_{order}" for order in range(1, ORDERS)]
 
 
-def _under_every_order(pairs: DataFrame, texts: DataFrame, levels: np.ndarray, likeness: int) -> DataFrame:
+def _under_every_order(pairs: DataFrame, docs: DataFrame, sets: DataFrame, levels: np.ndarray, likeness: int) -> DataFrame:
     """The candidates of the first order whose prefixes also meet under every other one."""
-    classes = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct()
-    prefixes = stored(texts.join(classes, "class").select("class", "text").mapInArrow(
+    prefixes = stored(_texts(docs, sets, pairs).mapInArrow(
         _other_prefixes(levels, likeness), "class long, " + ", ".join(f"{c} array<long>" for c in _OTHERS)), "other-prefixes")
     side = lambda end: prefixes.select(F.col("class").alias(end), *[F.col(c).alias(f"{c}_{end}") for c in _OTHERS])
     meet = pairs.join(side("a"), "a").join(side("b"), "b")
@@ -225,44 +262,47 @@ def _groups(docs: DataFrame, likeness: int, leader_rounds: int = 2) -> DataFrame
     members = stored(docs.mapInArrow(_prefixes(levels, likeness), _SETS), "shingle-prefixes")
 
     # Prefix tokens that more than one document holds, then those of more than one class: copies of one class don't count.
-    postings = members.where("class is not null").select("class", "n_shingles", F.explode("prefix").alias("token"))
+    postings = members.where("class is not null").select("class", F.explode("prefix").alias("token"))
     repeated = postings.groupBy("token").count().where("count > 1")
     postings = stored(postings.join(repeated, "token", "left_semi").distinct(), "repeated-tokens")
     met = postings.groupBy("token").count().where("count > 1")
     postings = stored(postings.join(met, "token", "left_semi"), "shared-tokens")
 
-    # The text of one document of each of those classes. Texts take less room than their sets.
-    chosen = (members.groupBy("class").agg(F.min(F.struct(F.coalesce("doc_id", F.lit(0)).alias("id"), "text_key")).alias("one"))
-              .join(postings.select("class").distinct(), "class", "left_semi").select("class", "one.*"))
-    texts = stored(docs.withColumn("id", F.coalesce("doc_id", F.lit(0))).join(chosen, ["id", "text_key"])
-                   .dropDuplicates(["id", "text_key"]).select("class", "text"), "class-texts")
+    # Size, parities and one document of each of those classes.
+    one = F.min(F.struct(F.coalesce("doc_id", F.lit(0)).alias("id"), "text_key")).alias("one")
+    sets = stored(members.join(postings.select("class").distinct(), "class", "left_semi").groupBy("class").agg(
+        one, *[F.first(c).alias(c) for c in ("n_shingles", *_CELLS)]).select("class", "one.*", "n_shingles", *_CELLS), "sets")
+    side = lambda end: sets.select(F.col("class").alias(end), *[F.col(c).alias(f"{c}_{end}") for c in ("n_shingles", *_CELLS)])
 
     links, groups = None, None
-    for at in range(leader_rounds):
-        # Of the leaders that it meets at its least tokens, each class proposes the one it meets most often.
-        rows = postings.withColumn("group", F.col("class")) if groups is None else _grouped(postings, groups)
-        seeds = [at * LEADERS + k for k in range(LEADERS)]
+    for at in range(0, leader_rounds * LEADERS, LEADERS):
+        # Of the leaders that it meets at its least tokens, each class proposes the one that it differs least from.
+        rows = _grouped(postings, groups)
+        seeds = range(at, at + LEADERS)
         least = rows.groupBy("class", "group").agg(*[F.min(F.struct(F.xxhash64("token", F.lit(k)), "token")).alias(f"least_{k}") for k in seeds])
         least = stored(least.select("class", "group", F.explode(F.array(*[F.col(f"least_{k}.token") for k in seeds])).alias("token")), "least-tokens")
-        leader = least.groupBy("token").agg(F.min(F.struct("group", "class")).alias("lead"), F.max("group").alias("high"))
-        proposed = (least.join(leader.where("lead.group < high"), "token").where("group <> lead.group")
-                    .groupBy(F.col("class").alias("a"), F.col("lead.class").alias("b")).count()
-                    .groupBy("a").agg(F.max(F.struct("count", "b")).alias("best")).select("a", F.col("best.b").alias("b")))
-        found = stored(_verified(stored(proposed, "candidates"), texts, likeness), "links")
+        # Other leaders in every round, each class as likely as any other.
+        leader = least.groupBy("token").agg(F.min(F.struct(F.xxhash64("class", F.lit(at)), "group", "class")).alias("lead"))
+        met = (least.join(leader, "token").where("group <> lead.group")
+               .select(F.col("class").alias("a"), F.col("lead.class").alias("b")).distinct())
+        proposed = (met.join(side("a"), "a").join(side("b"), "b").where(_may_be_alike(likeness))
+                    .groupBy("a").agg(F.min(F.struct(_differing_cells().alias("apart"), "b")).alias("best")).select("a", F.col("best.b").alias("b")))
+        found = _verified(stored(proposed, "candidates"), docs, sets, likeness)
         links = found if links is None else links.unionByName(found)
         groups = stored(components(links), "link-groups")
 
     # Classes that are still apart: every pair that shares a prefix token under each order.
     rows = _grouped(postings, groups)
     apart = rows.groupBy("token").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-    rows = stored(rows.join(apart.select("token"), "token"), "apart-tokens")
-    end = lambda name: rows.select("token", *[F.col(c).alias(f"{c}_{name}") for c in ("class", "group", "n_shingles")])
-    pairs = (end("a").join(end("b"), "token").where("group_a < group_b")
+    rows = stored(rows.join(apart.select("token"), "token").join(sets.drop("id", "text_key"), "class"), "apart-tokens")
+    end = lambda name: rows.select("token", *[F.col(c).alias(f"{c}_{name}") for c in ("class", "group", "n_shingles", *_CELLS)])
+    a, b = end("a"), end("b")
+    pairs = (a.join(b, (a.token == b.token) & (F.col("group_a") < F.col("group_b")) & _may_be_alike(likeness))
              .groupBy(F.col("class_a").alias("a"), F.col("class_b").alias("b"))
              .agg(F.count("*").alias("count"), F.first("n_shingles_a").alias("size_a"), F.first("n_shingles_b").alias("size_b"))
              .where(_enough_shared("count", "size_a", "size_b", likeness)).select("a", "b"))
-    pairs = _under_every_order(stored(pairs, "candidates"), texts, levels, likeness)
-    last = _verified(stored(pairs, "candidates"), texts, likeness)
+    pairs = _under_every_order(stored(pairs, "candidates"), docs, sets, levels, likeness)
+    last = _verified(stored(pairs, "candidates"), docs, sets, likeness)
     groups = stored(components(links.unionByName(last)), "link-groups")
 
     return members.select("doc_id", "text_key", "n_shingles", "class").join(
@@ -298,7 +338,10 @@ def without_copies(docs: DataFrame, likeness: int = LIKENESS) -> DataFrame:
     return one_each.select("row.*").unionByName(rows.where("not worded").select("row.*"))
 
 
-def _grouped(postings: DataFrame, groups: DataFrame) -> DataFrame:
+def _grouped(postings: DataFrame, groups: DataFrame | None) -> DataFrame:
+    """The postings with the group of each class; a class without links is a group of its own."""
+    if groups is None:
+        return postings.withColumn("group", F.col("class"))
     known = groups.select(F.col("node").alias("class"), F.col("component").alias("_group"))
     return postings.join(known, "class", "left").withColumn("group", F.coalesce("_group", "class")).drop("_group")
 
