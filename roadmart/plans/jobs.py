@@ -415,23 +415,28 @@ def sweep_baskets(spark: SparkSession, folder: str) -> DataFrame:
     return baskets(spark, folder, tuple(mining.selection_columns()))
 
 
-def mined_itemsets(spark: SparkSession, folder: str) -> tuple[DataFrame, int]:
-    """Frequent itemsets over the all-selection baskets and the basket count, mined once per session.
+def mined_itemsets(spark: SparkSession, folder: str, columns: tuple[str, ...] | None = None) -> tuple[DataFrame, int]:
+    """Frequent itemsets over baskets of the columns and the basket count, mined once per session.
 
-    Every selection's itemsets (the default one included) are an exact
-    restriction of these, so one FP-growth fit serves all rule jobs.
+    Without columns, the baskets hold those of all selections. Every selection's
+    itemsets are an exact restriction of these, so one fit serves the whole sweep.
     """
-    key = _inputs(spark, folder)
+    columns = columns or tuple(mining.selection_columns())
+    key = (*_inputs(spark, folder), columns)
     if key not in _ITEMSETS:
-        b = sweep_baskets(spark, folder)
+        b = baskets(spark, folder, columns)
         n = b.count()
         _ITEMSETS[key] = (mining.frequent_itemsets(b, mining.MIN_SUPPORT, n), n)
     return _ITEMSETS[key]
 
 
 def _default_itemsets(spark: SparkSession, folder: str) -> tuple[DataFrame, int]:
-    itemsets, n = mined_itemsets(spark, folder)
-    return mining.restrict_itemsets(itemsets, mining.select_features(*mining.DEFAULT_OPTIONS)), n
+    """Itemsets of the default selection: cut from those of the sweep where the session has them, else mined alone."""
+    columns = tuple(mining.select_features(*mining.DEFAULT_OPTIONS))
+    if (*_inputs(spark, folder), tuple(mining.selection_columns())) in _ITEMSETS:
+        itemsets, n = mined_itemsets(spark, folder)
+        return mining.restrict_itemsets(itemsets, columns), n
+    return mined_itemsets(spark, folder, columns)
 
 
 def frequent_itemsets(spark: SparkSession, folder: str) -> DataFrame:
