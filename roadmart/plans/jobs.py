@@ -149,8 +149,8 @@ def release_changes(spark: SparkSession, folder: str) -> DataFrame:
 def release_snapshot_as_of(spark: SparkSession, folder: str,
                            as_of: dt.datetime = dt.datetime(2020, 1, 1, tzinfo=dt.timezone.utc)) -> DataFrame:
     ts = F.lit(as_of).cast("timestamp")
-    snap = snapshot_as_of(RawTables(spark, folder).crash_sheet(), ts)
-    return snap.select("crash_id", "state", "year", "month", "number_fatalities", "release_ts", "source_file", "row_num")
+    shown = ("crash_id", "state", "year", "month", "number_fatalities", "release_ts", "source_file", "row_num")
+    return snapshot_as_of(RawTables(spark, folder).crash_sheet().select(*shown), ts)
 
 
 def death_toll_revisions(spark: SparkSession, folder: str) -> DataFrame:
