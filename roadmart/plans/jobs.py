@@ -48,7 +48,7 @@ from roadmart.sources.lookups import (
     population_headers as _population_headers,
     population_lookup as _population_lookup,
 )
-from roadmart.sources.sheets import CRASH_TEXT_COLUMNS, RawTables
+from roadmart.sources.sheets import CRASH_TEXT_COLUMNS, FATALITY_TEXT_COLUMNS, RawTables
 from roadmart.sources.sinks import export_tables, write_csv
 
 _BUILDS: dict[tuple, Warehouse] = {}
@@ -128,9 +128,17 @@ def clean_fatalities(spark: SparkSession, folder: str) -> DataFrame:
     return clean_records(fatality_current(spark, folder), FATALITY_RULES)
 
 
+def _filled_cells(sheet: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The sheet with the texts of the columns cut to true, and NULL where there is none."""
+    return sheet.withColumns({c: F.when(F.col(c).isNotNull(), True) for c in columns})
+
+
 def empty_columns(spark: SparkSession, folder: str) -> DataFrame:
-    return empty_columns_frame(crash_current(spark, folder), "crash").unionByName(
-        empty_columns_frame(fatality_current(spark, folder), "fatality"))
+    """Columns without a value in the current rows, which are chosen without moving any text."""
+    raw = RawTables(spark, folder)
+    crashes = latest_row_per_key(_filled_cells(raw.crash_sheet(), CRASH_TEXT_COLUMNS))
+    deaths = latest_release_rows(_filled_cells(raw.fatality_sheet(), FATALITY_TEXT_COLUMNS))
+    return empty_columns_frame(crashes, "crash").unionByName(empty_columns_frame(deaths, "fatality"))
 
 
 cleaning_audit = _both_sheets(_cleaning_audit)
