@@ -19,6 +19,7 @@ from roadmart.operators.checks import check_column_types, check_foreign_keys, ch
 from roadmart.operators.cleaning import CRASH_RULES, FATALITY_RULES, clean_records, empty_columns_frame
 from roadmart.operators.cleaning import cleaning_audit as _cleaning_audit
 from roadmart.operators.cleaning import cleaning_rejects as _cleaning_rejects
+from roadmart.operators.cleaning import empty_columns as find_empty_columns
 from roadmart.operators.releases import (
     death_toll_revisions as _death_toll_revisions,
     latest_release_rows,
@@ -120,25 +121,32 @@ def fatality_current(spark: SparkSession, folder: str) -> DataFrame:
     return latest_release_rows(RawTables(spark, folder).fatality_sheet())
 
 
-def clean_crashes(spark: SparkSession, folder: str) -> DataFrame:
-    return clean_records(crash_current(spark, folder), CRASH_RULES)
+def _filled_cells(sheet: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The sheet with the texts of the columns cut to true, and NULL where there is none."""
+    return sheet.withColumns({c: F.when(F.col(c).isNotNull(), True) for c in columns})
 
 
-def clean_fatalities(spark: SparkSession, folder: str) -> DataFrame:
-    return clean_records(fatality_current(spark, folder), FATALITY_RULES)
+def _filled_crashes(spark: SparkSession, folder: str) -> DataFrame:
+    """The current crashes, chosen without moving any text: enough to find empty columns."""
+    return latest_row_per_key(_filled_cells(RawTables(spark, folder).crash_sheet(), CRASH_TEXT_COLUMNS))
 
 
-def _filled_cells(sheet: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The sheet with the texts of the columns cut to true, and NULL where there is none."""
-    return sheet.withColumns({c: F.when(F.col(c).isNotNull(), True) for c in columns})
+def _filled_fatalities(spark: SparkSession, folder: str) -> DataFrame:
+    """The current fatality rows, chosen without moving any text."""
+    return latest_release_rows(_filled_cells(RawTables(spark, folder).fatality_sheet(), FATALITY_TEXT_COLUMNS))
+
+
+def clean_crashes(spark: SparkSession, folder: str) -> DataFrame:
+    return clean_records(crash_current(spark, folder), CRASH_RULES, find_empty_columns(_filled_crashes(spark, folder)))
+
+
+def clean_fatalities(spark: SparkSession, folder: str) -> DataFrame:
+    return clean_records(fatality_current(spark, folder), FATALITY_RULES, find_empty_columns(_filled_fatalities(spark, folder)))
 
 
 def empty_columns(spark: SparkSession, folder: str) -> DataFrame:
-    """Columns without a value in the current rows, which are chosen without moving any text."""
-    raw = RawTables(spark, folder)
-    crashes = latest_row_per_key(_filled_cells(raw.crash_sheet(), CRASH_TEXT_COLUMNS))
-    deaths = latest_release_rows(_filled_cells(raw.fatality_sheet(), FATALITY_TEXT_COLUMNS))
-    return empty_columns_frame(crashes, "crash").unionByName(empty_columns_frame(deaths, "fatality"))
+    return empty_columns_frame(_filled_crashes(spark, folder), "crash").unionByName(
+        empty_columns_frame(_filled_fatalities(spark, folder), "fatality"))
 
 
 cleaning_audit = _both_sheets(_cleaning_audit)

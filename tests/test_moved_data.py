@@ -21,3 +21,12 @@ def test_empty_columns_are_found_without_their_texts(spark, tmp_path):
     assert not {("crash", "state"), ("fatality", "state")} & empty
     cut = jobs._filled_cells(rows, ["state", "notes"])
     assert dict(cut.dtypes)["state"] == dict(cut.dtypes)["notes"] == "boolean"
+
+
+def test_cleaning_finds_empty_columns_without_their_texts(spark, sf0001, monkeypatch):
+    seen = []
+    found = jobs.find_empty_columns
+    monkeypatch.setattr(jobs, "find_empty_columns", lambda rows: seen.append(dict(rows.dtypes)["state"]) or found(rows))
+    for job in (jobs.clean_crashes, jobs.clean_fatalities):
+        assert "state" in job(spark, sf0001).columns
+    assert seen == ["boolean", "boolean"]
