@@ -1,9 +1,10 @@
 """Association-rule mining over one basket per death.
 
-A basket holds 'column=value' items, at most one per selected column. The
-frequent itemsets come from Spark MLlib's parallel FP-growth, which counts
-items, shards conditional transactions by item group and grows each group's
-tree with map-side merging; nothing is collected to the driver. Rules and
+A basket holds 'column=value' items, at most one per selected column. Equal
+baskets are first counted together, so that the work of mining depends on how
+many different baskets there are. Pattern growth then runs per item: for every
+frequent item, the more frequent items beside it are counted up by Spark and
+mined in one task, which keeps each different combination once. Rules and
 their ranking are then ordinary DataFrame work on the (small) rule table.
 
 Support thresholds are applied exactly: an itemset is frequent when its count
@@ -19,7 +20,8 @@ from concurrent.futures import ThreadPoolExecutor
 from fractions import Fraction
 from itertools import product
 
-from pyspark.ml.fpm import FPGrowth
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -95,33 +97,67 @@ def min_count(n: int, support: Fraction | float) -> int:
     return max(1, math.ceil(s * n))
 
 
-def _fit(baskets: DataFrame, n: int, support: Fraction | float):
-    k = min_count(n, support)
-    # Spread the tree growth over every core of the cluster, however few files the baskets came from.
-    parallelism = baskets.sparkSession.sparkContext.defaultParallelism
-    items = baskets.select("items")
-    if items.rdd.getNumPartitions() < parallelism:
-        items = items.repartition(parallelism)
-    # FP-growth keeps itemsets with count >= ceil(minSupport * n); (k - 0.5) / n makes that exactly k.
-    fp = FPGrowth(itemsCol="items", minSupport=(k - 0.5) / n, minConfidence=0.0, numPartitions=parallelism)
-    return fp.fit(items)
+def counted_baskets(baskets: DataFrame, *by: str) -> DataFrame:
+    """Every different basket once (per value of the `by` columns), with the number of its copies; checkpointed."""
+    work_dir(baskets.sparkSession)
+    return baskets.where("items is not null").groupBy(*by, "items").agg(F.count(F.lit(1)).alias("copies")).checkpoint()
+
+
+def _growing(least: int):
+    """Grows the itemsets whose rarest item is the group's, from the more frequent items beside it."""
+    def grow(group: pa.Table) -> pa.Table:
+        last, before = group.column("last")[0].as_py(), group.column("before").combine_chunks()
+        sizes = before.value_lengths().to_numpy()
+        held = np.zeros((len(group), last - 1), bool)
+        held[np.repeat(np.arange(len(group)), sizes), before.flatten().to_numpy() - 1] = True
+        found: list[tuple[list[int], int]] = []
+
+        def extend(itemset: list[int], held: np.ndarray, copies: np.ndarray) -> None:
+            found.append((itemset, int(copies.sum())))
+            portions = range(0, len(held), 1 << 16)
+            counts = sum(copies[i:i + (1 << 16)] @ held[i:i + (1 << 16)].astype(float) for i in portions)
+            for item in np.flatnonzero(counts >= least):
+                inside = held[:, item]
+                extend([*itemset, int(item) + 1], held[inside, :item], copies[inside])
+
+        extend([last], held, group.column("copies").to_numpy().astype(float))
+        return pa.table({"ranks": pa.array([f[0] for f in found], pa.list_(pa.int64())), "freq": [f[1] for f in found]})
+    return grow
+
+
+def _mined(counted: DataFrame, n: int, support: Fraction | float) -> DataFrame:
+    """Frequent itemsets of counted baskets, of which there are n with copies."""
+    least = min_count(n, support)
+    single = counted.select(F.explode(F.array_distinct("items")).alias("item"), "copies").groupBy("item").agg(
+        F.sum("copies").alias("freq")).where(F.col("freq") >= least)
+    # At most (items per basket) / support items are frequent.
+    names = [r["item"] for r in single.orderBy(F.desc("freq"), "item").collect()]
+    if not names:
+        return counted.sparkSession.createDataFrame([], "items array<string>, freq bigint, support double")
+    known = F.lit(names)
+    ranks = F.filter(F.transform(F.array_distinct("items"), lambda x: F.array_position(known, x)), lambda r: r > 0)
+    ranked = counted.select(F.array_sort(ranks).alias("ranks"), "copies").groupBy("ranks").agg(F.sum("copies").alias("copies"))
+    beside = ranked.select("ranks", "copies", F.posexplode("ranks").alias("place", "last")).groupBy(
+        "last", F.slice("ranks", F.lit(1), F.col("place")).alias("before")).agg(F.sum("copies").alias("copies"))
+    # An explicit number of partitions: these few rows are much work, and would otherwise be merged into one task.
+    grown = beside.repartition(max(len(names), counted.sparkSession.sparkContext.defaultParallelism), "last").groupBy("last").applyInArrow(
+        _growing(least), "ranks array<bigint>, freq bigint")
+    return grown.select(
+        F.array_sort(F.transform("ranks", lambda r: F.element_at(known, r.cast("int")))).alias("items"), "freq",
+        (F.col("freq").cast("double") / F.lit(float(n))).alias("support"),
+    ).checkpoint()
 
 
 def frequent_itemsets(baskets: DataFrame, support: Fraction | float = MIN_SUPPORT, n: int | None = None) -> DataFrame:
     """Itemsets contained in at least support * n baskets, any length; items sorted.
 
     The itemsets are mined once and checkpointed, so every rule query over
-    them reuses the result instead of growing the trees again.
+    them reuses the result instead of mining again.
     """
     n = baskets.count() if n is None else n
     if n == 0:
         return baskets.sparkSession.createDataFrame([], "items array<string>, freq bigint, support double")
-    work_dir(baskets.sparkSession)
-    model = _fit(baskets, n, support)
-    return model.freqItemsets.select(
-        F.array_sort("items").alias("items"), F.col("freq").cast("bigint"),
-        (F.col("freq").cast("double") / F.lit(float(n))).alias("support"),
-    ).checkpoint()
+    return _mined(counted_baskets(baskets), n, support)
 
 
 def rules_from_itemsets(itemsets: DataFrame, n: int, consequent_prefix: str | None = None,
@@ -284,7 +320,7 @@ def rules_by_group(baskets: DataFrame, group_prefix: str, k: int = 10,
 
     The group is the value of the basket's `group_prefix` item (such as
     'state='), which is removed from the basket; baskets without it are left
-    out. Each group is one distributed FP-growth fit over that group's rows.
+    out. Each group is mined over its own rows.
     """
     tagged = baskets.select(
         F.try_element_at(F.filter("items", lambda x: x.startswith(group_prefix)), F.lit(1)).alias("_g"),

@@ -150,3 +150,15 @@ def test_sweep_from_one_fit_equals_separate_fits(spark):
         expected = [tuple(r) for r in mining.targeted_rules(alone, 20, n=400).collect()]
         got = [tuple(r)[1:] for r in swept if r["combo"] == combo]
         assert sorted(got) == sorted(expected)
+
+
+def test_mining_works_on_different_baskets_not_on_their_copies(spark, monkeypatch):
+    # Baskets are made up for the test: four different ones, a thousand copies of each.
+    df = spark.range(4000).selectExpr("id fact_person_fatality_id", "array(concat('a=', id % 2), concat('b=', id % 4)) items")
+    seen = []
+    mined = mining._mined
+    monkeypatch.setattr(mining, "_mined", lambda counted, n, support: seen.append(counted.count()) or mined(counted, n, support))
+    got = {tuple(r["items"]): r["freq"] for r in mining.frequent_itemsets(df, Fraction(1, 4)).collect()}
+    assert seen == [4]
+    assert got == {("a=0",): 2000, ("a=1",): 2000, **{(f"b={i}",): 1000 for i in range(4)},
+                   **{(f"a={i % 2}", f"b={i}"): 1000 for i in range(4)}}
