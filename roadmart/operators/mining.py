@@ -320,18 +320,21 @@ def rules_by_group(baskets: DataFrame, group_prefix: str, k: int = 10,
 
     The group is the value of the basket's `group_prefix` item (such as
     'state='), which is removed from the basket; baskets without it are left
-    out. Each group is mined over its own rows.
+    out. The baskets are read once, to count equal ones; each group is then
+    mined from its different baskets.
     """
     tagged = baskets.select(
         F.try_element_at(F.filter("items", lambda x: x.startswith(group_prefix)), F.lit(1)).alias("_g"),
         F.filter("items", lambda x: ~x.startswith(group_prefix)).alias("items"),
     ).where(F.col("_g").isNotNull()).select(F.substr(F.col("_g"), F.lit(len(group_prefix) + 1)).alias("group"), "items")
-    counts = {r["group"]: r["n"] for r in tagged.groupBy("group").agg(F.count(F.lit(1)).alias("n")).collect()}
+    counted = counted_baskets(tagged, "group")
+    counts = {r["group"]: r["n"] for r in counted.groupBy("group").agg(F.sum("copies").alias("n")).collect()}
     if groups is None:
         groups = list(counts)
     def mine(g: str) -> DataFrame:
-        part = targeted_rules(tagged.where(F.col("group") == g).select("items"), k, n=counts[g])
-        return part.select(F.lit(g).alias("group"), "*")
+        itemsets = _mined(counted.where(F.col("group") == g), counts[g], MIN_SUPPORT)
+        rules = top_rules(targeted(rules_from_itemsets(itemsets, counts[g], TARGET_PREFIX)), k)
+        return rules.select(F.lit(g).alias("group"), "*")
 
     tasks = [(mine, (g,)) for g in sorted(groups) if counts.get(g)]
     if not tasks:

@@ -162,3 +162,14 @@ def test_mining_works_on_different_baskets_not_on_their_copies(spark, monkeypatc
     assert seen == [4]
     assert got == {("a=0",): 2000, ("a=1",): 2000, **{(f"b={i}",): 1000 for i in range(4)},
                    **{(f"a={i % 2}", f"b={i}"): 1000 for i in range(4)}}
+
+
+def test_groups_are_mined_from_one_count_of_the_baskets(spark, monkeypatch):
+    # Baskets are made up for the test.
+    df = spark.range(600).selectExpr(
+        "id fact_person_fatality_id", "array('road_user=Driver', concat('state=', id % 3), concat('t=', id % 2)) items")
+    calls = []
+    count = mining.counted_baskets
+    monkeypatch.setattr(mining, "counted_baskets", lambda *a: calls.append(a) or count(*a))
+    got = mining.rules_by_group(df, "state=", k=5).collect()
+    assert len(calls) == 1 and {r["group"] for r in got} == {"0", "1", "2"}
