@@ -161,15 +161,24 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, shard: int = SHA
 
     asked = usable[1].distinct().withColumn("size", F.size("embedding"))
     blocks = asked.count() // QUERY_BLOCK + 1
-    packed = asked.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks))).groupBy("size", "block").applyInArrow(
-        _packed, "size int, query_ids array<long>, queries binary")
-    every = packed.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))).withColumn("shard", named("size", "part"))
-    found = index.join(every, "shard").select("ids", "vectors", "graph", "entries", "query_ids", "queries").mapInArrow(
+    packed = stored(asked.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks))).groupBy("size", "block").applyInArrow(
+        _packed, "size int, query_ids array<long>, queries binary"), "query-blocks")
+    found = _every_pair(index, packed, shards).select("ids", "vectors", "graph", "entries", "query_ids", "queries").mapInArrow(
         _found(k), "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
+def _every_pair(index: DataFrame, packed: DataFrame, shards: int) -> DataFrame:
+    """Every shard beside every block of queries of its vectors' length.
+
+    The blocks are never multiplied by the shards before they meet: that table
+    grows with the square of the vectors, but looks small enough to broadcast.
+    """
+    same_length = F.col("shard").startswith(F.concat(F.col("size").cast("string"), F.lit("-")))
+    return index.repartition(shards).crossJoin(packed).where(same_length)
+
+
 def _usable(df: DataFrame) -> DataFrame:
     whole = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
     return df.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding").where("vec_id is not null").where(
