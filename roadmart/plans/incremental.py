@@ -32,6 +32,11 @@ def _max_id(df: DataFrame, id_col: str) -> int:
     return df.agg(F.max(id_col)).first()[0] or 0
 
 
+def _written_keys(rows: DataFrame, path: str) -> DataFrame:
+    """The crashes of the rows, written first: few ones are then broadcast, and no whole sheet or fact is moved to meet them."""
+    return broadcast_if_small(W._write(rows.select("crash_id").distinct(), path))
+
+
 def _by_tuple(rows: DataFrame, tuples: DataFrame, pairs: Sequence[tuple[str, str]], how: str) -> DataFrame:
     """Semi or anti join of rows with tuples on (row column, tuple column) pairs, NULL equal to NULL."""
     keys = tuples.select(*[F.col(d).alias(f"_k{i}") for i, (_, d) in enumerate(pairs)]).distinct()
@@ -65,14 +70,14 @@ def refresh_warehouse(
     (table_name, rows_deleted, rows_inserted, row_count).
     """
     stages = dict(wh.stages)
-    touched_c = crash_rows.select("crash_id").distinct()
-    touched_f = fatality_rows.select("crash_id").distinct()
+    stage = f"{folder}/_stages"
+    touched_c = _written_keys(crash_rows, f"{stage}/touched_crashes")
+    touched_f = _written_keys(fatality_rows, f"{stage}/touched_fatalities")
 
     cc_old = stages["crash_current"]
     cc_touched = latest_row_per_key(cc_old.join(touched_c, "crash_id", "left_semi").unionByName(crash_rows))
     fc_old = stages["fatality_current"]
     fc_touched = latest_release_rows(fc_old.join(touched_f, "crash_id", "left_semi").unionByName(fatality_rows))
-    stage = f"{folder}/_stages"
     cc_touched = W._write(cc_touched, f"{stage}/crash_touched")
     fc_touched = W._write(fc_touched, f"{stage}/fatality_touched")
     clean_c_new = W._write(clean_records(cc_touched, CRASH_RULES, wh.dropped["crash"]), f"{stage}/clean_crash_touched")
@@ -136,7 +141,7 @@ def refresh_warehouse(
     deleted = old_crash.count() - kept_crash.count()
     report.append(("fact_fatal_crash", deleted, new_crash.count(), tables["fact_fatal_crash"].count()))
 
-    touched_f = W._write(reduce(DataFrame.union, looked_up_again).distinct(), f"{stage}/crashes_looked_up")
+    touched_f = _written_keys(reduce(DataFrame.union, [df.select("crash_id") for df in looked_up_again]), f"{stage}/crashes_looked_up")
     clean_f_new = f_src[2].join(touched_f, "crash_id", "left_semi")
     old_person = tables["fact_person_fatality"]
     start = _max_id(old_person, "fact_person_fatality_id")
