@@ -50,14 +50,18 @@ def number_rows_in_order(
     row_col: str = "row_num",
     block_rows: int = 1 << 20,
     broadcast_rows: int = 200_000,
+    places: DataFrame | None = None,
 ) -> DataFrame:
     """Add `id_col`: the 1-based position of each row in (file_col, row_col) order.
 
     (file_col, row_col) must be unique. Each window partition holds at most
     `block_rows` rows, so one huge source file is spread over many tasks.
+    `places` may name a cheaper table with the same rows' file_col and row_col,
+    from which the blocks are then counted.
     """
-    blocked = df.withColumn("_blk", F.floor(F.col(row_col) / F.lit(block_rows)))
-    sizes = blocked.groupBy(file_col, "_blk").agg(F.count(F.lit(1)).alias("_n"))
+    block = F.floor(F.col(row_col) / F.lit(block_rows)).alias("_blk")
+    blocked = df.select("*", block)
+    sizes = (df if places is None else places).groupBy(file_col, block).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy(file_col, "_blk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(file_col, "_blk", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
     local = F.row_number().over(Window.partitionBy(file_col, "_blk").orderBy(row_col))

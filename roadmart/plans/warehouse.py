@@ -174,9 +174,10 @@ def fact_person_fatality(clean_fatalities: DataFrame, dims: Mapping[str, DataFra
     """One row per clean fatality, numbered in source order, with eight dimension keys.
 
     Crash attributes come from the fatality row itself; a combination that no
-    clean crash has gives a NULL key and the row stays.
+    clean crash has gives a NULL key and the row stays. The texts are looked up
+    before the rows are numbered, so that only keys are moved.
     """
-    df = number_rows_in_order(with_columns(clean_fatalities, FATALITY_CLEAN_COLUMNS), "fact_person_fatality_id")
+    df = with_columns(clean_fatalities, FATALITY_CLEAN_COLUMNS)
     for name, pairs, id_col in (
         ("dim_date", DATE_KEY, "date_id"), ("dim_holiday", HOLIDAY_KEY, "holiday_id"),
         ("dim_person", PERSON_KEY, "person_id"), ("dim_location", LOCATION_KEY, "location_id"),
@@ -184,10 +185,9 @@ def fact_person_fatality(clean_fatalities: DataFrame, dims: Mapping[str, DataFra
         ("dim_crash_type", CRASH_TYPE_KEY, "crash_type_id"), ("dim_time", TIME_KEY, "time_of_day_id"),
     ):
         df = lookup_key(df, dims[name], pairs, id_col, checked=checked)
-    return df.select(
-        "fact_person_fatality_id", "crash_id", "date_id", "holiday_id", "person_id", "location_id", "road_id",
-        "vehicle_id", "crash_type_id", "time_of_day_id", F.lit(1).cast("int").alias("fatality_count"),
-    )
+    keys = ["crash_id", "date_id", "holiday_id", "person_id", "location_id", "road_id", "vehicle_id", "crash_type_id", "time_of_day_id"]
+    numbered = number_rows_in_order(df.select(*keys, "source_file", "row_num"), "fact_person_fatality_id", places=clean_fatalities)
+    return numbered.select("fact_person_fatality_id", *keys, F.lit(1).cast("int").alias("fatality_count"))
 
 
 def in_date_ranges(fact: DataFrame) -> DataFrame:

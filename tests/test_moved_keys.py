@@ -2,7 +2,8 @@
 
 from pyspark.sql import functions as F
 
-from roadmart.plans import incremental
+from roadmart.plans import incremental, jobs
+from roadmart.plans import warehouse as plan
 from roadmart.session import scratch_path
 
 
@@ -10,6 +11,15 @@ def _plan(df):
     return df._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_person_facts_are_numbered_after_their_texts_are_looked_up(spark, sf0001):
+    built = jobs.warehouse(spark, sf0001)
+    fact = plan.fact_person_fatality(built["clean_fatalities"], built.dims(), checked=True)
+    window = _plan(fact).split("Window [", 1)[1]
+    assert "Join LeftOuter" in window
+    assert fact.exceptAll(built["fact_person_fatality"]).count() == 0
+    assert fact.count() == built["fact_person_fatality"].count()
+
+
 def test_few_touched_crashes_are_broadcast(spark):
     # Rows are made up for the test.
     touched = incremental._written_keys(spark.range(50).select((F.col("id") % 7).alias("crash_id")), scratch_path(spark, "touched"))
