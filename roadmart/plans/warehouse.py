@@ -29,6 +29,7 @@ from roadmart.operators.cleaning import (
 from roadmart.operators.joins import BROADCAST_ROWS, broadcast_if_small, lookup_key
 from roadmart.operators.keys import number_by_first_seen, number_in_sort_order, number_rows_in_order
 from roadmart.operators.releases import latest_release_rows, latest_row_per_key
+from roadmart.session import fit_generated_methods
 from roadmart.sources.lookups import dwelling_lookup, population_lookup
 from roadmart.sources.sheets import RawTables
 
@@ -279,6 +280,7 @@ class CleanSheet:
 def clean_sheet(current: DataFrame, rules: CleaningRules, folder: str) -> CleanSheet:
     """Write the current and the clean rows of one sheet under the new folder."""
     observed = Observation("current")
+    fit_generated_methods(current.sparkSession)
     rows = _write(_observe_counts(current, observed), f"{folder}/current")
     dropped = _empty_from(observed, rows.columns)
     return CleanSheet(rows, _write(clean_records(rows, rules, dropped), f"{folder}/clean"), dropped)
@@ -301,6 +303,7 @@ def build_warehouse(
     Besides the ten tables it writes the cleaning audit and the quarantined
     rows; the current and clean sheets are written under `folder/_stages`.
     """
+    fit_generated_methods(spark)
     populations = population_lookup(raw.population_cells())
     dwellings = dwelling_lookup(raw.dwelling_lines())
     require_unique_names(populations, dwellings)

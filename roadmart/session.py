@@ -11,6 +11,20 @@ from pyspark.sql import SparkSession
 
 _LOCAL_WORK: dict[str, str] = {}
 
+METHOD_LIMIT = "spark.sql.codegen.hugeMethodLimit"
+#: The JVM never compiles a larger method; it interprets its bytecode, row by row.
+COMPILED_BYTES = 8000
+
+
+def fit_generated_methods(spark: SparkSession) -> None:
+    """Let the session generate no method for a whole stage that the JVM would not compile.
+
+    The cleaning projection is one. Spark then runs its expressions in smaller
+    methods. A lower limit of the session stays.
+    """
+    if int(spark.conf.get(METHOD_LIMIT)) > COMPILED_BYTES:
+        spark.conf.set(METHOD_LIMIT, str(COMPILED_BYTES))
+
 
 def local_session(app_name: str = "roadmart", cores: str = "*", shuffle_partitions: int = 8) -> SparkSession:
     """A local session configured the way the jobs expect (UTC, AQE, no UI)."""
@@ -22,9 +36,7 @@ def local_session(app_name: str = "roadmart", cores: str = "*", shuffle_partitio
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
-        # Fall back from whole-stage code generation when a generated method is
-        # too large for the JIT compiler (the cleaning projection is one).
-        .config("spark.sql.codegen.hugeMethodLimit", "8000")
+        .config(METHOD_LIMIT, str(COMPILED_BYTES))
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", os.environ.get("ROADMART_DRIVER_MEMORY", "8g"))

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from roadmart.plans import incremental, jobs
 from roadmart.plans import warehouse as plan
-from roadmart.session import scratch_path
+from roadmart.session import COMPILED_BYTES, METHOD_LIMIT, fit_generated_methods, scratch_path
 
 
 def _plan(df):
@@ -25,3 +25,14 @@ def test_few_touched_crashes_are_broadcast(spark):
     touched = incremental._written_keys(spark.range(50).select((F.col("id") % 7).alias("crash_id")), scratch_path(spark, "touched"))
     assert touched.count() == 7
     assert "strategy=broadcast" in _plan(spark.range(100).withColumnRenamed("id", "crash_id").join(touched, "crash_id", "left_anti"))
+
+
+def test_generated_methods_fit_the_compiler_and_a_lower_limit_stays(spark):
+    before = spark.conf.get(METHOD_LIMIT)
+    try:
+        for given, expected in ((65535, COMPILED_BYTES), (4000, 4000)):
+            spark.conf.set(METHOD_LIMIT, str(given))
+            fit_generated_methods(spark)
+            assert int(spark.conf.get(METHOD_LIMIT)) == expected
+    finally:
+        spark.conf.set(METHOD_LIMIT, before)
