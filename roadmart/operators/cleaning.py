@@ -19,6 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadmart.session import fit_generated_methods
 from roadmart.sources.sheets import RELEASE_COLUMNS
 
 # Cell texts that mean "no value" anywhere in a sheet (exact, case-sensitive).
@@ -167,6 +168,7 @@ def clean_records(df: DataFrame, rules: CleaningRules, drop: Sequence[str] | Non
     `drop` lists the empty columns (rule 1); when omitted they are found with
     one aggregate pass over `df`.
     """
+    fit_generated_methods(df.sparkSession)
     if drop is None:
         drop = empty_columns(df)
     kept_cols = df.drop(*drop)

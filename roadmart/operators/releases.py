@@ -23,14 +23,43 @@ def _newest_first_key(ts_col: str, order: Sequence[str]) -> Column:
     return F.struct((-F.unix_micros(F.col(ts_col))).alias("_neg_ts"), *[F.col(c) for c in order])
 
 
+def _with_place(table: DataFrame, *columns: str) -> DataFrame:
+    """Columns of a Parquet table and where each row is stored: a 64-bit hash of the file's path, and the row in the file."""
+    return table.select(*columns, F.xxhash64("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_place"))
+
+
+def _by_place(table: DataFrame, places: DataFrame, keep: bool) -> DataFrame:
+    """Only the rows of the Parquet table that are stored at `places` (_file, _place), or all others.
+
+    The places are marked as bits, 64 rows to a word and 64 words to a row of
+    the marks. They are broadcast, as they take a few bits per row of the
+    table, and no row of the table itself is moved.
+    """
+    words = places.groupBy("_file", F.expr("_place div 64").alias("_word")).agg(
+        F.expr("bit_or(shiftleft(1L, cast(_place % 64 as int)))").alias("_bits"))
+    marks = words.groupBy("_file", F.expr("_word div 64").alias("_block")).agg(
+        F.map_from_entries(F.collect_list(F.struct(F.expr("_word % 64"), "_bits"))).alias("_marks"))
+    placed = _with_place(table, *table.columns).withColumn("_block", F.expr("_place div 4096"))
+    bit = F.coalesce(F.expr("getbit(try_element_at(_marks, _place div 64 % 64), cast(_place % 64 as int))"), F.lit(0))
+    return placed.join(F.broadcast(marks), ["_file", "_block"], "left").where(bit == int(keep)).select(*table.columns)
+
+
 def latest_row_per_key(
-    df: DataFrame, key: str = "crash_id", ts_col: str = "release_ts", order: Sequence[str] = SOURCE_ORDER
+    df: DataFrame, key: str = "crash_id", ts_col: str = "release_ts", order: Sequence[str] = SOURCE_ORDER, stored: bool = False
 ) -> DataFrame:
     """One row per key: the row of the newest release, first in source order on ties.
 
     The whole row is taken from that release, so a later NULL replaces an
     earlier value. The result does not depend on partitioning or file order.
+
+    With `stored`, `df` holds rows of a Parquet table, each at most once. The
+    replaced rows are then found by their keys alone and left out where they
+    are stored, so that whole rows are neither moved nor sorted.
     """
+    if stored:
+        newest_first = Window.partitionBy(key).orderBy(F.col(ts_col).desc_nulls_first(), *order, "_file", "_place")
+        ranked = _with_place(df, key, ts_col, *order).withColumn("_rank", F.row_number().over(newest_first))
+        return _by_place(df, ranked.where("_rank > 1"), keep=False)
     cols = df.columns
     picked = df.groupBy(key).agg(
         F.min_by(F.struct(*[F.col(c) for c in cols]), _newest_first_key(ts_col, order)).alias("_row")
@@ -38,7 +67,7 @@ def latest_row_per_key(
     return picked.select(*[F.col(f"_row.{c}").alias(c) for c in cols])
 
 
-def latest_release_rows(df: DataFrame, key: str = "crash_id", ts_col: str = "release_ts") -> DataFrame:
+def latest_release_rows(df: DataFrame, key: str = "crash_id", ts_col: str = "release_ts", stored: bool = False) -> DataFrame:
     """Every row of each key's newest release; identical rows stay separate.
 
     The newest release per key is a hash aggregate (combined map-side), and
@@ -47,8 +76,15 @@ def latest_release_rows(df: DataFrame, key: str = "crash_id", ts_col: str = "rel
     execution splits, instead of one window partition that a single task sorts.
     The keys are joined by hash and never broadcast: there is one per crash, which
     the planner takes for few bytes because the sheets' files are so compact.
+
+    With `stored`, `df` holds rows of a Parquet table, each at most once, and
+    only keys are moved, as in `latest_row_per_key`.
     """
     newest = df.groupBy(key).agg(F.max(ts_col).alias("_newest_ts")).withColumnRenamed(key, "_newest_key")
+    if stored:
+        placed, older = _with_place(df, key, ts_col), F.col(ts_col) < F.col("_newest_ts")
+        replaced = placed.join(newest.hint("shuffle_hash"), (F.col(key) == F.col("_newest_key")) & older)
+        return _by_place(df.where(F.col(key).isNotNull() & F.col(ts_col).isNotNull()), replaced, keep=False)
     cond = (df[key] == newest["_newest_key"]) & (df[ts_col] == newest["_newest_ts"])
     return df.join(newest.hint("shuffle_hash"), cond, "left_semi")
 
@@ -72,13 +108,25 @@ def late_rows(sheet: DataFrame, max_months: int = 12) -> DataFrame:
     )
 
 
-def release_changes(sheet: DataFrame, data_columns: Sequence[str], key: str = "crash_id") -> DataFrame:
+def _reissued(sheet: DataFrame, key: str) -> DataFrame:
+    """The rows of the keys that occur in more than one release of a sheet stored as Parquet."""
+    placed = _with_place(sheet, key, "release_ts")
+    same = (F.min("release_ts").eqNullSafe(F.max("release_ts"))) & F.count("release_ts").isin(F.lit(0), F.count(F.lit(1)))
+    keys = placed.groupBy(F.col(key).alias("_key")).agg(same.alias("_once")).where("not _once").hint("shuffle_hash")
+    return _by_place(sheet, placed.join(keys, F.col(key).eqNullSafe(F.col("_key"))), keep=True)
+
+
+def release_changes(sheet: DataFrame, data_columns: Sequence[str], key: str = "crash_id", stored: bool = False) -> DataFrame:
     """Column-level change log between consecutive versions of each key.
 
     A version is the key's first row (in source order) of one release. For
     every version after the first, one row per data column whose text differs
     from the previous version, NULL-safely.
+
+    With `stored`, the sheet holds rows of a Parquet table, and those of keys
+    that only one release holds are left out before any row is moved.
     """
+    sheet = _reissued(sheet, key) if stored else sheet
     first_of_release = sheet.groupBy(key, "release_ts").agg(
         F.min_by(F.struct(*[F.col(c) for c in data_columns]), F.struct(*[F.col(c) for c in SOURCE_ORDER])).alias("v")
     )

@@ -114,7 +114,7 @@ def _both_sheets(audit):
 
 
 def crash_current(spark: SparkSession, folder: str) -> DataFrame:
-    return latest_row_per_key(RawTables(spark, folder).crash_sheet())
+    return latest_row_per_key(RawTables(spark, folder).crash_sheet(), stored=True)
 
 
 def fatality_current(spark: SparkSession, folder: str) -> DataFrame:
@@ -128,7 +128,7 @@ def _filled_cells(sheet: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def _filled_crashes(spark: SparkSession, folder: str) -> DataFrame:
     """The current crashes, chosen without moving any text: enough to find empty columns."""
-    return latest_row_per_key(_filled_cells(RawTables(spark, folder).crash_sheet(), CRASH_TEXT_COLUMNS))
+    return latest_row_per_key(_filled_cells(RawTables(spark, folder).crash_sheet(), CRASH_TEXT_COLUMNS), stored=True)
 
 
 def _filled_fatalities(spark: SparkSession, folder: str) -> DataFrame:
