@@ -118,7 +118,7 @@ def crash_current(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fatality_current(spark: SparkSession, folder: str) -> DataFrame:
-    return latest_release_rows(RawTables(spark, folder).fatality_sheet())
+    return latest_release_rows(RawTables(spark, folder).fatality_sheet(), stored=True)
 
 
 def _filled_cells(sheet: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -133,7 +133,7 @@ def _filled_crashes(spark: SparkSession, folder: str) -> DataFrame:
 
 def _filled_fatalities(spark: SparkSession, folder: str) -> DataFrame:
     """The current fatality rows, chosen without moving any text."""
-    return latest_release_rows(_filled_cells(RawTables(spark, folder).fatality_sheet(), FATALITY_TEXT_COLUMNS))
+    return latest_release_rows(_filled_cells(RawTables(spark, folder).fatality_sheet(), FATALITY_TEXT_COLUMNS), stored=True)
 
 
 def clean_crashes(spark: SparkSession, folder: str) -> DataFrame:
@@ -175,7 +175,7 @@ def death_toll_revisions(spark: SparkSession, folder: str) -> DataFrame:
 
 def orphan_fatalities(spark: SparkSession, folder: str) -> DataFrame:
     raw = RawTables(spark, folder)
-    return audits.orphan_fatalities(latest_release_rows(raw.fatality_sheet()), raw.crash_sheet())
+    return audits.orphan_fatalities(latest_release_rows(raw.fatality_sheet(), stored=True), raw.crash_sheet())
 
 
 def fatality_count_mismatch(spark: SparkSession, folder: str) -> DataFrame:

@@ -31,3 +31,7 @@ def test_stored_rows_give_the_same_result(sheet, operator):
 
 def test_current_crashes_are_chosen_without_moving_their_texts(spark, sf0001):
     assert "min_by" not in plan(jobs.crash_current(spark, sf0001))
+
+
+def test_current_fatalities_are_chosen_without_moving_their_texts(spark, sf0001):
+    assert "LeftSemi" not in plan(jobs.fatality_current(spark, sf0001))
