@@ -159,7 +159,7 @@ def late_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def release_changes(spark: SparkSession, folder: str) -> DataFrame:
     data = [c for c in CRASH_TEXT_COLUMNS if c != "notes"]
-    return _release_changes(RawTables(spark, folder).crash_sheet(), data)
+    return _release_changes(RawTables(spark, folder).crash_sheet(), data, stored=True)
 
 
 def release_snapshot_as_of(spark: SparkSession, folder: str,

@@ -35,3 +35,7 @@ def test_current_crashes_are_chosen_without_moving_their_texts(spark, sf0001):
 
 def test_current_fatalities_are_chosen_without_moving_their_texts(spark, sf0001):
     assert "LeftSemi" not in plan(jobs.fatality_current(spark, sf0001))
+
+
+def test_release_changes_move_only_reissued_crashes(spark, sf0001):
+    assert "getbit" in plan(jobs.release_changes(spark, sf0001))
