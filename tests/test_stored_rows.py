@@ -39,3 +39,7 @@ def test_current_fatalities_are_chosen_without_moving_their_texts(spark, sf0001)
 
 def test_release_changes_move_only_reissued_crashes(spark, sf0001):
     assert "getbit" in plan(jobs.release_changes(spark, sf0001))
+
+
+def test_area_names_are_matched_without_moving_whole_crashes(spark, sf0001):
+    assert "min_by" not in plan(jobs.area_name_crosswalk(spark, sf0001))
