@@ -22,7 +22,8 @@ def merge_releases(spark: SparkSession, sheet: DataFrame, target: str, releases:
     and the next run goes on from there. Releases may also arrive out of order,
     because the newest release of a crash wins whenever it was applied.
     """
-    table = ReleaseTable(spark, target, sheet.schema, lambda rows: latest_row_per_key(rows, key), key, merge_every=merge_every)
+    table = ReleaseTable(spark, target, sheet.schema, lambda rows: latest_row_per_key(rows, key, stored=True), key,
+                         merge_every=merge_every)
     known = sheet.select("release_ts", F.unix_micros("release_ts").cast("string").alias("step")).distinct()
     if releases is not None:
         known = known.where(F.col("release_ts").isin(list(releases)))

@@ -80,7 +80,8 @@ class ReleaseTable:
 
     def current(self) -> DataFrame:
         """The newest rows of every key."""
-        return self.newest(self._read([*self.state.parts.values(), *self.state.added]))
+        folders = [*self.state.parts.values(), *self.state.added]
+        return self.newest(self._read(folders)) if folders else self._read(folders)
 
     def stage(self, rows: DataFrame, steps: dict[str, object], step_column: str) -> dict[str, str]:
         """Write the rows of several steps, each into its own folder, without applying any. `steps` gives each step's value in the column.
