@@ -313,9 +313,9 @@ def build_warehouse(
     # written, so finding the empty columns costs no extra pass.
     observed_c, observed_f = Observation("crash_current"), Observation("fatality_current")
     current = _write_all({
-        "crash_current": (_observe_counts(latest_row_per_key(raw.crash_sheet()), observed_c), f"{stage}/crash_current"),
+        "crash_current": (_observe_counts(latest_row_per_key(raw.crash_sheet(), stored=True), observed_c), f"{stage}/crash_current"),
         "fatality_current": (
-            _observe_counts(latest_release_rows(raw.fatality_sheet()), observed_f), f"{stage}/fatality_current"),
+            _observe_counts(latest_release_rows(raw.fatality_sheet(), stored=True), observed_f), f"{stage}/fatality_current"),
         "population_lookup": (populations, f"{stage}/population_lookup"),
         "dwelling_lookup": (dwellings, f"{stage}/dwelling_lookup"),
     })

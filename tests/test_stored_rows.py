@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadmart.operators.releases import latest_release_rows, latest_row_per_key, release_changes
-from roadmart.plans import jobs
+from roadmart.plans import jobs, warehouse
 
 
 def plan(df):
@@ -43,3 +43,13 @@ def test_release_changes_move_only_reissued_crashes(spark, sf0001):
 
 def test_area_names_are_matched_without_moving_whole_crashes(spark, sf0001):
     assert "min_by" not in plan(jobs.area_name_crosswalk(spark, sf0001))
+
+
+def test_the_build_chooses_current_rows_by_their_keys(spark, sf0001, monkeypatch):
+    chosen = []
+    for name in ("latest_row_per_key", "latest_release_rows"):
+        operator = getattr(warehouse, name)
+        monkeypatch.setattr(warehouse, name, lambda *a, f=operator, **how: chosen.append(f(*a, **how)) or chosen[-1])
+    monkeypatch.setattr(jobs, "_BUILDS", {})
+    assert jobs.warehouse_build(spark, sf0001).count() == 10
+    assert len(chosen) == 2 and all("getbit" in plan(rows) for rows in chosen)
