@@ -348,11 +348,21 @@ def _report(fn):
     return job
 
 
+def _crash_report(fn):
+    """A job over the crash fact and its places and dates, which need the crash sheet only."""
+    def job(spark: SparkSession, folder: str) -> DataFrame:
+        built = _BUILDS.get(_inputs(spark, folder))
+        return fn(built.tables if built else {table.__name__: table(spark, folder) for table in (dim_location, dim_date, fact_fatal_crash)})
+    job.__name__ = fn.__name__
+    job.__doc__ = fn.__doc__
+    return job
+
+
 report_time_road = _report(reports.report_time_road)
 report_age_user = _report(reports.report_age_user)
 report_month_time = _report(reports.report_month_time)
 report_holiday = _report(reports.report_holiday)
-report_state_rate = _report(reports.report_state_rate)
+report_state_rate = _crash_report(reports.report_state_rate)
 report_yearly_speed = _report(reports.report_yearly_speed)
 drill_across_state_year = _report(reports.drill_across_state_year)
 recent_years_fatalities = _report(reports.recent_years_fatalities)

@@ -53,3 +53,13 @@ def test_the_build_chooses_current_rows_by_their_keys(spark, sf0001, monkeypatch
     monkeypatch.setattr(jobs, "_BUILDS", {})
     assert jobs.warehouse_build(spark, sf0001).count() == 10
     assert len(chosen) == 2 and all("getbit" in plan(rows) for rows in chosen)
+
+
+@pytest.mark.parametrize("report", [jobs.report_state_rate])
+def test_rates_by_state_need_no_fatality_sheet(spark, sf0001, monkeypatch, report):
+    expected = report(spark, sf0001).collect()
+    for name in ("_BUILDS", "_SHEETS"):
+        monkeypatch.setattr(jobs, name, {})
+    monkeypatch.setattr(jobs, "build_warehouse", None)
+    monkeypatch.setattr(jobs, "fatality_current", None)
+    assert sorted(report(spark, sf0001).collect(), key=str) == sorted(expected, key=str)
