@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +24,14 @@ def _newest_first_key(ts_col: str, order: Sequence[str]) -> Column:
     return F.struct((-F.unix_micros(F.col(ts_col))).alias("_neg_ts"), *[F.col(c) for c in order])
 
 
+def is_stored(df: DataFrame) -> bool:
+    """Whether the rows come straight from Parquet files, filtered or projected at most, and so have a place there."""
+    try:
+        return bool(df.select("_metadata.file_path", "_metadata.row_index").columns)
+    except AnalysisException:
+        return False
+
+
 def _with_place(table: DataFrame, *columns: str) -> DataFrame:
     """Columns of a Parquet table and where each row is stored: a 64-bit hash of the file's path, and the row in the file."""
     return table.select(*columns, F.xxhash64("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_place"))

@@ -28,7 +28,7 @@ from roadmart.operators.cleaning import (
 )
 from roadmart.operators.joins import BROADCAST_ROWS, broadcast_if_small, lookup_key
 from roadmart.operators.keys import number_by_first_seen, number_in_sort_order, number_rows_in_order
-from roadmart.operators.releases import latest_release_rows, latest_row_per_key
+from roadmart.operators.releases import is_stored, latest_release_rows, latest_row_per_key
 from roadmart.session import fit_generated_methods
 from roadmart.sources.lookups import dwelling_lookup, population_lookup
 from roadmart.sources.sheets import RawTables
@@ -312,10 +312,13 @@ def build_warehouse(
     # Non-NULL counts per column are observed while the current sheets are
     # written, so finding the empty columns costs no extra pass.
     observed_c, observed_f = Observation("crash_current"), Observation("fatality_current")
+    crashes, fatalities = raw.crash_sheet(), raw.fatality_sheet()
     current = _write_all({
-        "crash_current": (_observe_counts(latest_row_per_key(raw.crash_sheet(), stored=True), observed_c), f"{stage}/crash_current"),
+        "crash_current": (
+            _observe_counts(latest_row_per_key(crashes, stored=is_stored(crashes)), observed_c), f"{stage}/crash_current"),
         "fatality_current": (
-            _observe_counts(latest_release_rows(raw.fatality_sheet(), stored=True), observed_f), f"{stage}/fatality_current"),
+            _observe_counts(latest_release_rows(fatalities, stored=is_stored(fatalities)), observed_f),
+            f"{stage}/fatality_current"),
         "population_lookup": (populations, f"{stage}/population_lookup"),
         "dwelling_lookup": (dwellings, f"{stage}/dwelling_lookup"),
     })
