@@ -372,7 +372,7 @@ view_age_user = _report(reports.view_age_user)
 view_month_time = _report(reports.view_month_time)
 view_yearly_speed = _report(reports.view_yearly_speed)
 view_holiday_matrix = _report(reports.view_holiday_matrix)
-state_rate_by_year = _report(reports.state_rate_by_year)
+state_rate_by_year = _crash_report(reports.state_rate_by_year)
 lga_death_rate = _report(reports.lga_death_rate)
 remoteness_death_rate = _report(reports.remoteness_death_rate)
 dwelling_death_rate = _report(reports.dwelling_death_rate)

@@ -55,7 +55,7 @@ def test_the_build_chooses_current_rows_by_their_keys(spark, sf0001, monkeypatch
     assert len(chosen) == 2 and all("getbit" in plan(rows) for rows in chosen)
 
 
-@pytest.mark.parametrize("report", [jobs.report_state_rate])
+@pytest.mark.parametrize("report", [jobs.report_state_rate, jobs.state_rate_by_year])
 def test_rates_by_state_need_no_fatality_sheet(spark, sf0001, monkeypatch, report):
     expected = report(spark, sf0001).collect()
     for name in ("_BUILDS", "_SHEETS"):
