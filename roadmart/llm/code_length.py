@@ -6,11 +6,13 @@ tree of contexts, the up to DEPTH bytes before it. A node's Krichevsky-Trofimov
 estimate and the estimates of its longer contexts are mixed with the weights
 that the training texts give them, over all depths at once.
 
-The work is spread as joins. Documents are dealt into blocks; a block reports
-the distinct byte sequences it holds with their training counts. Spark adds the
-counts over all blocks, the trees are weighted context by context, and each
-block gets back the log-probability of the sequences it asked for. No model is
-ever held in one place, so it may grow with the corpus.
+The work is spread over blocks of documents and parts of the model. A block
+reports the distinct words and byte sequences it holds with their training
+counts, one row for each part. A part adds the counts of all blocks, weights its
+trees context by context, and gives each block the log-probability of the
+sequences it asked for. No model is ever held in one place, so it may grow with
+the corpus. Texts and sorted sequences travel as compressed Arrow tables, which
+take a fraction of the room that a row for each sequence would.
 """
 
 from __future__ import annotations
@@ -23,11 +25,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadmart.llm.texts import STEP_BYTES, documents, fold, hashed_words, in_steps, stored
+from roadmart.llm.texts import STEP_BYTES, documents, fold, hashed_words, in_steps, mix, stored
 
 #: Context bytes; a sequence is a context and the byte that follows it.
 DEPTH = 5
-#: Text bytes that one block of documents aims at.
+#: Characters of text that one block of documents holds at most, or one document.
 BLOCK_BYTES = 12 << 20
 END, GAP = 10, 32
 _CANON = np.arange(256, dtype=np.uint8)
@@ -156,14 +158,68 @@ def _estimate(zeros: np.ndarray, ones: np.ndarray, one: np.ndarray) -> np.ndarra
     return (np.where(one, ones, zeros) + 0.5) / (zeros + ones + 1)
 
 
-def _gathered(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
-    """All of a partition's sequences, sorted, and their counts."""
-    held = [(b.column("key").to_numpy(), b.column("n").to_numpy()) for b in batches if b.num_rows]
-    if not held:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+def _packed(**columns) -> bytes:
+    """Columns of one length as a compressed Arrow table."""
+    return _packed_table(pa.table(columns))
+
+
+def _packed_table(table: pa.Table) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+        out.write_table(table)
+    return sink.getvalue().to_pybytes()
+
+
+def _unpacked(value: pa.Scalar) -> pa.Table:
+    return pa.ipc.open_stream(value.as_buffer()).read_all()
+
+
+def _packed_keys(keys: np.ndarray, **columns) -> bytes:
+    """Sorted keys, as the steps between them, and further columns."""
+    return _packed(step=np.diff(keys, prepend=keys.dtype.type(0)), **columns)
+
+
+def _unpacked_keys(table: pa.Table) -> np.ndarray:
+    return np.cumsum(table.column("step").to_numpy())
+
+
+def _summed(held: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order, and the sum of each one's counts."""
     keys, counts = (np.concatenate(x) for x in zip(*held))
     order = np.argsort(keys)
-    return keys[order], counts[order]
+    keys, counts = keys[order], counts[order].astype(np.int64)
+    start = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    return keys[start], np.add.reduceat(counts, start)
+
+
+#: Keys of several blocks that are held before they are summed.
+_TOGETHER = 1 << 21
+
+
+def _merged(items: list[pa.Scalar]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys of all blocks in one part, and their counts."""
+    held, size, limit = [], 0, _TOGETHER
+    for item in items:
+        table = _unpacked(item)
+        held.append((_unpacked_keys(table), table.column("n").to_numpy()))
+        size += table.num_rows
+        if size > limit:
+            held = [_summed(held)]
+            size = len(held[0][0])
+            limit = max(_TOGETHER, 2 * size)
+    return _summed(held)
+
+
+def _by_part(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[int], list[pa.Scalar]]]:
+    """Each part of a partition with the blocks that ask it and what they ask."""
+    found: dict[int, tuple[list[int], list[pa.Scalar]]] = {}
+    for batch in batches:
+        for part, block, items in zip(batch.column("part").to_pylist(), batch.column("block").to_pylist(), batch.column("items")):
+            blocks, asked = found.setdefault(part, ([], []))
+            blocks.append(block)
+            asked.append(items)
+    for part, (blocks, asked) in found.items():
+        yield part, blocks, asked
 
 
 #: Contexts of up to this many bytes less one are few (at most 256 * 255 nodes) and are weighted on the driver.
@@ -171,23 +227,28 @@ _SPLIT_AT = 2
 
 
 def _shares(depth: int):
-    """What the long contexts of a partition add to each one-byte context and decision."""
+    """What the long contexts of a part add to each one-byte context and decision."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, counts = _gathered(batches)
-        if not len(keys):
-            return
-        levels = _shortened(keys, counts, depth, _SPLIT_AT)
-        for bit in range(8):
-            last = _decide(levels, bit)[-1]
-            key = levels[-1].keys[np.flatnonzero(np.append(True, last.node[1:] != last.node[:-1]))]
-            place = ((key >> 16) << 8) | (1 << bit) | ((key & 255) >> (8 - bit))
-            place, owner = np.unique(place, return_inverse=True)
-            add = lambda x: pa.array(np.bincount(owner, x, len(place)).astype(np.float64))
-            yield pa.RecordBatch.from_arrays([pa.array(place), add(last.zeros), add(last.ones), add(last.weighted)],
-                                             names=["place", "zeros", "ones", "split"])
+        for _, _, asked in _by_part(batches):
+            levels = _shortened(*_merged(asked), depth, _SPLIT_AT)
+            for bit in range(8):
+                last = _decide(levels, bit)[-1]
+                key = levels[-1].keys[np.flatnonzero(np.append(True, last.node[1:] != last.node[:-1]))]
+                place = ((key >> 16) << 8) | (1 << bit) | ((key & 255) >> (8 - bit))
+                place, owner = np.unique(place, return_inverse=True)
+                add = lambda x: pa.array(np.bincount(owner, x, len(place)).astype(np.float64))
+                yield pa.RecordBatch.from_arrays([pa.array(place), add(last.zeros), add(last.ones), add(last.weighted)],
+                                                 names=["place", "zeros", "ones", "split"])
     return run
 
 
+def _word_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The training tokens of each part, and how many different ones."""
+    for _, _, asked in _by_part(batches):
+        counts = _merged(asked)[1]
+        yield pa.RecordBatch.from_pydict({"tokens": [int(counts.sum())], "different": [int((counts > 0).sum())]})
+
+
 @dataclass
 class _Short:
     """Estimates and weights of the contexts of no and of one byte, by context byte and decision."""
@@ -210,92 +271,132 @@ def _short_contexts(rows: list) -> _Short:
     return _Short(zeros, ones, stop, summed[0], summed[1], _weigh(*summed)[1])
 
 
-def _log_probabilities(depth: int, short: _Short):
+def _log_probabilities(keys: np.ndarray, counts: np.ndarray, depth: int, short: _Short) -> np.ndarray:
     """log10 of the probability of every sequence's last byte after its context."""
+    levels = _shortened(keys, counts, depth, _SPLIT_AT)
+    places = [np.arange(len(keys))]
+    for level in levels[:-1]:
+        places.append(level.up[places[-1]])
+    result = np.zeros(len(keys))
+    for bit in range(8):
+        one = ((keys >> (7 - bit)) & 1).astype(bool)
+        p, known = np.full(len(keys), 0.5), np.zeros(len(keys), bool)
+
+        def mixed(zeros, ones, stop):
+            # An unseen longer context has no say.
+            own = _estimate(zeros, ones, one)
+            return np.where(known, stop * own + (1 - stop) * p, own), zeros + ones > 0
+
+        for level, place, d in zip(levels, places, _decide(levels, bit)):
+            node = d.node[place]
+            p, known = mixed(d.zeros[node], d.ones[node], d.stop[node])
+        decision = (1 << bit) | ((keys & 255) >> (8 - bit))
+        at = (keys >> (8 * depth) << 8) | decision
+        p, known = mixed(short.zeros[at], short.ones[at], short.stop[at])
+        p, known = mixed(short.zeros_all[decision], short.ones_all[decision], short.stop_all[decision])
+        result += np.log10(p)
+    return result
+
+
+def _answered(depth: int, parts: int, short: _Short):
+    """What each block asked: the training counts of its words, and its sequences with their log-probabilities."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, counts = _gathered(batches)
-        if not len(keys):
-            return
-        levels = _shortened(keys, counts, depth, _SPLIT_AT)
-        places = [np.arange(len(keys))]
-        for level in levels[:-1]:
-            places.append(level.up[places[-1]])
-        result = np.zeros(len(keys))
-        for bit in range(8):
-            one = ((keys >> (7 - bit)) & 1).astype(bool)
-            p, known = np.full(len(keys), 0.5), np.zeros(len(keys), bool)
-
-            def mixed(zeros, ones, stop):
-                # An unseen longer context has no say.
-                own = _estimate(zeros, ones, one)
-                return np.where(known, stop * own + (1 - stop) * p, own), zeros + ones > 0
-
-            for level, place, d in zip(levels, places, _decide(levels, bit)):
-                node = d.node[place]
-                p, known = mixed(d.zeros[node], d.ones[node], d.stop[node])
-            decision = (1 << bit) | ((keys & 255) >> (8 - bit))
-            at = (keys >> (8 * depth) << 8) | decision
-            p, known = mixed(short.zeros[at], short.ones[at], short.stop[at])
-            p, known = mixed(short.zeros_all[decision], short.ones_all[decision], short.stop_all[decision])
-            result += np.log10(p)
-        yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(result)], names=["key", "value"])
+        for part, blocks, asked in _by_part(batches):
+            is_word = part < parts
+            known, counts = _merged(asked)
+            values = counts if is_word else _log_probabilities(known, counts, depth, short)
+            for block, items in zip(blocks, asked):
+                keys = _unpacked_keys(_unpacked(items))
+                own = values[np.searchsorted(known, keys)]
+                # A block finds its words again in the same order, but not its sequences, which are dear to sort.
+                answer = _packed(value=own) if is_word else _packed_keys(keys, value=own)
+                yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([part], pa.int32()), pa.array([answer], pa.binary())],
+                                                 names=["block", "part", "items"])
     return run
 
 
 _END_TOKEN = np.uint64(1)
 
 
-def _counted(depth: int):
-    """The distinct words and byte sequences of a block of documents, with their counts in training texts."""
-    def run(block: pa.Table) -> pa.Table:
+def _blocks(block_bytes: int):
+    """Consecutive documents of a partition, packed into one row for each block."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        row = lambda: pa.RecordBatch.from_arrays([pa.array([_packed_table(pa.Table.from_batches(held).combine_chunks())], pa.binary())], names=["docs"])
+        for batch in batches:
+            texts = batch.column("text").to_pylist()
+            for part in in_steps(texts, min(block_bytes, STEP_BYTES)):
+                more = sum(len(t or "") for t in texts[part])
+                if held and size + more > block_bytes:
+                    yield row()
+                    held, size = [], 0
+                held.append(batch.slice(part.start, part.stop - part.start))
+                size += more
+        if held:
+            yield row()
+    return run
+
+
+def _counted(depth: int, parts: int):
+    """The distinct words and byte sequences of each block, with their counts in training texts, by part of the model."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number, docs in zip(batch.column("block").to_pylist(), batch.column("docs")):
+                yield from rows(number, _unpacked(docs))
+
+    def rows(number: int, block: pa.Table) -> Iterator[pa.RecordBatch]:
         texts, train = block.column("text").to_pylist(), ~block.column("held_out").to_numpy()
         words, grams = [], []
         for part in in_steps(texts, STEP_BYTES // 2):
             found = hashed_words(texts[part])
-            words.append((np.append(found.hashes, _END_TOKEN).view(np.int64),
-                          np.append(train[part][found.document], 0) + np.append(np.zeros(len(found.hashes), np.int64), train[part].sum())))
+            words.append(_summed([(np.append(found.hashes, _END_TOKEN), np.append(train[part][found.document], train[part].sum()))]))
             keys, starts = sequences(texts[part], depth)
-            grams.append((keys, np.repeat(train[part], np.diff(np.append(starts, len(keys))))))
-            words[-1], grams[-1] = _summed([words[-1]]), _summed([grams[-1]])
-        out = []
-        for is_word, held in ((True, words), (False, grams)):
-            keys, n = _summed(held)
-            out.append(pa.table({"block": pa.array(np.full(len(keys), block.column("block")[0].as_py(), np.int64)),
-                                 "is_word": pa.array(np.full(len(keys), is_word)), "key": keys, "n": n}))
-        return pa.concat_tables(out)
+            # With the training flag as lowest bit, the sequences can be sorted without an order of their places.
+            flagged = np.sort((keys << 1) | np.repeat(train[part], np.diff(np.append(starts, len(keys)))))
+            start = np.flatnonzero(np.append(True, (flagged[1:] ^ flagged[:-1]) > 1))
+            grams.append((flagged[start] >> 1, np.add.reduceat(flagged & 1, start)))
+        (words, word_counts), (grams, gram_counts) = _summed(words), _summed(grams)
+        # Parts hold ranges of words, so that these stay in order, and whole contexts of two bytes.
+        of_word = ((words >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+        of_gram = (mix((grams >> (8 * (depth - 1))).view(np.uint64)) % np.uint64(parts)).astype(np.int64)
+        for keys, counts, part, first in ((words, word_counts, of_word, 0), (grams, gram_counts, of_gram, parts)):
+            order = np.argsort(part, kind="stable")
+            cuts = np.searchsorted(part[order], np.arange(parts + 1))
+            for i in np.flatnonzero(np.diff(cuts)):
+                own = order[cuts[i]: cuts[i + 1]]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([number]), pa.array([first + i], pa.int32()), pa.array([_packed_keys(keys[own], n=counts[own])], pa.binary())],
+                    names=["block", "part", "items"])
     return run
 
 
-def _summed(held: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    keys, counts = (np.concatenate(x) for x in zip(*held))
-    order = np.argsort(keys)
-    keys, counts = keys[order], counts[order].astype(np.int64)
-    start = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-    return keys[start], np.add.reduceat(counts, start)
-
-
-def _scored(depth: int, tokens: int, distinct: int):
+def _scored(parts: int, depth: int, tokens: int, distinct: int):
     def run(block: pa.Table, answers: pa.Table) -> pa.Table:
-        is_word = answers.column("is_word").to_numpy()
-        key, value = answers.column("key").to_numpy(), answers.column("value").to_numpy()
-        known = []
-        for side in (is_word, ~is_word):
-            order = np.argsort(key[side])
-            known.append((key[side][order], value[side][order]))
-        texts, rows = block.column("text").to_pylist(), []
+        docs = _unpacked(block.column("docs")[0])
+        found_parts = sorted(zip(answers.column("part").to_pylist(), range(answers.num_rows)))
+        tables = [(part, _unpacked(answers.column("items")[row])) for part, row in found_parts]
+        counts = np.concatenate([t.column("value").to_numpy() for part, t in tables if part < parts])
+        grams = [t for part, t in tables if part >= parts]
+        keys, values = np.concatenate([_unpacked_keys(t) for t in grams]), np.concatenate([t.column("value").to_numpy() for t in grams])
+        order = np.argsort(keys)
+        known, values = keys[order], values[order]
+        texts, rows = docs.column("text").to_pylist(), []
+        steps = list(in_steps(texts, STEP_BYTES // 2))
+        words = [hashed_words(texts[part]) for part in steps]
+        different = np.unique(np.concatenate([*(w.hashes for w in words), [_END_TOKEN]]))
         log_all = np.log10(tokens + 0.5 * (distinct + 1))
-        for part in in_steps(texts, STEP_BYTES // 2):
-            found, n = hashed_words(texts[part]), part.stop - part.start
-            seen = known[0][1][np.searchsorted(known[0][0], np.append(found.hashes, _END_TOKEN).view(np.int64))]
+        for part, found in zip(steps, words):
+            n = part.stop - part.start
+            seen = counts[np.searchsorted(different, np.append(found.hashes, _END_TOKEN))]
             each = np.log10(seen + 0.5) - log_all
             keys, starts = sequences(texts[part], depth)
             order = np.argsort(keys)
             bits = np.empty(len(keys))
-            bits[order] = known[1][1][np.searchsorted(known[1][0], keys[order])]
+            bits[order] = values[np.searchsorted(known, keys[order])]
             rows.append((found.counts + 1, np.bincount(found.document, seen[:-1] > 0, n).astype(np.int64) + int(seen[-1] > 0),
                          np.bincount(found.document, each[:-1], n) + each[-1], np.add.reduceat(bits, starts)))
         n_tokens, n_known, base, score = (np.concatenate(x) for x in zip(*rows))
-        return pa.table({"doc_id": block.column("doc_id"), "held_out": block.column("held_out"), "n_tokens": n_tokens,
+        return pa.table({"doc_id": docs.column("doc_id"), "held_out": docs.column("held_out"), "n_tokens": n_tokens,
                          "n_known": n_known, "train_tokens": np.full(len(base), tokens), "base_score": base, "score": score})
     return run
 
@@ -310,29 +411,22 @@ def score_texts(docs: DataFrame, depth: int = DEPTH, block_bytes: int = BLOCK_BY
     null ``held_out`` as false; further columns are ignored. Without any
     training text every bit has probability one half.
     """
-    docs = docs.select("doc_id", "text", F.coalesce("held_out", F.lit(False)).alias("held_out"))
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = size // block_bytes + 1
-    dealt = docs.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks))).repartition(blocks, "block")
-    asked = stored(dealt.groupBy("block").applyInArrow(_counted(depth), "block long, is_word boolean, key long, n long"), "block-counts")
-
-    totals = stored(asked.groupBy("is_word", "key").agg(F.sum("n").alias("n")), "counts")
-    words = totals.where("is_word")
-    tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
-
-    # The contexts that begin alike stay together; a partition holds a range of them.
-    grams = totals.where("not is_word").select("key", "n")
-    parts = grams.count() // 300_000 + 1
-    ranged = grams.repartitionByRange(parts, F.shiftright("key", 8 * (depth - 1)))
-    shares = ranged.mapInArrow(_shares(depth), "place long, zeros double, ones double, split double")
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce("held_out", F.lit(False)).alias("held_out"))
+    blocks = stored(docs.mapInArrow(_blocks(block_bytes), "docs binary").withColumn("block", F.monotonically_increasing_id()), "text-blocks")
+    # More blocks ask more parts, and each part more questions.
+    parts = int(2 * blocks.count() ** 0.75) + 1
+    asked = stored(blocks.mapInArrow(_counted(depth, parts), "block long, part int, items binary"), "block-counts")
+
+    words, grams = asked.where(F.col("part") < parts), asked.where(F.col("part") >= parts)
+    tokens, distinct = (words.repartitionById(parts, F.col("part")).mapInArrow(_word_totals, "tokens long, different long")
+                        .agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("tokens", "different")]).first())
+    shares = (grams.repartitionById(parts, F.col("part") - parts)
+              .mapInArrow(_shares(depth), "place long, zeros double, ones double, split double"))
     short = _short_contexts(shares.groupBy("place").agg(*[F.sum(c).alias(c) for c in ("zeros", "ones", "split")]).collect())
-    likely = ranged.mapInArrow(_log_probabilities(depth, short), "key long, value double")
 
-    answers = (words.select("is_word", "key", F.col("n").cast("double").alias("value"))
-               .unionByName(likely.select(F.lit(False).alias("is_word"), "key", "value")))
-    back = asked.drop("n").join(answers, ["is_word", "key"])
-    return dealt.groupBy("block").cogroup(back.groupBy("block")).applyInArrow(
-        _scored(depth, tokens, distinct),
+    answers = asked.repartitionById(2 * parts, F.col("part")).mapInArrow(_answered(depth, parts, short), "block long, part int, items binary")
+    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
+        _scored(parts, depth, tokens, distinct),
         "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
