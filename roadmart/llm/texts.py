@@ -86,11 +86,12 @@ def in_steps(texts: Sequence[str | None], limit: int = STEP_BYTES) -> Iterator[s
         yield slice(start, len(texts))
 
 
-def text_steps(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[tuple[pa.RecordBatch, list[str | None]]]:
+def text_steps(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = STEP_BYTES
+               ) -> Iterator[tuple[pa.RecordBatch, list[str | None]]]:
     """Arrow batches cut so that the texts of each fit one vectorised step."""
     for batch in batches:
         texts = batch.column(column).to_pylist()
-        for part in in_steps(texts):
+        for part in in_steps(texts, limit):
             yield batch.slice(part.start, part.stop - part.start), texts[part]
 
 
@@ -119,18 +120,20 @@ def fold(key: Column, folds: int) -> Column:
     return F.coalesce(F.crc32(key.cast("string")) % folds, F.lit(0))
 
 
-def sample_rows(rows: DataFrame, limit: int, seed: int = 7, longest: int = 20_000) -> list:
-    """At most ``limit`` rows with texts of at most ``longest`` characters, for fitting a model on the driver.
+def sampled(rows: DataFrame, limit: int, seed: int = 7, longest: int = 20_000) -> DataFrame:
+    """At most ``limit`` rows with texts of at most ``longest`` characters, in the order of ``_key``, a seeded hash of their text.
 
-    The rows come in the order of a seeded hash of their text, so the sample
-    is the same for any partitioning.
+    The sample is the same for any partitioning.
     """
     short = rows.where(F.length("text").between(1, longest))
-    total = short.count()
-    if not total:
-        return []
     # Only slightly more rows than needed take part in the sort.
-    share = min(1.0, 1.3 * limit / total + 50 / total)
+    total = short.count()
+    share = min(1.0, 1.3 * limit / total + 50 / total) if total else 1.0
     key = F.xxhash64("text", F.lit(seed))
     near = short.withColumn("_key", key).where(F.abs(F.col("_key") % 1_000_000) < math.ceil(share * 1_000_000))
-    return near.orderBy("_key").limit(limit).drop("_key").collect()
+    return near.orderBy("_key").limit(limit)
+
+
+def sample_rows(rows: DataFrame, limit: int, seed: int = 7, longest: int = 20_000) -> list:
+    """The rows of such a sample, for fitting a small model on the driver."""
+    return sampled(rows, limit, seed, longest).drop("_key").collect()

@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadmart.llm.texts import documents, fold, sample_rows, text_steps, with_fields
+from roadmart.llm.texts import documents, fold, sampled, text_steps, with_fields
 
 LENGTH, REACH, DECAY = 4, 6, 0.5
 SYMBOL_BITS = 5
@@ -39,6 +39,8 @@ LANDMARKS, ORDINARY = 192, 32
 SURPRISE = 7.0
 #: Words whose subsequences are held at a time while training.
 WORDS_TOGETHER = 4096
+#: Characters that are scored at a time: their subsequences take about seventy times as many bytes.
+SCORED_TOGETHER = 1 << 20
 #: A document with at least this score is toxic.
 THRESHOLD = 0.3
 
@@ -273,24 +275,37 @@ def train(toxic: list[str], clean: list[str], prior: float, rounds: int = 4) ->
 
 def _scores(machine):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in text_steps(batches):
+        for batch, texts in text_steps(batches, limit=SCORED_TOGETHER):
             score = machine.value.score(texts)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(score)], names=[*batch.schema.names, "score"])
     return run
 
 
+def _trained(prior: float):
+    """The machine fitted to a sample of texts, as one row."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = sorted(row for b in batches for row in zip(*[b.column(c).to_pylist() for c in ("_key", "text", "toxic")]))
+        machine = train(*[[text for _, text, toxic in rows if toxic == kind] for kind in (1, 0)], prior)
+        yield pa.RecordBatch.from_pydict({"weights": [machine.weights.tobytes()], "bias": [machine.bias], "document": [machine.document.tolist()]})
+    return run
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame) -> Machine:
     """A machine for documents (doc_id, text) from labels (doc_id, toxic).
 
     Fitted on a bounded sample: at most SAMPLE_TOXIC toxic and SAMPLE_CLEAN clean
     texts of at most LONGEST characters. Null labels and texts take no part.
+    Training runs in a task, so the driver holds the finished machine only.
     """
     marked = labels.where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     rows = docs.select("doc_id", "text").join(marked, "doc_id").where("text is not null")
     prior = marked.agg(F.avg("toxic")).first()[0] or 0.0
-    kinds = [[r.text for r in sample_rows(rows.where(F.col("toxic") == t).select("text"), n, longest=LONGEST)]
-             for t, n in ((1, SAMPLE_TOXIC), (0, SAMPLE_CLEAN))]
-    return train(*kinds, prior)
+    toxic, clean = [sampled(rows.where(F.col("toxic") == t).select("text"), n, longest=LONGEST).withColumn("toxic", F.lit(t))
+                    for t, n in ((1, SAMPLE_TOXIC), (0, SAMPLE_CLEAN))]
+    fitted = toxic.unionByName(clean).repartition(1).mapInArrow(_trained(prior), "weights binary, bias double, document array<double>").first()
+    if fitted is None:  # no texts at all, and so no task
+        return train([], [], prior)
+    return Machine(np.frombuffer(fitted.weights, np.float32), fitted.bias, np.array(fitted.document))
 
 
 def score_toxicity(docs: DataFrame, machine: Machine) -> DataFrame:
